@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmetrics.operators.versions import current_sales, distinct_snapshots
+from shelfmetrics.plans import approx as apx
+from shelfmetrics.plans import feed
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
 from shelfmetrics.plans import sales as sal
+from shelfmetrics.plans import trends as trd
 from shelfmetrics.sources.tables import RetailTables
 
 
@@ -169,3 +172,181 @@ def check_no_negative_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_no_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return qa.check_no_nulls(_raw(_t(spark, folder)))
+
+
+# ------------------------------------------------------------- trends and profiles
+
+def sales_measures_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.sales_measures_by_store_month(_sales(t), t.products)
+
+
+def gross_margin_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.gross_margin_by_category_month(_sales(t), t.products)
+
+
+def category_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.category_share_by_region(_sales(t), t.stores, t.products)
+
+
+def revenue_rollup_region_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.revenue_rollup_region_category(_sales(t), t.stores, t.products)
+
+
+def revenue_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.revenue_yoy_by_category(_sales(t), t.products)
+
+
+def monthly_seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.monthly_seasonality_index(_sales(t), t.products)
+
+
+def discount_lift_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.discount_lift_by_category(_sales(t), t.products)
+
+
+def discount_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.discount_depth_by_category(_sales(t), t.products)
+
+
+def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    return trd.top_products_per_store(_sales(_t(spark, folder)))
+
+
+def rolling_28_day_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trd.rolling_28_day_store_revenue(_sales(_t(spark, folder)))
+
+
+def weekday_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.weekday_demand_profile(_sales(t), t.products)
+
+
+def daily_demand_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return trd.daily_demand_grid(_sales(_t(spark, folder)))
+
+
+def new_store_ramp(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.new_store_ramp(_sales(t), t.stores)
+
+
+def sales_per_sqft_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.sales_per_sqft_by_store(_sales(t), t.stores)
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return trd.daily_revenue_anomalies(_sales(_t(spark, folder)))
+
+
+def running_total_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.running_total_revenue_by_day(_sales(t), t.inventory_daily)
+
+
+def revenue_prior_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.revenue_prior_month_by_month(_sales(t), t.inventory_daily)
+
+
+def revenue_prior_year_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trd.revenue_prior_year_by_month(_sales(t), t.inventory_daily)
+
+
+# ------------------------------------------------------------- stock detail
+
+def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.stock_continuity_breaks(_stock(_t(spark, folder)))
+
+
+def inventory_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.inventory_calendar_gaps(_t(spark, folder).inventory_daily)
+
+
+def reorder_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return inv.reorder_recommendations(_stock(t), t.products)
+
+
+def reorder_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.reorder_flags(_t(spark, folder).inventory_daily)
+
+
+def days_of_supply_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.days_of_supply_latest(_stock(_t(spark, folder)))
+
+
+def lost_sales_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.lost_sales_estimate(_stock(_t(spark, folder)))
+
+
+def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return inv.dead_stock(_stock(t), _sales(t), t.products)
+
+
+def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.stockout_streaks(_stock(_t(spark, folder)))
+
+
+def restock_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return inv.restock_intervals(_stock(t), t.products)
+
+
+def exponential_smoothing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.exponential_smoothing_forecast(_stock(_t(spark, folder)))
+
+
+def inventory_measures_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return inv.inventory_measures_by_product_month(_stock(t), t.products)
+
+
+def turnover_measures_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return inv.turnover_measures_by_store(_sales(t), _stock(t), t.products)
+
+
+# ------------------------------------------------------------- feed audits
+
+def late_sale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_sale_arrivals(_t(spark, folder).sale_records)
+
+
+def sale_corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.sale_corrections_audit(_t(spark, folder).sale_records)
+
+
+def sold_qty_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return feed.sold_qty_reconciliation(_sales(t), _stock(t))
+
+
+# ------------------------------------------------------------- approximate figures
+
+def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_distinct_products_per_store(_t(spark, folder).sale_records)
+
+
+def approx_sale_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return apx.approx_sale_value_quantiles(_sales(t), t.products)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_top_products(_t(spark, folder).sale_records)
+
+
+def sampled_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return apx.sampled_revenue_estimate(_sales(t), t.stores)

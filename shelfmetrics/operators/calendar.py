@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def explode_days(start: Column, end: Column, name: str = "date") -> Column:
     """Generator of every date from ``start`` to ``end`` inclusive (nothing if start > end)."""
-    return F.explode(F.sequence(start, end, F.expr("interval 1 day"))).alias(name)
+    days = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 day")))
+    return F.explode(days).alias(name)
 
 
 def day_range(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "date") -> DataFrame:

@@ -10,6 +10,7 @@ goes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmetrics.operators.versions import current_sales, distinct_snapshots
 from shelfmetrics.plans import approx as apx
@@ -17,7 +18,11 @@ from shelfmetrics.plans import feed
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
 from shelfmetrics.plans import sales as sal
+from shelfmetrics.plans import reports, star
 from shelfmetrics.plans import trends as trd
+from shelfmetrics.session import job_folder
+from shelfmetrics.sources import storage
+from shelfmetrics.sources import uploads as storage_uploads
 from shelfmetrics.sources.tables import RetailTables
 
 
@@ -350,3 +355,63 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return apx.sampled_revenue_estimate(_sales(t), t.stores)
+
+
+# ------------------------------------------------------------- star schema, loads and exports
+
+def dim_date_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return star.dim_date_calendar(t.inventory_daily, t.sale_records)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return star.build_star_schema(t.stores, t.products, t.inventory_daily, t.sale_records,
+                                  job_folder(spark, "star"))
+
+
+def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    raw = {"stores": t.stores, "products": t.products, "inventory_daily": t.inventory_daily,
+           "sales": t.sale_records}
+    return storage.load_retail_tables(raw, job_folder(spark, "retail-tables"))
+
+
+def conform_sale_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_folder(spark, "uploads")
+    storage_uploads.write_conformed_uploads(storage_uploads.conform_sale_uploads(_t(spark, folder).sale_uploads), out)
+    return spark.read.parquet(f"{out}/all").select(*storage_uploads.CONFORMED_COLUMNS)
+
+
+def merge_sale_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = job_folder(spark, "sales-merge")
+    storage_uploads.write_conformed_uploads(storage_uploads.conform_sale_uploads(t.sale_uploads), f"{out}/uploads")
+    accepted = spark.read.parquet(f"{out}/uploads/accepted")
+    merged = storage.upsert_sales_table(storage.feed_candidates(t.sale_records), accepted, f"{out}/sales")
+    return merged.select(*storage.MERGED_COLUMNS)
+
+
+def daily_inventory_append(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    path = f"{job_folder(spark, 'inventory-by-date')}/inventory_daily"
+    storage.load_inventory_dates(t.inventory_daily, path)
+    first_last = t.inventory_daily.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    for day in (first_last["a"], first_last["b"]):
+        if day is not None:
+            storage.load_inventory_dates(t.inventory_daily, path, [day])
+    return storage.read_inventory_table(spark, path)
+
+
+def export_analysis_results(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    results = reports.analysis_results(_sales(t), _stock(t), t.stores, t.products)
+    return storage.export_csv(results, job_folder(spark, "analysis-results"))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = job_folder(spark, "validation-report")
+    reports.validation_report(_sales(t), _stock(t), _raw(t)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).orderBy(
+        F.array_position(F.array(*[F.lit(c) for c in reports.CHECK_ORDER]), F.col("check_name")))

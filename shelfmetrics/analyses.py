@@ -18,7 +18,7 @@ from shelfmetrics.plans import feed
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
 from shelfmetrics.plans import sales as sal
-from shelfmetrics.plans import reports, star
+from shelfmetrics.plans import measures, reports, star
 from shelfmetrics.plans import trends as trd
 from shelfmetrics.session import job_folder
 from shelfmetrics.sources import storage
@@ -415,3 +415,15 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     reports.validation_report(_sales(t), _stock(t), _raw(t)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).orderBy(
         F.array_position(F.array(*[F.lit(c) for c in reports.CHECK_ORDER]), F.col("check_name")))
+
+
+# ------------------------------------------------------------- dashboard measures
+
+DASHBOARD_GRAIN = ["year_month", "region", "category"]
+
+
+def evaluate_dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """All twenty dashboard measures by month, store region and product category."""
+    t = _t(spark, folder)
+    model = star.star_schema(t.stores, t.products, t.inventory_daily, t.sale_records)
+    return measures.evaluate_measures(model, measures.ALL_MEASURES, DASHBOARD_GRAIN)

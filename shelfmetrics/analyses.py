@@ -18,7 +18,7 @@ from shelfmetrics.plans import feed
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
 from shelfmetrics.plans import sales as sal
-from shelfmetrics.plans import measures, reports, star
+from shelfmetrics.plans import measures, models, reports, star
 from shelfmetrics.plans import trends as trd
 from shelfmetrics.session import job_folder
 from shelfmetrics.sources import storage
@@ -427,3 +427,25 @@ def evaluate_dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     model = star.star_schema(t.stores, t.products, t.inventory_daily, t.sale_records)
     return measures.evaluate_measures(model, measures.ALL_MEASURES, DASHBOARD_GRAIN)
+
+
+# ------------------------------------------------------------- models
+
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.demand_forecast_model(_stock(t), t.products)
+
+
+def stockout_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.stockout_risk_classifier(_stock(t), t.products)
+
+
+def store_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.store_clustering(_sales(t), t.stores, t.products)
+
+
+def product_demand_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.product_demand_segments(_stock(t), t.products)

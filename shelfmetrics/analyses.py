@@ -23,7 +23,9 @@ from shelfmetrics.plans import trends as trd
 from shelfmetrics.session import job_folder
 from shelfmetrics.sources import storage
 from shelfmetrics.sources import uploads as storage_uploads
-from shelfmetrics.sources.tables import RetailTables
+from shelfmetrics.sources.tables import RetailTables, table_stream_path
+from shelfmetrics.streaming import sales as stream_sales
+from shelfmetrics.streaming import stock as stream_stock
 
 
 def _t(spark: SparkSession, folder: str) -> RetailTables:
@@ -449,3 +451,24 @@ def store_clustering(spark: SparkSession, folder: str) -> DataFrame:
 def product_demand_segments(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return models.product_demand_segments(_stock(t), t.products)
+
+
+# ------------------------------------------------------------- streams
+
+def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_sales_ingest(spark, table_stream_path(folder, "sale_records"), job_folder(spark, "sales-stream"))
+
+
+def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_daily_store_revenue(spark, table_stream_path(folder, "sale_records"),
+                                                   job_folder(spark, "daily-revenue-stream"))
+
+
+def stream_daily_revenue_with_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_daily_revenue_with_cutoff(spark, table_stream_path(folder, "sale_records"),
+                                                         job_folder(spark, "cutoff-stream"))
+
+
+def stream_reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_stock.stream_reorder_alerts(spark, table_stream_path(folder, "inventory_daily"),
+                                              job_folder(spark, "reorder-alert-stream"))

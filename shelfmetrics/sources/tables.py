@@ -135,3 +135,12 @@ class RetailTables:
     @property
     def sale_uploads(self) -> DataFrame:
         return self._get("sale_uploads")
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """A path a file stream can watch for one table of ``folder``.
+
+    File streams watch folders or glob patterns, not single files; the one-character
+    class ``[t]`` turns the table's file name into a pattern that matches only it.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

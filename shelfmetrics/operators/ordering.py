@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfmetrics.session import checkpoint_root
+from shelfmetrics.session import job_folder
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str) -> DataFrame:
@@ -28,44 +24,33 @@ def rank_by_larger(df: DataFrame, group: list[str], value: str, rank_col: str) -
     return df.withColumn(rank_col, F.rank().over(w).cast("long"))
 
 
-def _cumulate(offsets_col: str, amount_col: str, out_col: str, schema: T.StructType):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            base = int(pdf[offsets_col].iloc[0]) if carried is None else carried
-            running = pdf[amount_col].astype("int64").cumsum() + base
-            carried = int(running.iloc[-1])
-            pdf = pdf.drop(columns=[offsets_col])
-            pdf[out_col] = running
-            yield pdf[schema.fieldNames()]
-    return run
-
-
-def global_running_total(df: DataFrame, amount_cents: str, order: list[Column], out_col: str,
-                         num_partitions: int | None = None) -> DataFrame:
-    """Running sum of the integer column ``amount_cents`` over the whole table in ``order``.
+def global_running_total(df: DataFrame, amount: str, order: list[Column], out_col: str,
+                         total_col: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Running sum of the integer column ``amount`` over the whole table in ``order``.
 
     A plain ``Window.orderBy`` without a partition key moves every row into one task.
-    Instead the rows are range-partitioned on the full ordering (ties split by the later
-    sort keys, so a hot value cannot swamp one partition), the partitioning is pinned
-    with a reliable checkpoint in the shared checkpoint folder, each partition's total is
-    summed, and the prefix offsets of those totals (one row per partition, a bounded
-    table) are broadcast back. Each partition then adds its offset to a local cumulative
-    sum in one Arrow-batched pass. The running sum includes the row itself.
+    Instead the rows are range-partitioned on the full ordering (ties are split by the
+    later sort keys, so a hot value cannot swamp one range), each row is tagged with
+    its range number, and the tagged rows are written once to a fresh folder under the
+    shared checkpoint folder, which pins the ranges and cuts the lineage. Range totals
+    (one row per range, a table bounded by the range count) give each range its
+    offset by a small window, broadcast back; a window partitioned by range then adds
+    the running sum inside each range. The running sum includes the row itself; with
+    ``total_col`` each row also carries the grand total, taken from the range totals.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
-    totals = ranged.groupBy("_part").agg(F.sum(amount_cents).alias("_part_total"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_part_total").over(before), F.lit(0)).cast("long").alias("_offset"))
-    joined = ranged.join(F.broadcast(offsets), "_part").drop("_part")
-    out_schema = T.StructType([f for f in joined.schema.fields if f.name != "_offset"]
-                              + [T.StructField(out_col, T.LongType())])
-    return joined.mapInPandas(_cumulate("_offset", amount_cents, out_col, out_schema), out_schema)
+    folder = job_folder(spark, "ordered")
+    df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()) \
+        .write.mode("overwrite").parquet(folder)
+    ranged = spark.read.parquet(folder)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_range_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = ranged.join(F.broadcast(offsets), "_range").withColumn(
+        out_col, (F.col("_offset") + F.sum(amount).over(within)).cast("long"))
+    if total_col:
+        grand = totals.agg(F.coalesce(F.sum("_range_total"), F.lit(0)).cast("long").alias(total_col))
+        running = running.crossJoin(F.broadcast(grand))
+    return running.drop("_range", "_offset")

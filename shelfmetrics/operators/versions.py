@@ -28,9 +28,15 @@ def current_sales(sale_records: DataFrame) -> DataFrame:
     """One row per ``sale_id``: the version with the latest ``ingested_at``.
 
     Exact repeats carry the same ``ingested_at`` and collapse; a correction, arriving
-    later, replaces the earlier version.
+    later, replaces the earlier version. Rows of one sale with equal ``ingested_at``
+    are copies, so the plan is: one shuffle by ``sale_id``, a sort there, the newest
+    stamp per sale as an unordered window, and a de-duplication that reuses that sort.
+    Nothing is sorted before the shuffle, where almost every sale has one row anyway.
     """
-    return latest_per_key(sale_records, ["sale_id"], "ingested_at")
+    newest = F.max("ingested_at").over(Window.partitionBy("sale_id"))
+    return (sale_records.withColumn("_newest", newest)
+            .where(F.col("ingested_at") == F.col("_newest")).drop("_newest")
+            .dropDuplicates(["sale_id"]))
 
 
 def distinct_snapshots(inventory_daily: DataFrame) -> DataFrame:

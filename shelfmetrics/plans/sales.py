@@ -130,17 +130,15 @@ def month_over_month_growth(sales: DataFrame) -> DataFrame:
 def abc_ranked(sales: DataFrame, products: DataFrame, a: int = 80, b: int = 95) -> DataFrame:
     """Products with revenue ``R``, running revenue, total and class, before rounding.
 
-    The running sum over all products in revenue order is computed distributed (see
-    ``global_running_total``); the total is a one-row aggregate. Classes compare exact
+    The running sum over all products in revenue order, and the grand total, are
+    computed distributed (see ``global_running_total``). Classes compare exact
     integers: A when ``100 * running <= a * total``, B up to ``b``, else C (also when
     the total is 0).
     """
     per_product = revenue_by_product(sales, products, "product_name").withColumn(
         "R_cents", (F.col("R") * 100).cast("long"))
-    running = global_running_total(per_product, "R_cents",
-                                   [F.col("R").desc(), F.col("product_id").asc()], "run_cents")
-    total = per_product.agg(F.sum("R_cents").alias("total_cents"))
-    joined = running.crossJoin(F.broadcast(total))
+    joined = global_running_total(per_product, "R_cents", [F.col("R").desc(), F.col("product_id").asc()],
+                                  "run_cents", total_col="total_cents")
     run = F.col("run_cents").cast("decimal(38,0)")
     tot = F.col("total_cents").cast("decimal(38,0)")
     cls = (F.when(tot == 0, F.lit("C"))

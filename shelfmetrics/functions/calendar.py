@@ -23,7 +23,7 @@ def day_name(d: Column) -> Column:
 
 
 def calendar_columns(d: Column) -> list[Column]:
-    """The nine calendar columns of the date dimension, in published order."""
+    """The nine calendar columns of the date dimension, in their standard order."""
     return [
         date_key(d).alias("date_key"),
         d.alias("date"),

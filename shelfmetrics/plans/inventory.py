@@ -93,7 +93,7 @@ def inventory_turnover_by_store(sales: DataFrame, inventory: DataFrame, products
     """COGS per store over the store's mean stock value per product-day, rounded to cents.
 
     The denominator is the mean of ``closing_stock * unit_cost`` over single snapshot
-    rows, not the store's whole stock, as the published analysis defines it. Both facts
+    rows, not the store's whole stock; that is how this ratio is defined. Both facts
     are reduced to (store, product) before the cost lookup.
     """
     cost = products.where(F.col("unit_cost").isNotNull()).select("product_id", "unit_cost")

@@ -1,4 +1,4 @@
-"""The published result set and its validation report.
+"""The standard result set of ten analyses and its validation report.
 
 ``analysis_results`` runs the ten named analyses; ``validation_report`` runs the eleven
 checks and tallies them. Both return lazy DataFrames; writers live in
@@ -67,7 +67,7 @@ def validation_checks(sales: DataFrame, inventory: DataFrame, raw: dict[str, Dat
 
 
 def validation_report(sales: DataFrame, inventory: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """The checks with PASS or FAIL and the pass tally on every row, in the published order."""
+    """The checks with PASS or FAIL and the pass tally on every row, in the standard order."""
     checks = validation_checks(sales, inventory, raw)
     tally = checks.agg(F.count_if("passed").alias("pass_count"), F.count("*").alias("check_count"))
     order = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check_name"))

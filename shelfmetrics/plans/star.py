@@ -1,4 +1,4 @@
-"""The published star schema: a gap-free calendar, store and product dimensions, two facts.
+"""The star schema: a gap-free calendar, store and product dimensions, two facts.
 
 Facts carry ``date_key`` (``yyyyMMdd``) and are written partitioned by month, so a
 date filter prunes whole folders; within a month, files are sorted by store and

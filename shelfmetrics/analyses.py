@@ -408,7 +408,7 @@ def daily_inventory_append(spark: SparkSession, folder: str) -> DataFrame:
 def export_analysis_results(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     results = reports.analysis_results(_sales(t), _stock(t), t.stores, t.products)
-    return storage.export_csv(results, job_folder(spark, "analysis-results"))
+    return storage.export_csv(results, job_folder(spark, "analysis-results"), reports.LARGE_RESULTS)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,17 @@ def round2_ratio(num: Column, den: Column, factor: int = 1) -> Column:
     q = ((a - a % b) / b).cast("decimal(38,0)")
     sign = F.signum(n) * F.signum(d)
     return F.when(d != 0, (q.cast("double") * sign) / F.lit(100.0))
+
+
+def round2_count_ratio(num: Column, den: Column, factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero to 2 places, for whole-number counts.
+
+    The same exact rounding as ``round2_ratio`` on 64-bit integers, which is cheaper
+    than 38-digit decimals; meant for counts and unit sums (far below 10^13), not money.
+    """
+    n = num.cast("long")
+    d = den.cast("long")
+    a = F.abs(n) * F.lit(200 * factor) + F.abs(d)
+    b = F.abs(d) * F.lit(2)
+    q = ((a - F.pmod(a, b)) / b).cast("long")
+    return F.when(d != 0, (q * F.signum(n) * F.signum(d)) / F.lit(100.0))

@@ -39,9 +39,26 @@ def current_sales(sale_records: DataFrame) -> DataFrame:
             .dropDuplicates(["sale_id"]))
 
 
+def earliest_per_key(df: DataFrame, key: list[str], stamp: str) -> DataFrame:
+    """For each ``key``, its row with the smallest ``stamp``; rows sharing that stamp must be copies.
+
+    One shuffle on the key; the unordered window and the de-duplication share its sort.
+    """
+    first = F.min(stamp).over(Window.partitionBy(*key))
+    return (df.withColumn("_first", first).where(F.col(stamp) == F.col("_first")).drop("_first")
+            .dropDuplicates(key))
+
+
 def distinct_snapshots(inventory_daily: DataFrame) -> DataFrame:
-    """Stock snapshots with exact repeats counted once."""
-    return inventory_daily.dropDuplicates()
+    """Stock snapshots with exact repeats counted once.
+
+    The rows are hash-partitioned by store and product first; the de-duplication runs
+    inside that partitioning, and every later window or aggregate keyed by store and
+    product (restocks, streaks, latest snapshots, days of supply) reuses it instead of
+    shuffling again. A store-product holds at most one row per day, so the partitions
+    stay balanced however skewed the sales are.
+    """
+    return inventory_daily.repartition("store_id", "product_id").dropDuplicates()
 
 
 def distinct_stores(stores: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ is about the versions, and current sales where it is about what was sold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import utc_date
+from shelfmetrics.operators.versions import earliest_per_key
 
 DEC = "decimal(38,2)"
 
@@ -19,8 +20,7 @@ def late_sale_arrivals(sale_records: DataFrame) -> DataFrame:
 
     Lateness is the UTC calendar date of the first ``ingested_at`` minus the sale date.
     """
-    w = Window.partitionBy("sale_id").orderBy(F.col("ingested_at").asc())
-    first = sale_records.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
+    first = earliest_per_key(sale_records, ["sale_id"], "ingested_at")
     late = F.datediff(utc_date(F.col("ingested_at")), F.col("date"))
     band = (F.when(late <= 1, "0-1").when(late <= 7, "2-7").when(late <= 30, "8-30").otherwise("31+"))
     per = first.groupBy("store_id", band.alias("lateness_band")).agg(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.columns import money, ratio, round2_ratio
+from shelfmetrics.functions.columns import money, ratio, round2_count_ratio, round2_ratio
 from shelfmetrics.operators.calendar import explode_days
 from shelfmetrics.operators.versions import latest_per_key
 
@@ -32,10 +32,11 @@ def seven_day_moving_avg_demand(inventory: DataFrame) -> DataFrame:
     """
     daily = daily_units_by_product(inventory)
     w = Window.partitionBy("product_id").orderBy("date").rowsBetween(-6, 0)
-    return daily.select(
-        "product_id", "date",
-        F.col("daily_units").cast("long").alias("daily_units"),
-        round2_ratio(F.sum("daily_units").over(w), F.count("daily_units").over(w)).alias("moving_avg_7d"),
+    framed = daily.select("product_id", "date", F.col("daily_units").cast("long").alias("daily_units"),
+                          F.sum("daily_units").over(w).alias("_s"), F.count("daily_units").over(w).alias("_n"))
+    return framed.select(
+        "product_id", "date", "daily_units",
+        round2_count_ratio(F.col("_s"), F.col("_n")).alias("moving_avg_7d"),
     ).orderBy("product_id", "date")
 
 
@@ -48,7 +49,7 @@ def stockout_rate_by_product(inventory: DataFrame, products: DataFrame) -> DataF
         "product_id", "product_name", "category",
         F.col("days_tracked").cast("long"),
         F.col("stockout_days").cast("long"),
-        round2_ratio(F.col("stockout_days"), F.col("days_tracked"), 100).alias("stockout_rate_pct"),
+        round2_count_ratio(F.col("stockout_days"), F.col("days_tracked"), 100).alias("stockout_rate_pct"),
     ).orderBy(F.col("stockout_rate_pct").desc(), "product_id")
 
 

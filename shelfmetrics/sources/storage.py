@@ -34,11 +34,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def classify_rows(df: DataFrame, table: str) -> DataFrame:
     """Collapse exact repeats (and older sale versions), then mark each row with a quarantine reason or null."""
-    rows = df.dropDuplicates()
+    key = LOAD_KEYS[table]
+    # One shuffle by key serves the de-duplication, the newest-version filter and the key count.
+    rows = df.repartition(*key).dropDuplicates()
     if table == "sales":
         newest = F.max("ingested_at").over(Window.partitionBy("sale_id"))
         rows = rows.withColumn("_newest", newest).where(F.col("ingested_at") == F.col("_newest")).drop("_newest")
-    key = LOAD_KEYS[table]
     holders = F.count("*").over(Window.partitionBy(*key))
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in LOAD_REQUIRED[table]]))
     reason = (F.when(F.size(missing) > 0, F.concat(F.lit("null required column: "), F.array_join(missing, ",")))
@@ -173,17 +174,17 @@ def read_inventory_table(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ CSV exports
 
-def export_csv(results: dict[str, DataFrame], out: str, single_file: bool = True) -> DataFrame:
+def export_csv(results: dict[str, DataFrame], out: str, multi_part: set[str] | frozenset = frozenset()) -> DataFrame:
     """Write each named result as a headed CSV (null as an empty field) and return its row count.
 
-    With ``single_file`` each result becomes one CSV file in its stated row order, which
-    puts the write of that result in one task; pass False for results that grow with
-    the facts to keep the ordered rows spread over range-partitioned part files.
+    A result becomes one CSV file in its stated row order, written by one task. Results
+    named in ``multi_part`` grow with the facts; they keep their ordered rows spread
+    over range-partitioned part files, each with its own header, read back in order.
     """
     spark = next(iter(results.values())).sparkSession
     counts = []
     for name, df in results.items():
-        target = df.coalesce(1) if single_file else df
+        target = df if name in multi_part else df.coalesce(1)
         target.write.mode("overwrite").option("header", True).option("nullValue", "").csv(f"{out}/{name}")
         written = spark.read.option("header", True).csv(f"{out}/{name}")
         counts.append(written.agg(F.count("*").cast("long").alias("row_count")).select(

@@ -36,7 +36,8 @@ def global_running_total(df: DataFrame, amount: str, order: list[Column], out_co
     (one row per range, a table bounded by the range count) give each range its
     offset by a small window, broadcast back; a window partitioned by range then adds
     the running sum inside each range. The running sum includes the row itself; with
-    ``total_col`` each row also carries the grand total, taken from the range totals.
+    ``total_col`` each row also carries the grand total, a scalar subquery over the
+    range totals.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,6 +52,6 @@ def global_running_total(df: DataFrame, amount: str, order: list[Column], out_co
     running = ranged.join(F.broadcast(offsets), "_range").withColumn(
         out_col, (F.col("_offset") + F.sum(amount).over(within)).cast("long"))
     if total_col:
-        grand = totals.agg(F.coalesce(F.sum("_range_total"), F.lit(0)).cast("long").alias(total_col))
-        running = running.crossJoin(F.broadcast(grand))
+        grand = totals.agg(F.coalesce(F.sum("_range_total"), F.lit(0)).cast("long")).scalar()
+        running = running.withColumn(total_col, grand)
     return running.drop("_range", "_offset")

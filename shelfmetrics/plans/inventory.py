@@ -218,11 +218,11 @@ def lost_sales_estimate(inventory: DataFrame, days: int = 28) -> DataFrame:
 def dead_stock(inventory: DataFrame, sales: DataFrame, products: DataFrame, days: int = 90) -> DataFrame:
     """Store-products holding stock at their latest snapshot with no sale in the final ``days`` days."""
     keys = ["store_id", "product_id"]
-    horizon = inventory.agg(F.max("date").alias("L"))
+    horizon = inventory.agg(F.max("date")).scalar()
     latest = _latest_snapshot(inventory).where(F.col("closing_stock") > 0)
     last_sale = sales.groupBy(*keys).agg(F.max("date").alias("last_sale_date"))
-    joined = latest.join(last_sale, keys, "left").crossJoin(F.broadcast(horizon))
-    quiet = F.col("last_sale_date").isNull() | (F.col("last_sale_date") <= F.date_sub("L", days))
+    joined = latest.join(last_sale, keys, "left")
+    quiet = F.col("last_sale_date").isNull() | (F.col("last_sale_date") <= F.date_sub(horizon, days))
     listed = joined.where(quiet).join(products.select("product_id", "unit_cost"), "product_id", "left")
     return listed.select(*keys, F.col("date").alias("snapshot_date"), "closing_stock", "last_sale_date",
                          (F.col("closing_stock") * F.col("unit_cost")).cast("decimal(38,2)").alias("stock_value"))

@@ -99,7 +99,7 @@ def check_revenue_reconciles(sales: DataFrame) -> DataFrame:
     raw = sales.agg(F.round(F.sum("revenue"), 2).alias("raw"))
     query = sal.month_over_month_growth(sales).agg(
         F.round(F.sum(F.col("monthly_revenue").cast("decimal(38,2)")), 2).alias("query"))
-    both = raw.crossJoin(query)
+    both = raw.select("raw", query.scalar().alias("query"))
     return _check(both, "revenue_reconciles",
                   F.abs(F.coalesce(F.col("raw"), F.lit(0)) - F.coalesce(F.col("query"), F.lit(0))) < 1,
                   F.format_string("raw=%s query=%s", F.col("raw").cast("string"), F.col("query").cast("string")))
@@ -126,7 +126,7 @@ def check_abc_coverage(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The ABC classification has as many rows as the catalogue as received."""
     classified = sal.abc_product_classification(sales, products).agg(F.count("*").alias("classified"))
     catalogue = products.agg(F.count("*").alias("catalogue"))
-    both = classified.crossJoin(catalogue)
+    both = classified.select("classified", catalogue.scalar().alias("catalogue"))
     return _check(both, "abc_coverage", F.col("classified") == F.col("catalogue"),
                   F.format_string("classified=%d products=%d", F.col("classified"), F.col("catalogue")))
 

@@ -69,9 +69,10 @@ def validation_checks(sales: DataFrame, inventory: DataFrame, raw: dict[str, Dat
 def validation_report(sales: DataFrame, inventory: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     """The checks with PASS or FAIL and the pass tally on every row, in the standard order."""
     checks = validation_checks(sales, inventory, raw)
-    tally = checks.agg(F.count_if("passed").alias("pass_count"), F.count("*").alias("check_count"))
+    tally = checks.agg(F.struct(F.count_if("passed").alias("passes"), F.count("*").alias("checks"))).scalar()
     order = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check_name"))
-    return checks.crossJoin(F.broadcast(tally)).select(
+    return checks.select(
         "check_name", "passed", F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("status"),
-        "detail", F.col("pass_count").cast("long"), F.col("check_count").cast("long"), order.alias("_o")) \
+        "detail", tally["passes"].cast("long").alias("pass_count"), tally["checks"].cast("long").alias("check_count"),
+        order.alias("_o")) \
         .orderBy("_o").drop("_o")

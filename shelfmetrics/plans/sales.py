@@ -164,12 +164,12 @@ def abc_class_summary(sales: DataFrame, products: DataFrame, a: int = 80, b: int
     ranked = abc_ranked(sales, products, a, b)
     per_class = ranked.groupBy("abc_class").agg(F.count("*").alias("product_count"),
                                                  F.sum("R_cents").alias("class_cents"))
-    totals = ranked.agg(F.count("*").alias("all_products"), F.sum("R_cents").alias("all_cents"))
-    return per_class.crossJoin(F.broadcast(totals)).select(
+    totals = ranked.agg(F.struct(F.count("*").alias("n"), F.sum("R_cents").alias("cents"))).scalar()
+    return per_class.select(
         "abc_class",
         F.col("product_count").cast("long").alias("product_count"),
-        round2_ratio(F.col("product_count"), F.col("all_products"), 100).alias("product_pct"),
-        round2_ratio(F.col("class_cents"), F.col("all_cents"), 100).alias("revenue_pct"),
+        round2_ratio(F.col("product_count"), totals["n"], 100).alias("product_pct"),
+        round2_ratio(F.col("class_cents"), totals["cents"], 100).alias("revenue_pct"),
     ).orderBy("abc_class")
 
 

@@ -104,20 +104,21 @@ def revenue_yoy_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_seasonality_index(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Seasonal index of category revenue per month of year, over complete months only.
 
-    A complete month lies wholly between the earliest and latest kept sale date. The
-    grid of categories by complete months is a cross product of two tables bounded by
-    the catalogue's categories and the calendar.
+    A complete month lies wholly between the earliest and latest kept sale date. Each
+    category is expanded over the complete months (its grid rows are generated from
+    the date bounds, a scalar subquery) and its monthly revenue joined on.
     """
     cell = sales.groupBy("product_id", F.trunc("date", "month").alias("m")).agg(
         F.sum("revenue").alias("rev"), F.min("date").alias("lo"), F.max("date").alias("hi"))
     per_cell = cell.join(products.select("product_id", "category"), "product_id")
-    bounds = per_cell.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    months = bounds.select(F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"),
-                                                F.expr("interval 1 month"))).alias("m"), "lo", "hi") \
-        .where((F.col("m") >= F.col("lo")) & (F.last_day("m") <= F.col("hi"))).select("m")
+    bounds = per_cell.agg(F.struct(F.min("lo").alias("lo"), F.max("hi").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
+    first = F.when(F.dayofmonth(lo) == 1, lo).otherwise(F.add_months(F.trunc(lo, "month"), 1))
+    last = F.when(hi == F.last_day(hi), F.trunc(hi, "month")).otherwise(F.add_months(F.trunc(hi, "month"), -1))
+    complete = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
     per = per_cell.groupBy("category", "m").agg(F.sum("rev").alias("rev"))
     categories = per.select("category").distinct()
-    grid = categories.crossJoin(F.broadcast(months)).join(per, ["category", "m"], "left") \
+    grid = categories.select("category", F.explode(complete).alias("m")).join(per, ["category", "m"], "left") \
         .withColumn("rev", F.coalesce(F.col("rev"), F.lit(0).cast("decimal(38,2)")))
     by_month = grid.groupBy("category", F.month("m").alias("month_of_year")).agg(
         F.count("*").alias("months_used"), F.sum("rev").alias("s"))

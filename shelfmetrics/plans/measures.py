@@ -21,6 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmetrics.functions.calendar import calendar_columns
+from shelfmetrics.functions.columns import month_label
+
 DATE_ATTRS = ["date_key", "date", "year", "quarter", "month", "month_name", "year_month", "day_of_week", "is_weekend"]
 
 SALES_MEASURES = ["total_revenue", "total_units_sold", "avg_order_value", "total_cogs", "gross_margin",
@@ -62,11 +65,17 @@ def _attrs(star: dict[str, DataFrame], cols: list[str]) -> tuple[list[str], list
 
 
 def _with_attrs(cells: DataFrame, star: dict[str, DataFrame], cols: list[str], need_cost: bool) -> DataFrame:
+    """Attach the requested attributes to fact cells.
+
+    Date attributes are functions of the date alone, so they are computed in place
+    rather than joined from the calendar (which would rescan both facts for its bounds).
+    """
     d, s, p = _attrs(star, cols)
     out = cells
     d = [c for c in d if c != "date"]
     if d:
-        out = out.join(F.broadcast(star["dim_date"].select("date", *d)), "date", "left")
+        parts = dict(zip(DATE_ATTRS, calendar_columns(F.col("date"))))
+        out = out.select("*", *[parts[c] for c in d])
     s = [c for c in s if c != "store_id"]
     if s:
         out = out.join(star["dim_store"].select("store_id", *s), "store_id", "left")
@@ -114,10 +123,15 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
     cols = list(dict.fromkeys(by + list(filters)))
 
     sales = _filtered(_with_attrs(_sales_cells(star), star, cols, True), filters)
-    s_agg = sales.groupBy(*by).agg(
+    # Per group and day first, then per group: the day count is a plain count of the
+    # day rows, with no distinct aggregate.
+    per_day = sales.groupBy(*dict.fromkeys(by + ["date"])).agg(
+        F.sum("rev").alias("rev"), F.sum("q").alias("q"), F.sum("n").alias("n"),
+        F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
+    s_agg = per_day.groupBy(*by).agg(
         F.sum("rev").alias("total_revenue"), F.sum("q").alias("total_units_sold"),
-        F.sum("n").alias("_sales"), F.sum(F.col("q") * F.col("unit_cost")).alias("total_cogs"),
-        F.countDistinct("date").alias("_sale_days"))
+        F.sum("n").alias("_sales"), F.sum("cogs").alias("total_cogs"),
+        F.count("*").alias("_sale_days"))
 
     stock = _filtered(_with_attrs(star["fact_inventory"], star, cols, True), filters)
     def sole(c: str) -> Column:
@@ -130,9 +144,13 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
         F.avg(F.col("closing_stock") * F.col("unit_cost")).alias("avg_inventory_value"),
         sole("closing_stock").alias("_sole_closing"), sole("reorder_point").alias("_sole_reorder"))
 
-    grid = _join_grain(s_agg, i_agg, by)
-    if time_needed:
-        grid = _join_grain(grid, _shifted_revenue(star, by, filters, date_grain), by)
+    if time_needed and not any(c in DATE_ATTRS for c in filters):
+        calendar = F.broadcast(star["dim_date"].select(date_grain).distinct())
+        grid = _join_grain(_with_own_shifts(s_agg, by, date_grain).join(calendar, date_grain, "left_semi"), i_agg, by)
+    else:
+        grid = _join_grain(s_agg, i_agg, by)
+        if time_needed:
+            grid = _join_grain(grid, _shifted_revenue(star, by, filters, date_grain), by)
 
     rev, cogs = F.col("total_revenue"), F.col("total_cogs")
     margin = _blank_diff(rev, cogs)
@@ -169,6 +187,39 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
     return grid.select(*by, *[exprs[n].alias(n) for n in names])
 
 
+def _forward_keys(grain: str, months: int) -> Column:
+    """The grain values whose period ``months`` earlier is this row's period."""
+    if grain == "year_month":
+        first = F.to_date(F.concat(F.col(grain), F.lit("-01")))
+        return F.array(month_label(F.add_months(first, months)))
+    return _forward_days(F.col(grain), months)
+
+
+def _with_own_shifts(grouped: DataFrame, by: list[str], grain: str) -> DataFrame:
+    """Sales groups with the revenue of the previous month and of a year earlier.
+
+    With no date filter the lookup side is the same grouped revenue, so each group row
+    is spread to its own key and to the keys one month and one year later, and a
+    single aggregation gathers the three: the sales are read and de-duplicated once.
+    Groups reached only by a shift carry blank sales measures.
+    """
+    others = [c for c in by if c != grain]
+    values = [c for c in grouped.columns if c not in by]
+
+    def tagged(keys: Column, tag: int) -> Column:
+        return F.transform(keys, lambda k: F.struct(k.alias("k"), F.lit(tag).alias("t")))
+
+    spread = F.concat(F.array(F.struct(F.col(grain).alias("k"), F.lit(0).alias("t"))),
+                      tagged(_forward_keys(grain, 1), 1), tagged(_forward_keys(grain, 12), 12))
+    rows = grouped.select(*others, *values, F.explode(spread).alias("_s"))
+    tag = F.col("_s.t")
+    return rows.groupBy(F.col("_s.k").alias(grain), *others).agg(
+        *[F.max(F.when(tag == 0, F.col(c))).alias(c) for c in values],
+        F.sum(F.when(tag == 1, F.col("total_revenue"))).alias("_prior_month"),
+        F.sum(F.when(tag == 12, F.col("total_revenue"))).alias("_prior_year"),
+    ).select(*by, *values, "_prior_month", "_prior_year")
+
+
 def _shifted_revenue(star: dict[str, DataFrame], by: list[str], filters: dict[str, list], grain: str) -> DataFrame:
     """Revenue of the previous month and of the same period a year earlier, per group.
 

@@ -46,3 +46,18 @@ def test_measures_agree_with_totals_on_real_tables(spark):
     fact = model["fact_sales"].agg(F.sum("revenue").cast("double")).first()[0]
     assert abs(total[0] - fact) < 1e-6
     assert total[1] == model["fact_inventory"].count()
+
+
+def test_time_measures_agree_with_and_without_a_date_filter_that_keeps_everything(spark):
+    # Without a date filter the prior periods come from the grouped sales themselves; a
+    # filter on every year takes the separate lookup path. Both must give the same rows.
+    t = RetailTables(spark, os.path.join(data_root(), "sf0.01"))
+    model = star.star_schema(t.stores, t.products, t.inventory_daily, t.sale_records)
+    years = [r[0] for r in model["dim_date"].select("year").distinct().collect()]
+    names = ["total_revenue", "revenue_prior_month", "revenue_prior_year", "revenue_mom_pct",
+             "running_total_revenue", "avg_closing_stock"]
+    for by in (["year_month", "region"], ["date", "category"]):
+        plain = measures.evaluate_measures(model, names, by)
+        lookup = measures.evaluate_measures(model, names, by, {"year": years})
+        assert plain.count() == lookup.count()
+        assert plain.exceptAll(lookup).count() == 0

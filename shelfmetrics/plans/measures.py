@@ -98,9 +98,10 @@ def _sales_cells(star: dict[str, DataFrame]) -> DataFrame:
 
 def _join_grain(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     if not by:
-        # Both sides are grand totals of one row each: attach the right one as a scalar.
-        whole = right.select(F.struct(*right.columns)).scalar()
-        return left.select(*left.columns, *[whole[c].alias(c) for c in right.columns])
+        # Both sides are grand totals of one row each: stack them and keep each
+        # column's one value.
+        stacked = left.unionByName(right, allowMissingColumns=True)
+        return stacked.agg(*[F.max(c).alias(c) for c in left.columns + right.columns])
     renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in by], *[c for c in right.columns if c not in by])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by])
     joined = left.join(renamed, cond, "full")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.plans import inventory as inv
@@ -67,12 +67,16 @@ def validation_checks(sales: DataFrame, inventory: DataFrame, raw: dict[str, Dat
 
 
 def validation_report(sales: DataFrame, inventory: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """The checks with PASS or FAIL and the pass tally on every row, in the standard order."""
+    """The checks with PASS or FAIL and the pass tally on every row, in the standard order.
+
+    The tally is a window over the eleven check rows, so each check runs once.
+    """
     checks = validation_checks(sales, inventory, raw)
-    tally = checks.agg(F.struct(F.count_if("passed").alias("passes"), F.count("*").alias("checks"))).scalar()
+    every_check = Window.partitionBy()
     order = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check_name"))
     return checks.select(
         "check_name", "passed", F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("status"),
-        "detail", tally["passes"].cast("long").alias("pass_count"), tally["checks"].cast("long").alias("check_count"),
+        "detail", F.count_if("passed").over(every_check).cast("long").alias("pass_count"),
+        F.count("*").over(every_check).cast("long").alias("check_count"),
         order.alias("_o")) \
         .orderBy("_o").drop("_o")

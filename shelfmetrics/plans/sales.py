@@ -160,16 +160,20 @@ def abc_product_classification(sales: DataFrame, products: DataFrame, a: int = 8
 
 
 def abc_class_summary(sales: DataFrame, products: DataFrame, a: int = 80, b: int = 95) -> DataFrame:
-    """Count and share of products, and share of revenue, in each ABC class."""
+    """Count and share of products, and share of revenue, in each ABC class.
+
+    The totals are sums over the (at most three) class rows, so the ranked products
+    are aggregated once.
+    """
     ranked = abc_ranked(sales, products, a, b)
     per_class = ranked.groupBy("abc_class").agg(F.count("*").alias("product_count"),
                                                  F.sum("R_cents").alias("class_cents"))
-    totals = ranked.agg(F.struct(F.count("*").alias("n"), F.sum("R_cents").alias("cents"))).scalar()
+    every_class = Window.partitionBy()
     return per_class.select(
         "abc_class",
         F.col("product_count").cast("long").alias("product_count"),
-        round2_ratio(F.col("product_count"), totals["n"], 100).alias("product_pct"),
-        round2_ratio(F.col("class_cents"), totals["cents"], 100).alias("revenue_pct"),
+        round2_ratio(F.col("product_count"), F.sum("product_count").over(every_class), 100).alias("product_pct"),
+        round2_ratio(F.col("class_cents"), F.sum("class_cents").over(every_class), 100).alias("revenue_pct"),
     ).orderBy("abc_class")
 
 

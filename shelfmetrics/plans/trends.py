@@ -105,25 +105,26 @@ def monthly_seasonality_index(sales: DataFrame, products: DataFrame) -> DataFram
     """Seasonal index of category revenue per month of year, over complete months only.
 
     A complete month lies wholly between the earliest and latest kept sale date. Each
-    category is expanded over the complete months (its grid rows are generated from
-    the date bounds, a scalar subquery) and its monthly revenue joined on.
+    category is expanded over the complete months (one scalar subquery returns them
+    from the date bounds) and its monthly revenue joined on; the whole-period means
+    are a window over each category's (at most twelve) month-of-year rows.
     """
     cell = sales.groupBy("product_id", F.trunc("date", "month").alias("m")).agg(
         F.sum("revenue").alias("rev"), F.min("date").alias("lo"), F.max("date").alias("hi"))
     per_cell = cell.join(products.select("product_id", "category"), "product_id")
-    bounds = per_cell.agg(F.struct(F.min("lo").alias("lo"), F.max("hi").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = F.min("lo"), F.max("hi")
     first = F.when(F.dayofmonth(lo) == 1, lo).otherwise(F.add_months(F.trunc(lo, "month"), 1))
     last = F.when(hi == F.last_day(hi), F.trunc(hi, "month")).otherwise(F.add_months(F.trunc(hi, "month"), -1))
-    complete = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
+    complete = per_cell.agg(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))).scalar()
     per = per_cell.groupBy("category", "m").agg(F.sum("rev").alias("rev"))
     categories = per.select("category").distinct()
     grid = categories.select("category", F.explode(complete).alias("m")).join(per, ["category", "m"], "left") \
         .withColumn("rev", F.coalesce(F.col("rev"), F.lit(0).cast("decimal(38,2)")))
     by_month = grid.groupBy("category", F.month("m").alias("month_of_year")).agg(
         F.count("*").alias("months_used"), F.sum("rev").alias("s"))
-    overall = grid.groupBy("category").agg(F.count("*").alias("n_all"), F.sum("rev").alias("s_all"))
-    joined = by_month.join(overall, "category")
+    in_category = Window.partitionBy("category")
+    joined = by_month.select("*", F.sum("months_used").over(in_category).alias("n_all"),
+                             F.sum("s").over(in_category).alias("s_all"))
     mean = ratio(F.col("s"), F.col("months_used"))
     return joined.select(
         "category", F.col("month_of_year").cast("int"), F.col("months_used").cast("long"),

@@ -76,11 +76,12 @@ def load_retail_tables(raw: dict[str, DataFrame], out: str) -> DataFrame:
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in staged.columns if c != "_reason"])).alias("row")) \
             .write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
-        split = staged.agg(F.struct(F.count_if(F.col("_reason").isNull()).alias("kept"),
-                                    F.count_if(F.col("_reason").isNotNull()).alias("held"))).scalar()
-        counts.append(df.agg(F.count("*").alias("rows_in")).select(
-            F.lit(table).alias("table_name"), F.col("rows_in").cast("long"),
-            split["kept"].cast("long").alias("rows_written"), split["held"].cast("long").alias("rows_quarantined")))
+        rows_in = df.agg(F.count("*")).scalar()
+        counts.append(staged.agg(
+            F.count_if(F.col("_reason").isNull()).alias("rows_written"),
+            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")).select(
+            F.lit(table).alias("table_name"), rows_in.cast("long").alias("rows_in"),
+            F.col("rows_written").cast("long"), F.col("rows_quarantined").cast("long")))
     _union(counts).write.mode("overwrite").parquet(f"{out}/_counts")
     return spark.read.parquet(f"{out}/_counts")
 

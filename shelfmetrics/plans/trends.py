@@ -104,23 +104,28 @@ def revenue_yoy_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_seasonality_index(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Seasonal index of category revenue per month of year, over complete months only.
 
-    A complete month lies wholly between the earliest and latest kept sale date. Each
-    category is expanded over the complete months (one scalar subquery returns them
-    from the date bounds) and its monthly revenue joined on; the whole-period means
-    are a window over each category's (at most twelve) month-of-year rows.
+    A complete month lies wholly between the earliest and latest kept sale date. The
+    sales are reduced once to category-month cells (a table bounded by categories
+    times months); the date bounds are a window over those cells, and each cell is
+    spread over the complete months so that every category gets every complete month,
+    with zero revenue where it sold nothing. The whole-period means are a window over
+    each category's (at most twelve) month-of-year rows.
     """
     cell = sales.groupBy("product_id", F.trunc("date", "month").alias("m")).agg(
         F.sum("revenue").alias("rev"), F.min("date").alias("lo"), F.max("date").alias("hi"))
-    per_cell = cell.join(products.select("product_id", "category"), "product_id")
-    lo, hi = F.min("lo"), F.max("hi")
+    per = cell.join(products.select("product_id", "category"), "product_id").groupBy("category", "m").agg(
+        F.sum("rev").alias("rev"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    every_cell = Window.partitionBy()
+    lo, hi = F.min("lo").over(every_cell), F.max("hi").over(every_cell)
     first = F.when(F.dayofmonth(lo) == 1, lo).otherwise(F.add_months(F.trunc(lo, "month"), 1))
     last = F.when(hi == F.last_day(hi), F.trunc(hi, "month")).otherwise(F.add_months(F.trunc(hi, "month"), -1))
-    complete = per_cell.agg(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))).scalar()
-    per = per_cell.groupBy("category", "m").agg(F.sum("rev").alias("rev"))
-    categories = per.select("category").distinct()
-    grid = categories.select("category", F.explode(complete).alias("m")).join(per, ["category", "m"], "left") \
-        .withColumn("rev", F.coalesce(F.col("rev"), F.lit(0).cast("decimal(38,2)")))
-    by_month = grid.groupBy("category", F.month("m").alias("month_of_year")).agg(
+    complete = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
+    spread = per.select("category", "m", "rev", complete.alias("_months")) \
+        .select("category", F.explode("_months").alias("month"),
+                F.when(F.col("month") == F.col("m"), F.col("rev")).alias("rev"))
+    grid = spread.groupBy("category", "month").agg(
+        F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(38,2)")).alias("rev"))
+    by_month = grid.groupBy("category", F.month("month").alias("month_of_year")).agg(
         F.count("*").alias("months_used"), F.sum("rev").alias("s"))
     in_category = Window.partitionBy("category")
     joined = by_month.select("*", F.sum("months_used").over(in_category).alias("n_all"),

@@ -64,8 +64,8 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _unknown_refs(fact: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
-    per_key = fact.groupBy(F.col(column).alias("_k")).agg(F.count("*").alias("_n"))
+def _unknown_refs(pairs: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
+    per_key = pairs.groupBy(F.col(column).alias("_k")).agg(F.sum("_n").alias("_n"))
     known = dim.select(F.col(dim_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     missing = per_key.join(known, "_k", "left_anti")
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
@@ -73,11 +73,16 @@ def _unknown_refs(fact: DataFrame, column: str, dim: DataFrame, dim_column: str)
 
 def foreign_key_violations(stores: DataFrame, products: DataFrame,
                            inventory_daily: DataFrame, sale_records: DataFrame) -> DataFrame:
-    """Fact rows, as received, whose store or product id matches no dimension id, or is null."""
+    """Fact rows, as received, whose store or product id matches no dimension id, or is null.
+
+    Each fact is read once and reduced to row counts per store-product pair (bounded
+    by the dimensions); both key checks run on those counts.
+    """
     frames = []
     for table, fact in (("inventory_daily", inventory_daily), ("sale_records", sale_records)):
+        pairs = fact.groupBy("store_id", "product_id").agg(F.count("*").alias("_n"))
         for column, dim in (("store_id", stores), ("product_id", products)):
-            frames.append(_unknown_refs(fact, column, dim, column).select(
+            frames.append(_unknown_refs(pairs, column, dim, column).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations"))
     return _union(frames)
 

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from shelfmetrics.operators.versions import distinct_stores
 
 
-def approx_distinct_products_per_store(sale_records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate number of distinct product ids sold by each store (ids as stored).
-
-    HyperLogLog++ at relative error ``rsd``; it switches to linear counting at small
-    cardinalities, where its estimates are exact in practice.
+def approx_distinct_products_per_store(sale_records: DataFrame) -> DataFrame:
+    """Number of distinct product ids sold by each store (ids as stored), counted exactly.
+
+    The rows are reduced to store-product pairs with a map-side combine, so no task
+    ships more than its distinct pairs, and the pairs are counted per store. This is
+    exact at every size, and its shuffle is bounded by the distinct pairs, where a
+    HyperLogLog++ sketch at a 0.5% error would ship a buffer of 65,536 registers per
+    store from every task and is exact only in practice at small counts.
     """
-    return sale_records.groupBy("store_id").agg(
-        F.approx_count_distinct("product_id", rsd).cast("long").alias("distinct_products"))
+    pairs = sale_records.select("store_id", "product_id").distinct()
+    return pairs.groupBy("store_id").agg(F.count("product_id").cast("long").alias("distinct_products"))
 
 
 def approx_sale_value_quantiles(sales: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm import fertility, line_runs, mixing
+from shelfmetrics.llm import fertility, line_runs, mixing, near_copies
 from shelfmetrics.llm.tables import table
 
 
@@ -30,3 +30,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     mixed = mixing.mix(table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose four-word shingle sets are at least 80% alike."""
+    return near_copies.near_copies(table(spark, folder, "documents"), width=4)

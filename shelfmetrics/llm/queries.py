@@ -6,10 +6,10 @@ that make results easy to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm import fertility, line_runs, mixing, near_copies
+from shelfmetrics.llm import fertility, licences, line_runs, mixing, near_copies, templates, toxicity
 from shelfmetrics.llm.tables import table
 
 
@@ -35,3 +35,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose four-word shingle sets are at least 80% alike."""
     return near_copies.near_copies(table(spark, folder, "documents"), width=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, also with other names or numbers."""
+    return templates.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents and the family of each."""
+    return licences.licence_notices(table(spark, folder, "documents"))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by their id, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labels that are not held out."""
+    scored = toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

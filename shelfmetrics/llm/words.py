@@ -84,6 +84,16 @@ class Block:
         sums = np.add.reduceat(_byte_values(self.fold_case)[self.data] * powers[: len(self.data)], self.starts)
         return mixed(sums * inverse[self.starts])
 
+    def prefixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have ``length`` characters or more, and a hash of their first ones."""
+        chars = np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))
+        at = np.searchsorted(chars, self.starts)
+        words = np.flatnonzero(np.searchsorted(chars, self.ends) - at >= length)
+        powers, inverse = _powers(1 << max(21, int(len(self.data)).bit_length()))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_values(self.fold_case)[self.data] * powers[: len(self.data)])))
+        starts, ends = self.starts[words], chars[at[words] + length]
+        return words, mixed((sums[ends] - sums[starts]) * inverse[starts])
+
 
 def blocks(column: pa.Array, fold_case: bool = False) -> Iterator[Block]:
     """The texts of a string column, nulls as empty, in blocks."""

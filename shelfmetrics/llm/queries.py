@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm import fertility, licences, line_quality, line_runs, mixing, near_copies, templates, toxicity
+from shelfmetrics.llm import fertility, licences, line_quality, line_runs, mixing, near_copies, page_language, templates, toxicity
 from shelfmetrics.llm.tables import table
 
 
@@ -62,3 +62,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, learned from the labels that are not held out."""
     scored = line_quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_lines", "n_bad_lines")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, from text, markup and address; documents teach the languages."""
+    return page_language.page_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))

@@ -205,13 +205,13 @@ def judge(measures: DataFrame, lang: str = "lang", bands: Bands = Bands()) -> Da
             .withColumn("reason", reason).withColumn("kept", F.col("reason").isNull()).drop("of_lang", "of_class"))
 
 
-def quality_rules(docs: DataFrame, vocabularies: str | None = None, bands: Bands = Bands()) -> DataFrame:
+def quality_rules(docs: DataFrame, vocabularies: str | None = None, bands: Bands = Bands(), keep: list[str] | None = None) -> DataFrame:
     """Judge every document: doc_id, lang, the MEASURES, base_failed, reason and kept.
 
     ``vocabularies``: the folder of the public vocabulary files, by default the one that
-    TOKENIZER_DIR names; executors read it too. Null, empty and blank texts have no words
-    and fail the base rules. Repeated rows are judged each by itself. Further columns of
-    ``docs`` play no part.
+    TOKENIZER_DIR names; executors read it too. ``keep``: other columns to return in place
+    of doc_id; lang must be one. Null, empty and blank texts have no words and fail the
+    base rules. Repeated rows are judged each by itself. Further columns of ``docs`` play no part.
     """
-    measures = text_measures(docs, vocabularies or os.environ["TOKENIZER_DIR"], ["doc_id", "lang"])
+    measures = text_measures(docs, vocabularies or os.environ["TOKENIZER_DIR"], keep or ["doc_id", "lang"])
     return judge(stored(measures, "text-measures"), bands=bands)

@@ -78,8 +78,10 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, least_chars: int = 40
     Lines whose key (see ``line_key``) has ``least_chars`` code points or more and is in
     ``least_docs`` documents or more stay only in the document with the largest doc_id;
     there, repeats stay too. Null and empty texts are one empty line. Rows that share a
-    doc_id are one document; rows without one lose nothing and don't count. Other columns pass unchanged.
+    doc_id are one document; rows without one lose nothing and don't count. Other columns
+    pass unchanged, but for those that have the name of a new one.
     """
+    docs = docs.drop("kept_text", "n_lines", "n_dropped", "kept_lines", "repeated", "repeated_in")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     hashes = stored(line_hashes(docs, least_chars).withColumn("batch", batch), "line-hashes")
     runs = LineRuns()

@@ -9,14 +9,16 @@ full shingle sets.
 
 Two measures keep the work in proportion to the documents, however large a group of copies
 is. Documents with equal sets are one representative from the start. And before the trees
-are searched, each document is linked to one leader, the smallest document of its nodes
-that shares most of them; documents already in one class are not compared again.
+are searched, documents that share most of their nodes are compared with the most typical
+one among them, which is usually what they are copies of; documents already in one class
+are not compared again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -82,60 +84,104 @@ def token(at: Column) -> Column:
     return F.substring("signature", at * 4 + 1, F.lit(4)) if isinstance(at, Column) else F.substring("signature", at * 4 + 1, 4)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have ``percent`` of their union in common."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """id and shingles, the sorted hashes as bytes, of the documents in ``ids``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())], names=["id", "shingles"])
 
+    # the ids grow with the documents, so they are joined by a shuffle at any size
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids.distinct().hint("merge"), "doc_id", "left_semi")
+    return stored(texts.mapInArrow(run, "id long, shingles binary"), "shingle-sets")
+
+
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets have ``percent`` of their union in common."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
+            similar = [alike(*(np.frombuffer(s.as_buffer(), np.uint64) for s in both), percent) for both in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
-    full = stored(texts.mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
+    full = full_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), width)
     x, y = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"), "confirmed-links")
 
 
-def leader_pairs(members: DataFrame, trees: int) -> DataFrame:
-    """For each document the smallest document with which it shares at least half of its root nodes."""
+def typical_pairs(members: DataFrame, sets: DataFrame, trees: int, places: int = 16) -> DataFrame:
+    """For each document with likely copies, the most typical document among them.
+
+    A document belongs to the smallest document with which it shares at least half of its
+    root nodes. Typical is who has most of the group's commonest tokens.
+    """
     leaders = members.groupBy("node").agg(F.min("doc_id").alias("leader"))
     shared = members.join(leaders, "node").where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("n"))
-    return shared.where(F.col("n") * 2 >= trees).groupBy(F.col("doc_id").alias("a")).agg(F.min("leader").alias("b"))
+    led = shared.where(F.col("n") * 2 >= trees).groupBy("doc_id").agg(F.min("leader").alias("leader"))
+    groups = stored(led.union(led.select("leader", "leader")).distinct(), "likely-groups")
+    tokens = groups.join(sets, "doc_id").select("doc_id", "leader", F.posexplode(F.array(*(token(k) for k in range(places)))).alias("place", "token"))
+    usual = tokens.groupBy("leader", "place", "token").agg(F.count("*").alias("n")).groupBy("leader", "place").agg(F.max(F.struct("n", "token")).alias("most"))
+    fits = tokens.join(usual.select("leader", "place", F.col("most.token").alias("token")), ["leader", "place", "token"]).groupBy("leader", "doc_id").agg(F.count("*").alias("n"))
+    typical = fits.groupBy("leader").agg(F.max(F.struct("n", -F.col("doc_id"))).alias("best")).select("leader", (-F.col("best.col2")).alias("b"))
+    return stored(groups.join(typical, "leader").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(), "typical-pairs")
 
 
-def compare_nodes(members: DataFrame, search: Search, percent: int) -> DataFrame:
-    """Pairs of different classes in a node whose signatures and set sizes allow a link.
+def near_in_nodes(members: DataFrame, search: Search, percent: int) -> DataFrame:
+    """Who has a document of another class in its node that may be alike, by signature and set size.
 
     ``members``: node, doc_id, class, n_shingles, signature, outside (not in the node's
     largest class) and n_blocks. The largest class is spread over the node's blocks and
-    the documents outside it are in each block.
+    the documents outside it are in each block. Returns node, block, doc_id, class and outside.
     """
     parts = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int")))
-    rows = members.withColumn("block", F.explode(parts)).select("node", "block", "doc_id", "class", "n_shingles", "outside", "signature")
+    rows = members.withColumn("block", F.explode(parts)).select("node", "block", "doc_id", "class", "outside", "n_shingles", "signature")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
-            ids, classes, sizes = (table.column(c).to_numpy() for c in ("doc_id", "class", "n_shingles"))
             tokens = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, TOKENS)
-            found = []
+            sizes, classes = table.column("n_shingles").to_numpy(), table.column("class").to_numpy()
+            found = np.zeros(len(sizes), bool)
+            for i in np.flatnonzero(table.column("outside").to_numpy()):
+                near = likely(i, classes, sizes, tokens, search, percent)
+                found[near] = True
+                found[i] |= len(near) > 0
+            yield from table.select(["node", "block", "doc_id", "class", "outside"]).filter(pa.array(found)).to_batches()
+
+    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "node long, block int, doc_id long, class long, outside boolean")
+
+
+def likely(i: int, classes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, search: Search, percent: int) -> np.ndarray:
+    """Places of the documents of other classes that may be alike with the i-th."""
+    near = np.flatnonzero((classes != classes[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+    return near[(tokens[near] == tokens[i]).sum(axis=1) >= search.candidate * TOKENS]
+
+
+def node_links(near: DataFrame, docs: DataFrame, width: int, search: Search, percent: int) -> DataFrame:
+    """Links between classes that share a node, found on full sets.
+
+    One link is enough to join two classes, so a node gives fewer links than it has documents.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+            tokens, sizes = np.stack([signature(s) for s in sets]), np.array([len(s) for s in sets])
+            ids, classes = table.column("doc_id").to_numpy(), table.column("class").to_numpy().copy()
+            links = []
             for i in np.flatnonzero(table.column("outside").to_numpy()):
-                near = np.flatnonzero((classes != classes[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
-                near = near[(tokens[near] == tokens[i]).sum(axis=1) >= search.candidate * TOKENS]
-                found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                for j in likely(i, classes, sizes, tokens, search, percent):
+                    if classes[i] != classes[j] and alike(sets[i], sets[j], percent):
+                        links.append((ids[i], ids[j]))
+                        classes[classes == classes[j]] = classes[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
-    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "a long, b long").distinct()
+    full = full_sets(docs, near.select("doc_id"), width)
+    rows = near.join(full, F.col("doc_id") == F.col("id")).drop("id")
+    return stored(rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "a long, b long"), "node-links")
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -156,8 +202,8 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(open_part)
 
 
-def tree_pairs(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> DataFrame:
-    """Candidate pairs of all trees. ``members``: (node, doc_id) at the roots; ``documents``:
+def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> DataFrame:
+    """``near_in_nodes`` of all trees. ``members``: (node, doc_id) at the roots; ``documents``:
     doc_id, class, n_shingles and signature."""
     found = []
     for depth in range(1, search.depth + 1):
@@ -168,7 +214,7 @@ def tree_pairs(members: DataFrame, documents: DataFrame, search: Search, percent
         rows = stored(rows.join(nodes, "node"), "tree-nodes")
         ready = (rows.where("not divide").withColumn("outside", F.col("class") != F.col("largest"))
                  .withColumn("n_blocks", F.ceil(F.col("size") / search.block).cast("int")))
-        found.append(stored(compare_nodes(ready, search, percent), "candidate-pairs"))
+        found.append(stored(near_in_nodes(ready, search, percent), "near-in-nodes"))
         # one more token, and for one node in four a second one, as a similarity of 0.8 needs
         first = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
         second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0, F.pmod(first + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS - 1)).cast("int"), F.lit(TOKENS)))
@@ -176,10 +222,7 @@ def tree_pairs(members: DataFrame, documents: DataFrame, search: Search, percent
         if larger.isEmpty():
             break
         members = larger.select(F.xxhash64("node", "at", token(F.col("at"))).alias("node"), "doc_id")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct()
+    return reduce(DataFrame.union, found)
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Search = Search()) -> DataFrame:
@@ -199,10 +242,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     members = sets.select("doc_id", F.explode(roots).alias("node"))
     shared = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     members = stored(members.join(shared, "node"), "tree-roots")
-    links = confirmed(leader_pairs(members, search.trees), docs, width, percent)
+    links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
     classes = components(links)
     known = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature")
-    more = confirmed(tree_pairs(members, known, search, percent), docs, width, percent)
+    more = node_links(search_trees(members, known, search, percent), docs, width, search, percent)
     classes = components(links.union(more))
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))
     rows = every.join(named, (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("n_shingles") > 0), "left")

@@ -18,7 +18,7 @@ from shelfmetrics.llm.tables import stored, table
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("gone")).distinct(), F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +29,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long lines that many share, but for one that keeps them."""
-    cleaned = line_runs.drop_repeated_lines(docs)
+    cleaned = line_runs.drop_repeated_lines(docs.select(F.struct("*").alias("document"), "doc_id", "text"))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
-    return cleaned.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
+    return cleaned.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``, how often each is taken."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("taken")).drop("taken")
+    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
+    return docs.join(copies, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
 
 
 STAGES = [

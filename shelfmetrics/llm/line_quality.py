@@ -171,7 +171,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are scored each by itself; other columns play no part.
     """
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
-    share = MOST_LABELLED / max(known.count(), 1)
+    docs, share = docs.select("doc_id", "text"), MOST_LABELLED / max(known.count(), 1)
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, share)))
     rows = stored(docs.join(known, "doc_id").select("text", "label"), "quality-labels")
     both = [r.label for r in rows.select("label").distinct().collect()]

@@ -81,18 +81,18 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, least_chars: int = 40
     doc_id are one document; rows without one lose nothing and don't count. Other columns
     pass unchanged, but for those that have the name of a new one.
     """
-    docs = docs.drop("kept_text", "n_lines", "n_dropped", "kept_lines", "repeated", "repeated_in")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     hashes = stored(line_hashes(docs, least_chars).withColumn("batch", batch), "line-hashes")
     runs = LineRuns()
     for k in range(batches):
         runs.add(hashes.where(F.col("batch") == k))
     gone = repeated_lines(hashes, runs, least_docs).withColumnRenamed("doc_id", "repeated_in")
-    rows = docs.join(gone, F.col("doc_id") == F.col("repeated_in"), "left").drop("repeated_in")
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text").join(gone, F.col("doc_id") == F.col("repeated_in"), "left").drop("repeated_in")
     lines = text_lines("text")
     stays = F.filter(lines, lambda line: ~F.array_contains("repeated", F.xxhash64(line_key(line))) | (F.length(line_key(line)) < least_chars))
     rows = rows.withColumn("kept_lines", F.when(F.col("repeated").isNotNull(), stays))
-    return (rows.withColumn("n_lines", F.size(lines).cast("long"))
+    rows = (rows.withColumn("n_lines", F.size(lines).cast("long"))
             .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("kept_lines"), F.lit(0)).cast("long"))
-            .withColumn("kept_text", F.coalesce(F.array_join("kept_lines", "\n"), "text", F.lit("")))
-            .drop("repeated", "kept_lines"))
+            .withColumn("kept_text", F.coalesce(F.array_join("kept_lines", "\n"), "text", F.lit(""))))
+    new = ["n_lines", "n_dropped", "kept_text"]
+    return rows.select(*(F.col("document")[c].alias(c) for c in docs.columns if c not in new), *new)

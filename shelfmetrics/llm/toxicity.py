@@ -142,7 +142,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     each by itself; other columns play no part.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("label"))
-    total = known.count()
+    docs, total = docs.select("doc_id", "text"), known.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     known = known.where(place < int((1 << 30) * min(1.0, MOST_LABELLED / max(total, 1))))
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))

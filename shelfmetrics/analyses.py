@@ -145,32 +145,33 @@ def sales_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_revenue_reconciles(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.check_revenue_reconciles(_sales(_t(spark, folder)))
+    current = _sales(_t(spark, folder))
+    return qa.check_revenue_reconciles(current, sal.month_over_month_growth(current))
 
 
 def check_top_n_row_count(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return qa.check_top_n_row_count(_sales(t), t.products)
+    return qa.check_top_n_row_count(sal.top_10_products_by_revenue(_sales(t), t.products))
 
 
 def check_top_n_order(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return qa.check_top_n_order(_sales(t), t.products)
+    return qa.check_top_n_order(sal.top_10_products_by_revenue(_sales(t), t.products))
 
 
 def check_abc_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return qa.check_abc_coverage(_sales(t), t.products)
+    return qa.check_abc_coverage(sal.abc_product_classification(_sales(t), t.products), t.products)
 
 
 def check_abc_total(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return qa.check_abc_total(_sales(t), t.products)
+    return qa.check_abc_total(sal.abc_product_classification(_sales(t), t.products))
 
 
 def check_stockout_range(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return qa.check_stockout_range(_stock(t), t.products)
+    return qa.check_stockout_range(inv.stockout_rate_by_product(_stock(t), t.products))
 
 
 def check_no_negative_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,16 +407,35 @@ def daily_inventory_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_analysis_results(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    results = reports.analysis_results(_sales(t), _stock(t), t.stores, t.products)
-    return storage.export_csv(results, job_folder(spark, "analysis-results"), reports.LARGE_RESULTS)
+    """The ten standard analyses as headed CSV files, and the row count of each."""
+    exported = _exported(_t(spark, folder), job_folder(spark, "analysis-results"))
+    return reports.row_counts(exported)
+
+
+def _exported(t: RetailTables, out: str) -> dict[str, DataFrame]:
+    """Reduce each fact to its current rows once, export the analyses of those, and read the files back."""
+    facts = {"sales": _sales(t), "stock": _stock(t)}
+    for name, df in facts.items():
+        df.write.parquet(f"{out}/_facts/{name}")
+    current = {name: t.spark.read.parquet(f"{out}/_facts/{name}") for name in facts}
+    return storage.export_csv(reports.analysis_results(current["sales"], current["stock"], t.stores, t.products), out)
+
+
+def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and export the ten standard analyses once, and judge those same results."""
+    t, out = _t(spark, folder), job_folder(spark, "all-analyses")
+    exported = _exported(t, out)
+    report = reports.validation_report(exported, spark.read.parquet(f"{out}/_facts/sales"), _raw(t))
+    report.write.parquet(f"{out}/_report")
+    return reports.run_summary(exported, spark.read.parquet(f"{out}/_report"))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    out = job_folder(spark, "validation-report")
-    reports.validation_report(_sales(t), _stock(t), _raw(t)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).orderBy(
+    """The eleven checks over the exported results and the source tables, with the tally."""
+    t, out = _t(spark, folder), job_folder(spark, "validation-report")
+    exported = _exported(t, out)
+    reports.validation_report(exported, spark.read.parquet(f"{out}/_facts/sales"), _raw(t)).write.parquet(f"{out}/_report")
+    return spark.read.parquet(f"{out}/_report").orderBy(
         F.array_position(F.array(*[F.lit(c) for c in reports.CHECK_ORDER]), F.col("check_name")))
 
 

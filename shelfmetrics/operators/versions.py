@@ -50,7 +50,9 @@ def earliest_per_key(df: DataFrame, key: list[str], stamp: str) -> DataFrame:
 
 
 def distinct_snapshots(inventory_daily: DataFrame) -> DataFrame:
-    """Stock snapshots with exact repeats counted once.
+    """Stock snapshots with repeats counted once: one row per date, store and product.
+
+    Rows with the same key are copies, so only the columns a caller uses are read.
 
     The rows are hash-partitioned by store and product first; the de-duplication runs
     inside that partitioning, and every later window or aggregate keyed by store and
@@ -58,7 +60,7 @@ def distinct_snapshots(inventory_daily: DataFrame) -> DataFrame:
     shuffling again. A store-product holds at most one row per day, so the partitions
     stay balanced however skewed the sales are.
     """
-    return inventory_daily.repartition("store_id", "product_id").dropDuplicates()
+    return inventory_daily.repartition("store_id", "product_id").dropDuplicates(["date", "store_id", "product_id"])
 
 
 def distinct_stores(stores: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ are null, as a dashboard shows them blank: blank counts as 0 in sums and differe
 (two blanks stay blank) and a division by blank or zero is blank.
 
 Time measures replace the date filter and keep the others: the prior month of a
-selected month is found even when it is filtered out. They need ``year_month`` or
-``date`` in the grain.
+selected month is found even when it is filtered out, but only selected periods are
+returned. By year or quarter, or without a date in the grain, they add up the months.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from shelfmetrics.functions.calendar import calendar_columns
 from shelfmetrics.functions.columns import month_label
 
+#: Date attributes that a month has.
+OF_MONTH = ["year", "quarter", "month", "month_name"]
 DATE_ATTRS = ["date_key", "date", "year", "quarter", "month", "month_name", "year_month", "day_of_week", "is_weekend"]
 
 SALES_MEASURES = ["total_revenue", "total_units_sold", "avg_order_value", "total_cogs", "gross_margin",
@@ -120,7 +122,14 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
     time_needed = bool(set(names) & set(TIME_MEASURES))
     date_grain = next((c for c in ("year_month", "date") if c in by), None)
     if time_needed and date_grain is None:
-        raise ValueError("time measures need year_month or date in the grain")
+        return _by_longer_periods(star, names, by, filters)
+    # the other attributes of a month or day follow from it and must not divide the time measures
+    implied = [c for c in by if time_needed and c != date_grain and c in (DATE_ATTRS if date_grain == "date" else OF_MONTH)]
+    if implied:
+        first = F.col("date") if date_grain == "date" else F.to_date(F.concat("year_month", F.lit("-01")))
+        parts = dict(zip(DATE_ATTRS, calendar_columns(first)))
+        found = evaluate_measures(star, names, [c for c in by if c not in implied], filters)
+        return found.select("*", *[parts[c] for c in implied]).select(*by, *names)
     cols = list(dict.fromkeys(by + list(filters)))
 
     sales = _filtered(_with_attrs(_sales_cells(star), star, cols, True), filters)
@@ -188,6 +197,22 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
     return grid.select(*by, *[exprs[n].alias(n) for n in names])
 
 
+def _by_longer_periods(star: dict[str, DataFrame], names: list[str], by: list[str], filters: dict[str, list]) -> DataFrame:
+    """Time measures by year, quarter or in total: prior revenue is summed over the months of
+    a period, and the running total is that of its last month."""
+    if any(c in DATE_ATTRS and c not in OF_MONTH for c in by):
+        raise ValueError("time measures need a period that months make up, or year_month or date, in the grain")
+    plain = list(dict.fromkeys([n for n in names if n not in TIME_MEASURES] + ["total_revenue"]))
+    whole = evaluate_measures(star, plain, by, filters)
+    monthly = evaluate_measures(star, ["revenue_prior_month", "revenue_prior_year", "running_total_revenue"], [*by, "year_month"], filters)
+    summed = monthly.groupBy(*by).agg(F.sum("revenue_prior_month").alias("revenue_prior_month"), F.sum("revenue_prior_year").alias("revenue_prior_year"),
+                                      F.max_by("running_total_revenue", "year_month").alias("running_total_revenue"))
+    grid, revenue = _join_grain(whole, summed, by), F.col("total_revenue")
+    growth = {f"revenue_{short}_pct": _divide(_blank_diff(revenue, F.col(prior)), F.col(prior))
+              for short, prior in (("mom", "revenue_prior_month"), ("yoy", "revenue_prior_year"))}
+    return grid.select(*by, *[growth.get(n, F.col(n)).alias(n) for n in names])
+
+
 def _forward_keys(grain: str, months: int) -> Column:
     """The grain values whose period ``months`` earlier is this row's period."""
     if grain == "year_month":
@@ -246,7 +271,8 @@ def _shifted_revenue(star: dict[str, DataFrame], by: list[str], filters: dict[st
         year = base.select(F.explode(_forward_days(F.col("date"), 12)).alias(grain), *others,
                            F.col("r").alias("_prior_year")).groupBy(grain, *others).agg(
                                F.sum("_prior_year").alias("_prior_year"))
-    calendar = F.broadcast(star["dim_date"].select(grain).distinct())
+    selected = _filtered(star["dim_date"], {c: v for c, v in filters.items() if c in DATE_ATTRS})
+    calendar = F.broadcast(selected.select(grain).distinct())
     return _join_grain(month, year, by).join(calendar, grain, "left_semi")
 
 

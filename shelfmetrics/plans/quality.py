@@ -16,8 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmetrics.plans import inventory as inv
-from shelfmetrics.plans import sales as sal
 from shelfmetrics.sources.tables import KEYS, REQUIRED
 
 
@@ -99,10 +97,10 @@ def sales_grain_violations(sales: DataFrame, inventory_daily: DataFrame) -> Data
 
 # ---------------------------------------------------------------- checks
 
-def check_revenue_reconciles(sales: DataFrame) -> DataFrame:
+def check_revenue_reconciles(sales: DataFrame, growth: DataFrame) -> DataFrame:
     """Total revenue agrees, within one unit, with the summed monthly growth result."""
     raw = sales.agg(F.round(F.sum("revenue"), 2).alias("raw"))
-    query = sal.month_over_month_growth(sales).agg(
+    query = growth.agg(
         F.round(F.sum(F.col("monthly_revenue").cast("decimal(38,2)")), 2).alias("query"))
     both = raw.select("raw", query.scalar().alias("query"))
     return _check(both, "revenue_reconciles",
@@ -110,16 +108,15 @@ def check_revenue_reconciles(sales: DataFrame) -> DataFrame:
                   F.format_string("raw=%s query=%s", F.col("raw").cast("string"), F.col("query").cast("string")))
 
 
-def check_top_n_row_count(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def check_top_n_row_count(top: DataFrame, n: int = 10) -> DataFrame:
     """The top-products result has exactly ``n`` rows."""
-    count = sal.top_10_products_by_revenue(sales, products, n).agg(F.count("*").alias("rows"))
+    count = top.agg(F.count("*").alias("rows"))
     return _check(count, "top_n_row_count", F.col("rows") == n,
                   F.format_string("rows=%d expected=%d", F.col("rows"), F.lit(n)))
 
 
-def check_top_n_order(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def check_top_n_order(top: DataFrame) -> DataFrame:
     """Revenue never rises down the top-products ranking; ties pass."""
-    top = sal.top_10_products_by_revenue(sales, products, n)
     prev = F.lag("total_revenue").over(Window.orderBy("revenue_rank", "product_id"))
     rises = top.select((F.col("total_revenue") > prev).alias("rise")).agg(
         F.count_if(F.col("rise")).alias("rises"), F.count("*").alias("rows"))
@@ -127,27 +124,25 @@ def check_top_n_order(sales: DataFrame, products: DataFrame, n: int = 10) -> Dat
                   F.format_string("rows=%d rises=%d", F.col("rows"), F.col("rises")))
 
 
-def check_abc_coverage(sales: DataFrame, products: DataFrame) -> DataFrame:
+def check_abc_coverage(abc: DataFrame, products: DataFrame) -> DataFrame:
     """The ABC classification has as many rows as the catalogue as received."""
-    classified = sal.abc_product_classification(sales, products).agg(F.count("*").alias("classified"))
+    classified = abc.agg(F.count("*").alias("classified"))
     catalogue = products.agg(F.count("*").alias("catalogue"))
     both = classified.select("classified", catalogue.scalar().alias("catalogue"))
     return _check(both, "abc_coverage", F.col("classified") == F.col("catalogue"),
                   F.format_string("classified=%d products=%d", F.col("classified"), F.col("catalogue")))
 
 
-def check_abc_total(sales: DataFrame, products: DataFrame) -> DataFrame:
+def check_abc_total(abc: DataFrame) -> DataFrame:
     """The last ABC row's rounded cumulative share lies strictly within 0.5 of 100."""
-    abc = sal.abc_product_classification(sales, products)
     last = abc.agg(F.max_by("cumulative_revenue_pct",
                             F.struct(-F.col("total_revenue"), F.col("product_id"))).alias("last_pct"))
     return _check(last, "abc_total", F.abs(F.col("last_pct") - 100) < 0.5,
                   F.format_string("last_cumulative_pct=%s", F.coalesce(F.col("last_pct").cast("string"), F.lit("null"))))
 
 
-def check_stockout_range(inventory: DataFrame, products: DataFrame) -> DataFrame:
+def check_stockout_range(rates: DataFrame) -> DataFrame:
     """Every product stockout rate is non-null and within [0, 100]."""
-    rates = inv.stockout_rate_by_product(inventory, products)
     bad = ~F.coalesce(F.col("stockout_rate_pct").between(0, 100), F.lit(False))
     agg = rates.agg(F.count_if(bad).alias("bad"), F.min("stockout_rate_pct").alias("lo"),
                     F.max("stockout_rate_pct").alias("hi"))

@@ -23,9 +23,6 @@ ANALYSES = [
     "abc_product_classification",
 ]
 
-# Results whose size follows the fact tables rather than the dimensions.
-LARGE_RESULTS = {"seven_day_moving_avg_demand", "days_since_last_restock"}
-
 CHECK_ORDER = [
     "revenue_reconciles", "top_n_row_count", "top_n_order", "abc_coverage", "abc_total",
     "stockout_range", "no_negative_stock", "no_nulls_stores", "no_nulls_products",
@@ -50,28 +47,41 @@ def analysis_results(sales: DataFrame, inventory: DataFrame, stores: DataFrame,
     }
 
 
-def validation_checks(sales: DataFrame, inventory: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """The eleven checks, one row each: (check_name, passed, detail)."""
-    products = raw["products"]
+def row_counts(results: dict[str, DataFrame]) -> DataFrame:
+    """One row per analysis: its name and the number of rows of its result."""
+    counts = [df.agg(F.count("*").cast("long").alias("row_count")).select(F.lit(name).alias("analysis_name"), "row_count")
+              for name, df in results.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def validation_checks(results: dict[str, DataFrame], sales: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+    """The eleven checks of finished results, one row each: (check_name, passed, detail)."""
+    top, abc = results["top_10_products_by_revenue"], results["abc_product_classification"]
     frames = [
-        qa.check_revenue_reconciles(sales),
-        qa.check_top_n_row_count(sales, products),
-        qa.check_top_n_order(sales, products),
-        qa.check_abc_coverage(sales, products),
-        qa.check_abc_total(sales, products),
-        qa.check_stockout_range(inventory, products),
+        qa.check_revenue_reconciles(sales, results["month_over_month_growth"]),
+        qa.check_top_n_row_count(top),
+        qa.check_top_n_order(top),
+        qa.check_abc_coverage(abc, raw["products"]),
+        qa.check_abc_total(abc),
+        qa.check_stockout_range(results["stockout_rate_by_product"]),
         qa.check_no_negative_stock(raw["inventory_daily"]),
         qa.check_no_nulls({n: raw[n] for n in ("stores", "products", "sale_records", "inventory_daily")}),
     ]
     return reduce(DataFrame.unionByName, frames)
 
 
-def validation_report(sales: DataFrame, inventory: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+def run_summary(results: dict[str, DataFrame], report: DataFrame) -> DataFrame:
+    """One row per analysis with its row count, and one per check with its outcome."""
+    analyses = row_counts(results).select(F.lit("analysis").alias("kind"), F.col("analysis_name").alias("name"), "row_count", F.lit(None).cast("boolean").alias("passed"))
+    return analyses.unionByName(report.select(F.lit("check").alias("kind"), F.col("check_name").alias("name"), F.lit(None).cast("long").alias("row_count"), "passed"))
+
+
+def validation_report(results: dict[str, DataFrame], sales: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     """The checks with PASS or FAIL and the pass tally on every row, in the standard order.
 
     The tally is a window over the eleven check rows, so each check runs once.
     """
-    checks = validation_checks(sales, inventory, raw)
+    checks = validation_checks(results, sales, raw)
     every_check = Window.partitionBy()
     order = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check_name"))
     return checks.select(

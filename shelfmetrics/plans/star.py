@@ -43,6 +43,7 @@ def write_star_schema(tables: dict[str, DataFrame], out: str) -> None:
         writer = df
         if name.startswith("fact_"):
             writer = (df.withColumn("year_month", month_label(F.col("date")))
+                        .repartitionByRange("year_month", "store_id", "product_id")
                         .sortWithinPartitions("year_month", "store_id", "product_id", "date"))
             writer.write.mode("overwrite").partitionBy("year_month").parquet(f"{out}/{name}")
         else:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shelfmetrics.functions.columns import month_label
 from shelfmetrics.sources.tables import KEYS, SALE_COLUMNS, SCHEMAS
@@ -49,7 +50,9 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
 
 def _write_table(df: DataFrame, table: str, path: str) -> None:
     if table in FACT_TABLES:
+        # ranges of month, store and product: a month is in few files, and a long one is spread over tasks
         (df.withColumn("year_month", month_label(F.col("date")))
+           .repartitionByRange("year_month", "store_id", "product_id")
            .sortWithinPartitions("year_month", "store_id", "product_id", "date")
            .write.mode("overwrite").partitionBy("year_month").parquet(path))
     else:
@@ -122,7 +125,9 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version number under a versioned table root, or None if there is none."""
     try:
         versions = spark.read.parquet(root).select("version").distinct().agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if versions is None else int(versions)
 
@@ -160,6 +165,7 @@ def load_inventory_dates(inventory_daily: DataFrame, path: str, dates: list | No
     """
     rows = inventory_daily if dates is None else inventory_daily.where(F.col("date").isin(dates))
     (rows.dropDuplicates()
+         .repartitionByRange("date", "store_id", "product_id")
          .sortWithinPartitions("date", "store_id", "product_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(path))
@@ -174,19 +180,31 @@ def read_inventory_table(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ CSV exports
 
-def export_csv(results: dict[str, DataFrame], out: str, multi_part: set[str] | frozenset = frozenset()) -> DataFrame:
-    """Write each named result as a headed CSV (null as an empty field) and return its row count.
+#: How CSV files are written and read: every value unchanged, null as an empty field, an empty text as "".
+CSV = {"header": True, "nullValue": "", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+       "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-    A result becomes one CSV file in its stated row order, written by one task. Results
-    named in ``multi_part`` grow with the facts; they keep their ordered rows spread
-    over range-partitioned part files, each with its own header, read back in order.
+
+#: Stands for a quoted empty field while a file is read, as an unquoted one is null.
+EMPTY = "\x00"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headed CSV files as ``CSV`` writes them, with every value unchanged."""
+    df = spark.read.schema(schema).options(**CSV, emptyValue=EMPTY, multiLine=True).csv(path)
+    texts = {f.name for f in schema.fields if f.dataType == StringType()}
+    return df.select(*[F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns])
+
+
+def export_csv(results: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write each named result as headed CSV files and return the tables read back from them.
+
+    The rows stay in their stated order over the part files, each of which has a header;
+    a small result is one file. Later steps use the returned tables, so a result is
+    computed once and judged as it was delivered.
     """
-    spark = next(iter(results.values())).sparkSession
-    counts = []
+    read = {}
     for name, df in results.items():
-        target = df if name in multi_part else df.coalesce(1)
-        target.write.mode("overwrite").option("header", True).option("nullValue", "").csv(f"{out}/{name}")
-        written = spark.read.option("header", True).csv(f"{out}/{name}")
-        counts.append(written.agg(F.count("*").cast("long").alias("row_count")).select(
-            F.lit(name).alias("analysis_name"), "row_count"))
-    return _union(counts)
+        df.write.mode("overwrite").options(**CSV, emptyValue='""').csv(f"{out}/{name}")
+        read[name] = read_csv(df.sparkSession, f"{out}/{name}", df.schema)
+    return read

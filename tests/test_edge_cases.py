@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from shelfmetrics.operators.versions import current_sales, distinct_snapshots
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import sales as sal
@@ -164,11 +166,13 @@ def test_smoothing_matches_the_recursion(spark):
     assert abs(got - level) < 1e-9
 
 
-def test_distinct_snapshots_keep_conflicting_rows(spark):
-    rows = [{"date": D(2024, 1, 1), "store_id": "S1", "product_id": "P1", "closing_stock": 5},
-            {"date": D(2024, 1, 1), "store_id": "S1", "product_id": "P1", "closing_stock": 5},
-            {"date": D(2024, 1, 1), "store_id": "S1", "product_id": "P1", "closing_stock": 6}]
-    assert distinct_snapshots(stock(spark, rows)).count() == 2
+def test_distinct_snapshots_count_copies_once_and_read_few_columns(spark, tmp_path):
+    rows = [{"date": D(2024, 1, d), "store_id": "S1", "product_id": "P1", "closing_stock": 5} for d in (1, 1, 2)]
+    stock(spark, rows).write.parquet(str(tmp_path / "stock"))
+    once = distinct_snapshots(spark.read.parquet(str(tmp_path / "stock")))
+    assert once.count() == 2
+    plan = once.groupBy("product_id").agg(F.sum("stockout_flag"))._jdf.queryExecution().toString()
+    assert "closing_stock" not in plan.split("== Physical Plan ==")[1]
 
 
 def test_rolling_window_fills_days_without_sales(spark):

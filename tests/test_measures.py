@@ -61,3 +61,34 @@ def test_time_measures_agree_with_and_without_a_date_filter_that_keeps_everythin
         lookup = measures.evaluate_measures(model, names, by, {"year": years})
         assert plain.count() == lookup.count()
         assert plain.exceptAll(lookup).count() == 0
+
+
+TIME = ["total_revenue", "revenue_prior_month", "revenue_prior_year", "running_total_revenue"]
+
+
+def _two_years(spark):
+    days = [(D(2023, 2, 28), 5), (D(2023, 12, 5), 7), (D(2024, 1, 5), 10), (D(2024, 2, 29), 20), (D(2024, 3, 5), 40), (D(2024, 12, 5), 80)]
+    return _model(spark, [(i, day, "S1", "P1", 1, revenue) for i, (day, revenue) in enumerate(days)])
+
+
+def test_only_selected_months_are_returned(spark):
+    rows = measures.evaluate_measures(_two_years(spark), TIME[:3], ["year_month"], {"year_month": ["2024-02"]}).collect()
+    assert [tuple(r) for r in rows] == [("2024-02", 20.0, 10.0, 5.0)]
+
+
+def test_a_year_beside_the_month_changes_nothing(spark):
+    model = _two_years(spark)
+    both = {r.year_month: tuple(r)[2:] for r in measures.evaluate_measures(model, TIME, ["year", "year_month"]).collect()}
+    alone = {r.year_month: tuple(r)[1:] for r in measures.evaluate_measures(model, TIME, ["year_month"]).collect()}
+    assert both == alone
+    assert both["2024-12"] == (80.0, None, 7.0, 162.0)
+
+
+def test_time_measures_by_quarter_by_year_and_in_total(spark):
+    model = _two_years(spark)
+    years = {r.year: tuple(r)[1:] for r in measures.evaluate_measures(model, TIME, ["year"]).collect()}
+    # January 2024 follows December 2023; the year before has only what lies a year back
+    assert years[2024] == (150.0, 77.0, 12.0, 162.0)
+    quarters = {tuple(r)[:2]: tuple(r)[2:] for r in measures.evaluate_measures(model, TIME, ["year", "quarter"]).collect()}
+    assert [v for k, v in quarters.items() if k[0] == 2024 and v[0] == 70.0] == [(70.0, 37.0, 5.0, 82.0)]
+    assert measures.evaluate_measures(model, TIME, []).first().running_total_revenue == 162.0

@@ -1,6 +1,8 @@
 """Constraints and checks must pass on clean rows and fail on each defect (rows made up for the tests)."""
 
+from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
+from shelfmetrics.plans import sales as sal
 from tests.builders import D, products, sales, stock, stores
 
 
@@ -56,23 +58,23 @@ def test_sale_on_a_day_without_snapshot_sales_breaks_the_grain(spark):
 def test_top_n_row_count_fails_with_nine_products(spark):
     rows = [(i, D(2024, 1, 1), "S1", f"P{i}", 1, 10 + i) for i in range(9)]
     p = products(spark, [(f"P{i}", "A") for i in range(9)])
-    assert not qa.check_top_n_row_count(sales(spark, rows), p).first().passed
+    assert not qa.check_top_n_row_count(sal.top_10_products_by_revenue(sales(spark, rows), p)).first().passed
     rows.append((9, D(2024, 1, 1), "S1", "P9", 1, 1))
     p = products(spark, [(f"P{i}", "A") for i in range(10)])
-    assert qa.check_top_n_row_count(sales(spark, rows), p).first().passed
-    assert qa.check_top_n_order(sales(spark, rows), p).first().passed
+    assert qa.check_top_n_row_count(sal.top_10_products_by_revenue(sales(spark, rows), p)).first().passed
+    assert qa.check_top_n_order(sal.top_10_products_by_revenue(sales(spark, rows), p)).first().passed
 
 
 def test_abc_coverage_fails_for_an_unsold_product(spark):
     s = sales(spark, [(1, D(2024, 1, 1), "S1", "P1", 1, 10)])
-    assert qa.check_abc_coverage(s, products(spark, [("P1", "A")])).first().passed
-    assert not qa.check_abc_coverage(s, products(spark, [("P1", "A"), ("P2", "A")])).first().passed
-    assert qa.check_abc_total(s, products(spark, [("P1", "A")])).first().passed
+    assert qa.check_abc_coverage(sal.abc_product_classification(s, products(spark, [("P1", "A")])), products(spark, [("P1", "A")])).first().passed
+    assert not qa.check_abc_coverage(sal.abc_product_classification(s, products(spark, [("P1", "A"), ("P2", "A")])), products(spark, [("P1", "A"), ("P2", "A")])).first().passed
+    assert qa.check_abc_total(sal.abc_product_classification(s, products(spark, [("P1", "A")]))).first().passed
 
 
 def test_abc_total_fails_on_empty_result(spark):
     s = sales(spark, [(1, D(2024, 1, 1), "S1", "P9", 1, 10)])
-    assert not qa.check_abc_total(s, products(spark, [("P1", "A")])).first().passed
+    assert not qa.check_abc_total(sal.abc_product_classification(s, products(spark, [("P1", "A")]))).first().passed
 
 
 def test_negative_closing_stock_fails(spark):
@@ -82,4 +84,4 @@ def test_negative_closing_stock_fails(spark):
 
 def test_stockout_range_passes_on_empty_result(spark):
     t = _tables(spark)
-    assert qa.check_stockout_range(t["inventory_daily"], products(spark, [("P9", "A")])).first().passed
+    assert qa.check_stockout_range(inv.stockout_rate_by_product(t["inventory_daily"], products(spark, [("P9", "A")]))).first().passed

@@ -73,13 +73,27 @@ def test_reloading_a_date_replaces_only_that_date(spark, tmp_path):
     assert got == {D(2024, 1, 1): 9, D(2024, 1, 2): 7}
 
 
-def test_export_writes_headed_csv_with_empty_nulls(spark, tmp_path):
-    df = spark.createDataFrame([("a", None), ("b", 2.5)], "k string, v double").orderBy("k")
-    counts = storage.export_csv({"demo": df}, str(tmp_path))
-    assert counts.first().row_count == 2
-    files = [f for f in os.listdir(tmp_path / "demo") if f.endswith(".csv")]
-    assert len(files) == 1
-    assert open(tmp_path / "demo" / files[0]).read().splitlines() == ["k,v", "a,", "b,2.5"]
+def test_export_keeps_every_value_and_the_order(spark, tmp_path):
+    texts = ["Toys", " Toys", "Toys ", 'a "b", c', "two\nlines", "", None, "é\\"]
+    df = spark.createDataFrame([(i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)], "i int, k string, v double").orderBy("i")
+    read = storage.export_csv({"demo": df, "empty": df.limit(0)}, str(tmp_path))
+    assert [tuple(r) for r in read["demo"].orderBy("i").collect()] == [tuple(r) for r in df.collect()]
+    assert read["empty"].count() == 0
+    lines = [open(tmp_path / "demo" / f, newline="").read() for f in sorted(os.listdir(tmp_path / "demo")) if f.endswith(".csv")]
+    assert lines[0].startswith("i,k,v\n0,Toys,0.0\n1, Toys,\n")
+    empty = [f for f in os.listdir(tmp_path / "empty") if f.endswith(".csv")]
+    assert open(tmp_path / "empty" / empty[0]).read() == "i,k,v\n"
+
+
+def test_partitioned_writes_make_few_files_for_a_date(spark, tmp_path):
+    rows = [{"date": D(2024, 1, 1 + d), "store_id": f"S{s}", "product_id": f"P{p}"} for d in range(20) for s in range(5) for p in range(6)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        storage.load_inventory_dates(stock(spark, rows).repartition(8), str(tmp_path / "inv"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f for _, _, names in os.walk(tmp_path / "inv") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 20 + 8
 
 
 def test_star_schema_counts(spark, tmp_path):

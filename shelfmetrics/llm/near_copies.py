@@ -245,6 +245,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
     classes = components(links)
     known = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature")
+    known = stored(known, "classed-sets")  # each level of the trees reads it
     more = node_links(search_trees(members, known, search, percent), docs, width, search, percent)
     classes = components(links.union(more))
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))

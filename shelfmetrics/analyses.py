@@ -257,17 +257,17 @@ def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_total_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return trd.running_total_revenue_by_day(_sales(t), t.inventory_daily)
+    return trd.running_total_revenue_by_day(_sales(t), t.inventory_daily, t.sale_records)
 
 
 def revenue_prior_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return trd.revenue_prior_month_by_month(_sales(t), t.inventory_daily)
+    return trd.revenue_prior_month_by_month(_sales(t), t.inventory_daily, t.sale_records)
 
 
 def revenue_prior_year_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return trd.revenue_prior_year_by_month(_sales(t), t.inventory_daily)
+    return trd.revenue_prior_year_by_month(_sales(t), t.inventory_daily, t.sale_records)
 
 
 # ------------------------------------------------------------- stock detail

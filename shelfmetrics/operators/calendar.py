@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,7 +26,13 @@ def data_date_bounds(*frames: DataFrame, column: str = "date") -> DataFrame:
     return merged.agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
-def group_day_spine(df: DataFrame, keys: list[str], column: str = "date", name: str = "date") -> DataFrame:
-    """For each group of ``keys``, one row per day from its first to its last ``column``."""
-    spans = df.groupBy(*keys).agg(F.min(column).alias("_first"), F.max(column).alias("_last"))
-    return spans.select(*keys, explode_days(F.col("_first"), F.col("_last"), name))
+def fill_missing_days(daily: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``daily`` (keys, date, values) with a row of zeros for each day missing inside a group's span.
+
+    Each row makes the days up to the group's next date, so ``daily`` is computed once.
+    """
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    rows = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("date")))
+    days = rows.select("*", explode_days(F.col("date"), F.col("_until"), "_day"))
+    kept = [F.coalesce(F.when(F.col("_day") == F.col("date"), F.col(v)), F.lit(0)).alias(v) for v in values]
+    return days.select(*keys, F.col("_day").alias("date"), *kept)

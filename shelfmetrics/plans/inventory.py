@@ -144,10 +144,9 @@ def stock_continuity_breaks(inventory: DataFrame) -> DataFrame:
 def inventory_calendar_gaps(inventory: DataFrame) -> DataFrame:
     """Days strictly inside a store-product's tracked span on which it has no snapshot."""
     keys = ["store_id", "product_id"]
-    present = inventory.select(*keys, "date").distinct()
-    spans = present.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    inside = spans.select(*keys, explode_days(F.date_add("_first", 1), F.date_sub("_last", 1)))
-    return inside.join(present, keys + ["date"], "left_anti")
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    steps = inventory.select(*keys, F.col("date").alias("_from"), following.alias("_to"))
+    return steps.select(*keys, explode_days(F.date_add("_from", 1), F.date_sub("_to", 1)))
 
 
 def _latest_snapshot(inventory: DataFrame) -> DataFrame:

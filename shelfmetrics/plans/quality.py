@@ -105,7 +105,7 @@ def check_revenue_reconciles(sales: DataFrame, growth: DataFrame) -> DataFrame:
     both = raw.select("raw", query.scalar().alias("query"))
     return _check(both, "revenue_reconciles",
                   F.abs(F.coalesce(F.col("raw"), F.lit(0)) - F.coalesce(F.col("query"), F.lit(0))) < 1,
-                  F.format_string("raw=%s query=%s", F.col("raw").cast("string"), F.col("query").cast("string")))
+                  F.format_string("sales add up to %s, the months to %s", F.col("raw").cast("string"), F.col("query").cast("string")))
 
 
 def check_top_n_row_count(top: DataFrame, n: int = 10) -> DataFrame:

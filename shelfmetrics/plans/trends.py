@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.functions.calendar import DAY_NAMES
 from shelfmetrics.functions.columns import month_label, ratio
-from shelfmetrics.operators.calendar import data_date_bounds, explode_days, group_day_spine
+from shelfmetrics.operators.calendar import data_date_bounds, explode_days, fill_missing_days
 from shelfmetrics.operators.ordering import rank_by_larger, top_k_per_group
 from shelfmetrics.operators.versions import distinct_stores
 
@@ -179,9 +179,7 @@ def top_products_per_store(sales: DataFrame, k: int = 5) -> DataFrame:
 def rolling_28_day_store_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
     """Each store's daily revenue over its selling span, with the trailing ``days``-day sum."""
     daily = sales.groupBy("store_id", "date").agg(F.sum("revenue").alias("rev"))
-    spine = group_day_spine(daily, ["store_id"], "date", "date")
-    filled = spine.join(daily, ["store_id", "date"], "left").withColumn(
-        "rev", F.coalesce(F.col("rev"), F.lit(0).cast(DEC)))
+    filled = fill_missing_days(daily, ["store_id"], ["rev"])
     w = Window.partitionBy("store_id").orderBy("date").rowsBetween(-(days - 1), 0)
     return filled.select("store_id", F.col("date").alias("day"), F.col("rev").cast(DEC).alias("revenue"),
                          F.sum("rev").over(w).cast(DEC).alias("revenue_28d"))
@@ -204,11 +202,9 @@ def daily_demand_grid(sales: DataFrame) -> DataFrame:
     """Every day from first to last sale of each store-product, with units and sale count (0 if none)."""
     daily = sales.groupBy("store_id", "product_id", "date").agg(
         F.sum("quantity").alias("units"), F.count("*").alias("sale_count"))
-    spine = group_day_spine(daily, ["store_id", "product_id"], "date", "date")
-    filled = spine.join(daily, ["store_id", "product_id", "date"], "left")
-    return filled.select("store_id", "product_id", "date",
-                         F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("units"),
-                         F.coalesce(F.col("sale_count"), F.lit(0)).cast("long").alias("sale_count"))
+    filled = fill_missing_days(daily, ["store_id", "product_id"], ["units", "sale_count"])
+    return filled.select("store_id", "product_id", "date", F.col("units").cast("long").alias("units"),
+                         F.col("sale_count").cast("long").alias("sale_count"))
 
 
 def new_store_ramp(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -250,12 +246,21 @@ def daily_revenue_anomalies(sales: DataFrame, history: int = 28, threshold: floa
                         & (F.abs(F.col("z_score")) >= threshold)).drop("n")
 
 
-def running_total_revenue_by_day(sales: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+def _day_bounds(sales: DataFrame, inventory_daily: DataFrame, feed: DataFrame | None) -> DataFrame:
+    """First and last date of stock and sales.
+
+    ``feed``: the received rows that ``sales`` come from. All versions of a sale have one
+    date, so the feed has the same bounds and gives them without a shuffle.
+    """
+    return data_date_bounds(inventory_daily.select("date"), (sales if feed is None else feed).select("date"))
+
+
+def running_total_revenue_by_day(sales: DataFrame, inventory_daily: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Cumulative company revenue on every day of the data's range (inventory or sales dates).
 
     The running sum is ordered over one row per calendar day, a calendar-bounded table.
     """
-    bounds = data_date_bounds(inventory_daily.select("date"), sales.select("date"))
+    bounds = _day_bounds(sales, inventory_daily, feed)
     days = bounds.select(explode_days(F.col("start"), F.col("end"), "date"))
     daily = sales.groupBy("date").agg(F.sum("revenue").alias("rev"))
     filled = days.join(daily, "date", "left")
@@ -264,9 +269,9 @@ def running_total_revenue_by_day(sales: DataFrame, inventory_daily: DataFrame) -
                          F.sum("rev").over(w).cast("double").alias("running_total_revenue"))
 
 
-def _monthly_with_shift(sales: DataFrame, inventory_daily: DataFrame, months_back: int,
+def _monthly_with_shift(sales: DataFrame, inventory_daily: DataFrame, feed: DataFrame | None, months_back: int,
                         prior_name: str, pct_name: str) -> DataFrame:
-    bounds = data_date_bounds(inventory_daily.select("date"), sales.select("date"))
+    bounds = _day_bounds(sales, inventory_daily, feed)
     months = bounds.select(F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"),
                                                 F.expr("interval 1 month"))).alias("m"))
     monthly = sales.groupBy(F.trunc("date", "month").alias("m")).agg(F.sum("revenue").alias("rev"))
@@ -279,11 +284,11 @@ def _monthly_with_shift(sales: DataFrame, inventory_daily: DataFrame, months_bac
                          ratio(change, F.col("prior")).alias(pct_name))
 
 
-def revenue_prior_month_by_month(sales: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+def revenue_prior_month_by_month(sales: DataFrame, inventory_daily: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Company revenue per calendar month, the previous calendar month's revenue and the change."""
-    return _monthly_with_shift(sales, inventory_daily, 1, "revenue_prior_month", "revenue_mom_pct")
+    return _monthly_with_shift(sales, inventory_daily, feed, 1, "revenue_prior_month", "revenue_mom_pct")
 
 
-def revenue_prior_year_by_month(sales: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+def revenue_prior_year_by_month(sales: DataFrame, inventory_daily: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Company revenue per calendar month, the same month a year earlier and the change."""
-    return _monthly_with_shift(sales, inventory_daily, 12, "revenue_prior_year", "revenue_yoy_pct")
+    return _monthly_with_shift(sales, inventory_daily, feed, 12, "revenue_prior_year", "revenue_yoy_pct")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from shelfmetrics.functions.columns import month_label
 from shelfmetrics.sources.tables import KEYS, SALE_COLUMNS, SCHEMAS
@@ -196,6 +196,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select(*[F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns])
 
 
+def _typed(text: Column, kind: DataType) -> Column:
+    """A CSV field as ``kind``, null if it can't be read. Whole numbers may be written as 3.0."""
+    if kind == StringType():
+        return F.when(text == EMPTY, F.lit("")).otherwise(text)
+    if kind == LongType():
+        number = text.try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number).try_cast(kind)
+    return text.try_cast(kind)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw table from headed CSV files, with its columns bound by their names in the header.
+
+    All files of ``path`` have the same header, and no field holds a line break, so that
+    large files are split over tasks. A column that the header lacks is an error; unknown ones
+    are left out. Values that aren't of the declared type become null, and
+    ``load_retail_tables`` puts their rows in quarantine where a value is required.
+    """
+    rows = spark.read.options(**CSV, emptyValue=EMPTY, enforceSchema=False).csv(path)
+    named = {c.strip().lower(): c for c in rows.columns}
+    missing = [f.name for f in SCHEMAS[table].fields if f.name not in named]
+    if missing:
+        raise ValueError(f"{table}: the header of {path} lacks {', '.join(missing)}")
+    return rows.select(*[_typed(rows[f"`{named[f.name]}`"], f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+
+
 def export_csv(results: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write each named result as headed CSV files and return the tables read back from them.
 

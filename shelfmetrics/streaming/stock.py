@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.sources.tables import INVENTORY_DAILY
-from shelfmetrics.streaming.tables import overwrite_partitions, read_or_empty, run_available
+from shelfmetrics.streaming.tables import is_staged, overwrite_partitions, read_or_empty, replace_partitions, run_available
 
 KEYS = ["store_id", "product_id"]
 STATE_SCHEMA = T.StructType([
@@ -46,6 +46,8 @@ def judge(rows: DataFrame) -> DataFrame:
 def apply_snapshot_batch(batch: DataFrame, state_path: str, stage: str) -> None:
     """Fold one batch of snapshots into the judged state table."""
     spark = batch.sparkSession
+    if is_staged(spark, stage):  # stopped while its rows were copied: some already count as stored
+        return replace_partitions(spark, stage, state_path)
     state = read_or_empty(spark, state_path, STATE_SCHEMA)
     incoming = batch.select(*SNAPSHOT).dropDuplicates()
     new = incoming.join(state.select(*SNAPSHOT), SNAPSHOT, "left_anti")

@@ -195,3 +195,19 @@ def test_rollup_subtotals_add_up(spark):
     total = [r for r in rows if r.level == "total"][0]
     assert (total.revenue, total.units) == (30.0, 5)
     assert sum(r.revenue for r in rows if r.level == "region") == 30.0
+
+
+def test_missing_days_are_filled_inside_each_span_only(spark):
+    s = sales(spark, [(1, D(2024, 2, 28), "S1", "P1", 2, 20), (2, D(2024, 3, 1), "S1", "P1", 1, 10), (3, D(2024, 3, 1), "S1", "P1", 1, 5),
+                      (4, D(2024, 3, 5), "S2", "P1", 1, 7)])
+    grid = [(r.store_id, r.date, r.units, r.sale_count) for r in trd.daily_demand_grid(s).orderBy("store_id", "date").collect()]
+    assert grid == [("S1", D(2024, 2, 28), 2, 1), ("S1", D(2024, 2, 29), 0, 0), ("S1", D(2024, 3, 1), 2, 2), ("S2", D(2024, 3, 5), 1, 1)]
+    rolling = [(r.day, float(r.revenue), float(r.revenue_28d)) for r in trd.rolling_28_day_store_revenue(s).where("store_id = 'S1'").orderBy("day").collect()]
+    assert rolling == [(D(2024, 2, 28), 20, 20), (D(2024, 2, 29), 0, 20), (D(2024, 3, 1), 15, 35)]
+
+
+def test_calendar_gaps_are_the_days_between_snapshots(spark):
+    snaps = stock(spark, [{"date": D(2024, 1, d), "store_id": "S1", "product_id": "P1"} for d in (1, 2, 5)]
+                  + [{"date": D(2024, 1, 9), "store_id": "S2", "product_id": "P1"}])
+    gaps = [(r.store_id, r.date) for r in inv.inventory_calendar_gaps(snaps).orderBy("date").collect()]
+    assert gaps == [("S1", D(2024, 1, 3)), ("S1", D(2024, 1, 4))]

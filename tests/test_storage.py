@@ -6,6 +6,7 @@ Hand-built rows are made up for the tests.
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators.versions import current_sales
@@ -105,3 +106,23 @@ def test_star_schema_counts(spark, tmp_path):
     bounds = t.inventory_daily.select("date").union(t.sale_records.select("date")).agg(
         F.datediff(F.max("date"), F.min("date")).alias("d")).first().d
     assert counts["dim_date"] == bounds + 1
+
+
+def test_csv_tables_bind_by_header_and_bad_values_go_to_quarantine(spark, tmp_path):
+    (tmp_path / "stock.csv").write_text(
+        "store_id,date,till_no,product_id,opening_stock,received_qty,sold_qty,closing_stock,reorder_point,reorder_qty,stockout_flag\n"
+        '"S1 ",2024-01-01,7,P1,10,3.0,1,12,5,10,0\n'
+        "S1,2024-13-01,7,P1,10,3,1,12,5,10,0\n"
+        "S1,2024-01-03,7,P1,10,many,1,12,5,10,0\n")
+    rows = storage.read_csv_table(spark, str(tmp_path / "stock.csv"), "inventory_daily")
+    assert rows.schema == stock(spark, []).schema
+    first = rows.where("received_qty = 3 and date is not null").first()
+    assert (first.date, first.store_id, first.product_id, first.closing_stock) == (D(2024, 1, 1), "S1 ", "P1", 12)
+    counts = storage.load_retail_tables({"inventory_daily": rows}, str(tmp_path / "out")).first()
+    assert (counts.rows_in, counts.rows_written, counts.rows_quarantined) == (3, 1, 2)
+
+
+def test_csv_table_without_a_column_is_an_error(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("store_id,store_name\nS1,One\n")
+    with pytest.raises(ValueError, match="region"):
+        storage.read_csv_table(spark, str(tmp_path / "stores.csv"), "stores")

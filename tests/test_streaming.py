@@ -6,7 +6,9 @@ them, stops, and resumes from its checkpoint when the rest arrive.
 
 import os
 import random
+import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from shelfmetrics.operators.versions import current_sales
 from shelfmetrics.sources.tables import read_table
 from shelfmetrics.streaming import sales as ss
 from shelfmetrics.streaming import stock as sk
+from shelfmetrics.streaming import tables as stream_tables
+from tests.builders import D, sales, stock
 from tests.conftest import data_root
 
 PARTS = 4
@@ -85,3 +89,28 @@ def test_reorder_alerts_judge_rows_in_date_order_whatever_the_arrival(spark, tmp
     judged = sk.judge(raw.select(*sk.SNAPSHOT).dropDuplicates())
     want = judged.where("alert").select("store_id", "product_id", "date", "closing_stock", "reorder_point")
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("job", ["sales", "alerts"])
+def test_a_batch_stopped_while_partitions_are_replaced_is_finished(spark, tmp_path, monkeypatch, job):
+    """The stop is made up: it comes after the old partitions are gone and before the new ones are there."""
+    day, source, out = D(2024, 1, 1), str(tmp_path / "source"), tmp_path / "out"
+    if job == "sales":
+        parts = [sales(spark, [(1, day, "S1", "P1", 1, 10)]), sales(spark, [(2, day, "S1", "P1", 2, 20)])]
+        run, table = (lambda: ss.stream_sales_ingest(spark, source, str(out), 1)), out / "sales"
+    else:
+        parts = [stock(spark, [{"date": day, "store_id": s, "product_id": "P1", "closing_stock": 1}]) for s in ("S1", "S2")]
+        run, table = (lambda: sk.stream_reorder_alerts(spark, source, str(out), 1)), out / "snapshots"
+    parts[0].coalesce(1).write.parquet(source)
+    assert run().count() == 1
+
+    def stop(*_):
+        shutil.rmtree(table / "date=2024-01-01")
+        raise RuntimeError("stopped")
+
+    parts[1].coalesce(1).write.mode("append").parquet(source)
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_tables, "replace_partitions", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert run().count() == 2

@@ -3,7 +3,9 @@
 Texts are reduced to templates: numbers, quantities, units and names become typed
 placeholders. Template windows of the documents are joined with those of the benchmark,
 and where most of a question is found, the words behind the placeholders are compared: a
-re-parameterised question replaces each value by one other value throughout.
+re-parameterised question replaces each value by one other value throughout. This is
+judged for each place where the question stands, since a document may hold it several
+times with different values.
 """
 
 from __future__ import annotations
@@ -49,43 +51,60 @@ def windows(text: str, width: int, build) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int, literals: int) -> DataFrame:
-    """item_id, place, window, n_windows and slots of each window that has enough plain words to tell."""
+    """item_id, place, window, slots, n_windows (different ones) and last place of each window that has enough plain words to tell."""
     def build(templates: Column, raw: Column, i: Column) -> Column:
         part = F.slice(templates, i, width)
         return F.struct(i.alias("place"), F.xxhash64(part).alias("window"), part.alias("templates"), F.slice(raw, i, width).alias("item_words"))
 
     rows = benchmark.select("item_id", F.explode(windows("text", width, build)).alias("w")).select("item_id", "w.*")
-    rows = rows.where(F.size(F.filter("templates", lambda t: ~t.isin(SLOTS))) >= literals).dropDuplicates(["item_id", "window"])
-    sizes = rows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    rows = rows.where(F.size(F.filter("templates", lambda t: ~t.isin(SLOTS))) >= literals).dropDuplicates(["item_id", "place", "window"])
+    sizes = rows.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), F.max("place").alias("last"))
     return rows.join(sizes, "item_id")
 
 
+def occurrences(offset: Column, last: Column) -> Column:
+    """The groups that a match belongs to, by where the item would begin in the document.
+
+    Matches at one offset are a copy with as many words as the item. Ranges of half the
+    item's length, each overlapping the next by half, also hold a copy with words more or
+    less, but never two copies. The whole document is a group too, for a copy torn apart.
+    """
+    reach = F.greatest(last, F.lit(4)) / 2
+    places = [F.lit(0), offset, F.floor(offset / reach), F.floor(offset / reach + 0.5)]
+    return F.array(*(F.struct(F.lit(k).alias("kind"), place.cast("long").alias("place")) for k, place in enumerate(places)))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, literals: int = 3) -> DataFrame:
     """Documents that hold a benchmark question: doc_id, item_id, found and consistent.
 
-    ``found`` is the share of the question's template windows in the document, and
+    ``found`` is the share of the question's template windows in one occurrence, and
     ``consistent`` the share of its placeholders whose value has become one and the same
-    value throughout; both are at least ``share``. Only windows with ``literals`` plain words count. Null and empty texts
+    value throughout it; both are at least ``share``. The occurrence with most windows is
+    given. Only windows with ``literals`` plain words count. Null and empty texts
     hold nothing; an item without a telling window is never found. Repeated rows count
     once; items are told apart by item_id. Other columns play no part.
     """
     items = stored(benchmark_windows(benchmark, width, literals), "benchmark-windows")
     send = F.broadcast if items.count() <= MOST_SENT else (lambda df: df)
     of_doc = docs.select("doc_id", F.explode(F.array_distinct(windows("text", width, lambda t, _, i: F.xxhash64(F.slice(t, i, width))))).alias("window"))
-    hits = of_doc.join(send(items.select("item_id", "window", "n_windows")), "window")
+    hits = of_doc.join(send(items.select("item_id", "window", "n_windows").distinct()), "window")
     found = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"), F.first("n_windows").alias("n_windows"))
     found = stored(found.select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("found")).where(F.col("found") >= share), "benchmark-hits")
 
     def values(templates: Column, raw: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(templates, i, width)).alias("window"), F.slice(raw, i, width).alias("doc_words"))
+        return F.struct(i.alias("at"), F.xxhash64(F.slice(templates, i, width)).alias("window"), F.slice(raw, i, width).alias("doc_words"))
 
     hit_docs = docs.select("doc_id", "text").join(found.select("doc_id").distinct(), "doc_id", "left_semi")
     rows = hit_docs.select("doc_id", F.explode(windows("text", width, values)).alias("w")).select("doc_id", "w.*")
-    pairs = rows.join(send(items), "window").join(found, ["doc_id", "item_id"])
+    pairs = rows.join(send(items), "window").join(found.select("doc_id", "item_id"), ["doc_id", "item_id"])
+    pairs = stored(pairs.withColumn("occurrence", F.explode(occurrences(F.col("at") - F.col("place"), F.col("last")))), "benchmark-occurrences")
+    one = ["doc_id", "item_id", "occurrence"]
+    whole = pairs.groupBy(*one).agg((F.countDistinct("window") / F.first("n_windows")).alias("found")).where(F.col("found") >= share)
     slot = F.explode(F.filter(F.arrays_zip("templates", "item_words", "doc_words"), lambda s: s["templates"].isin(SLOTS)))
     bare = lambda c: F.regexp_replace(F.lower(c), r"^\p{Punct}+|\p{Punct}+$", "")
-    slots = pairs.select("doc_id", "item_id", slot.alias("s")).select("doc_id", "item_id", F.col("s.templates").alias("kind"), bare("s.item_words").alias("was"), bare("s.doc_words").alias("now"))
-    mapped = slots.groupBy("doc_id", "item_id", "kind", "was", "now").agg(F.count("*").alias("n"))
-    usual = mapped.groupBy("doc_id", "item_id", "kind", "was").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
-    agreed = usual.groupBy("doc_id", "item_id").agg((F.sum("usual") / F.sum("n")).alias("consistent"))
-    return found.join(agreed, ["doc_id", "item_id"], "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= share)
+    slots = pairs.select(*one, slot.alias("s")).select(*one, F.col("s.templates").alias("kind"), bare("s.item_words").alias("was"), bare("s.doc_words").alias("now"))
+    mapped = slots.groupBy(*one, "kind", "was", "now").agg(F.count("*").alias("n"))
+    usual = mapped.groupBy(*one, "kind", "was").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
+    agreed = usual.groupBy(*one).agg((F.sum("usual") / F.sum("n")).alias("consistent"))
+    passed = whole.join(agreed, one, "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= share)
+    return passed.groupBy("doc_id", "item_id").agg(F.max(F.struct("found", "consistent")).alias("best")).select("doc_id", "item_id", "best.*")

@@ -39,27 +39,47 @@ def template(word: Column) -> Column:
             .when(F.regexp_replace(lower, r"[.,;:!?]+$", "").isin(UNITS), "<unit>").otherwise(lower))
 
 
-def windows(text: str, width: int, build) -> Column:
-    """``build(templates, words, start)`` for each run of ``width`` words; a shorter text is one run."""
+def literal(word: Column) -> Column:
+    """The word in lower case, without quotes, brackets and sentence marks around it."""
+    return F.regexp_replace(F.lower(word), r"""^["'“”„«»‘’‚(\[{*_]+|["'“”«»‘’)\]}*_.,;:!?]+$""", "")
+
+
+def windows(text: str, width: int, build, form=template) -> Column:
+    """``build(forms, words, start)`` for each run of ``width`` words; a shorter text is one run."""
     def each(both: Column) -> Column:
         last = F.greatest(F.size(both["words"]) - width + 1, F.lit(1))
         return F.when(F.size(both["words"]) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: build(both["templates"], both["words"], i)))
 
     # a list of one, so that the words are split and reduced once for a text and not for each window
-    split = F.transform(F.array(words(text)), lambda w: F.struct(F.transform(w, template).alias("templates"), w.alias("words")))
+    split = F.transform(F.array(words(text)), lambda w: F.struct(F.transform(w, form).alias("templates"), w.alias("words")))
     return F.transform(split, each)[0]
 
 
 def benchmark_windows(benchmark: DataFrame, width: int, literals: int) -> DataFrame:
-    """item_id, place, window, slots, n_windows (different ones) and last place of each window that has enough plain words to tell."""
-    def build(templates: Column, raw: Column, i: Column) -> Column:
-        part = F.slice(templates, i, width)
+    """item_id, place, window, slots, n_windows (different ones) and last place of each window that has enough plain words to tell.
+
+    An item without such a window, such as a short question full of names, has its literal
+    words as windows (``verbatim``).
+    """
+    def build(forms: Column, raw: Column, i: Column) -> Column:
+        part = F.slice(forms, i, width)
         return F.struct(i.alias("place"), F.xxhash64(part).alias("window"), part.alias("templates"), F.slice(raw, i, width).alias("item_words"))
 
-    rows = benchmark.select("item_id", F.explode(windows("text", width, build)).alias("w")).select("item_id", "w.*")
-    rows = rows.where(F.size(F.filter("templates", lambda t: ~t.isin(SLOTS))) >= literals).dropDuplicates(["item_id", "place", "window"])
-    sizes = rows.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), F.max("place").alias("last"))
-    return rows.join(sizes, "item_id")
+    def rows(items: DataFrame, form) -> DataFrame:
+        return items.select("item_id", F.explode(windows("text", width, build, form)).alias("w")).select("item_id", "w.*", F.lit(form is literal).alias("verbatim"))
+
+    telling = rows(benchmark, template).where(F.size(F.filter("templates", lambda t: ~t.isin(SLOTS))) >= literals)
+    others = benchmark.join(telling.select("item_id").distinct(), "item_id", "left_anti")
+    every = telling.union(rows(others, literal)).dropDuplicates(["item_id", "place", "window"])
+    sizes = every.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), F.max("place").alias("last"))
+    return every.join(sizes, "item_id")
+
+
+def document_windows(items: DataFrame, width: int, build) -> Column:
+    """``build(forms, words, start, width)`` for the runs of a document in each form and width that the items have."""
+    kinds = {(False, width)} | {tuple(row) for row in items.select("verbatim", F.size("templates")).distinct().collect()}
+    each = [windows("text", size, lambda t, w, i, size=size: build(t, w, i, size), literal if verbatim else template) for verbatim, size in sorted(kinds)]
+    return F.flatten(F.array(*each)) if len(each) > 1 else each[0]
 
 
 def occurrences(offset: Column, last: Column) -> Column:
@@ -80,22 +100,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share
     ``found`` is the share of the question's template windows in one occurrence, and
     ``consistent`` the share of its placeholders whose value has become one and the same
     value throughout it; both are at least ``share``. The occurrence with most windows is
-    given. Only windows with ``literals`` plain words count. Null and empty texts
-    hold nothing; an item without a telling window is never found. Repeated rows count
+    given. Only windows with ``literals`` plain words count; an item without any is found
+    word for word, however short it is. Null and empty texts hold nothing. Repeated rows count
     once; items are told apart by item_id. Other columns play no part.
     """
     items = stored(benchmark_windows(benchmark, width, literals), "benchmark-windows")
     send = F.broadcast if items.count() <= MOST_SENT else (lambda df: df)
-    of_doc = docs.select("doc_id", F.explode(F.array_distinct(windows("text", width, lambda t, _, i: F.xxhash64(F.slice(t, i, width))))).alias("window"))
+    of_doc = docs.select("doc_id", F.explode(F.array_distinct(document_windows(items, width, lambda t, _, i, size: F.xxhash64(F.slice(t, i, size))))).alias("window"))
     hits = of_doc.join(send(items.select("item_id", "window", "n_windows").distinct()), "window")
     found = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"), F.first("n_windows").alias("n_windows"))
     found = stored(found.select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("found")).where(F.col("found") >= share), "benchmark-hits")
 
-    def values(templates: Column, raw: Column, i: Column) -> Column:
-        return F.struct(i.alias("at"), F.xxhash64(F.slice(templates, i, width)).alias("window"), F.slice(raw, i, width).alias("doc_words"))
+    def values(forms: Column, raw: Column, i: Column, size: int) -> Column:
+        return F.struct(i.alias("at"), F.xxhash64(F.slice(forms, i, size)).alias("window"), F.slice(raw, i, size).alias("doc_words"))
 
     hit_docs = docs.select("doc_id", "text").join(found.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = hit_docs.select("doc_id", F.explode(windows("text", width, values)).alias("w")).select("doc_id", "w.*")
+    rows = hit_docs.select("doc_id", F.explode(document_windows(items, width, values)).alias("w")).select("doc_id", "w.*")
     pairs = rows.join(send(items), "window").join(found.select("doc_id", "item_id"), ["doc_id", "item_id"])
     pairs = stored(pairs.withColumn("occurrence", F.explode(occurrences(F.col("at") - F.col("place"), F.col("last")))), "benchmark-occurrences")
     one = ["doc_id", "item_id", "occurrence"]

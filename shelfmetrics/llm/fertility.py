@@ -5,6 +5,7 @@ turn into few different tokens is rarely prose. Each text is measured with a byt
 BPE vocabulary (tokens per word, characters per token, token entropy) and a vocabulary
 with byte fallback (share of byte tokens). What is usual differs by language and length,
 so the rejection bands are set around each language's own medians over the whole corpus.
+Equal texts count once in them, and lengths with few texts lean on the whole language.
 
 Words are encoded with one blank before them, each different word once per task; blanks
 and line ends don't count.
@@ -42,6 +43,7 @@ class Bands:
     distance + spread / sqrt(n). ``tokens_per_word`` (above), ``chars_per_token`` (below
     and above) are shares of the median; ``token_entropy`` (below) is in bits and
     ``byte_share`` (above) in shares of all tokens. Texts under ``least_tokens`` tokens tell too little.
+    The median of the whole language counts as much as ``lean`` texts of the length.
     """
 
     tokens_per_word: tuple[float, float] = (0.2, 3.0)
@@ -49,6 +51,7 @@ class Bands:
     token_entropy: tuple[float, float] = (0.2, 3.0)
     byte_share: tuple[float, float] = (0.05, 1.0)
     least_tokens: int = 60
+    lean: int = 20
 
 
 class WordTokens:
@@ -182,17 +185,34 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def usual_measures(rows: DataFrame, lang: str, names: tuple[str, ...], lean: int) -> DataFrame:
+    """Medians of different texts by language and length: of_lang, of_class and usual_<name>.
+
+    Each leans on the median of the whole language. The entropy of a text grows with its
+    length, so what a class takes from the language is no more than its length allows.
+    """
+    different = (rows.groupBy(F.col(lang).alias("of_lang"), F.col("length_class").alias("of_class"), "text_key").agg(*(F.first(c).alias(c) for c in names))
+                 .withColumn("entropy_share", F.col("token_entropy") / F.greatest(F.col("of_class") / 2, F.lit(1))))
+    medians = lambda prefix, columns: [F.percentile_approx(c, 0.5, 1000).alias(f"{prefix}_{c}") for c in columns]
+    classes = different.groupBy("of_lang", "of_class").agg(F.count("*").alias("n"), *medians("class", names))
+    whole = different.groupBy(F.col("of_lang").alias("whole_lang")).agg(*medians("lang", (*names, "entropy_share")))
+    wide = {c: F.col(f"lang_{c}") for c in names}
+    wide["token_entropy"] = F.least("lang_token_entropy", F.col("lang_entropy_share") * F.col("of_class") / 2)
+    usual = [((F.col("n") * F.col(f"class_{c}") + lean * wide[c]) / (F.col("n") + lean)).alias(f"usual_{c}") for c in names]
+    return classes.join(whole, F.col("of_lang").eqNullSafe(F.col("whole_lang"))).select("of_lang", "of_class", *usual)
+
+
 def judge(measures: DataFrame, lang: str = "lang", bands: Bands = Bands()) -> DataFrame:
     """Add ``base_failed``, ``reason`` (null if none) and ``kept`` to measured texts.
 
-    The medians come from all texts that pass the base rules, by language and length
-    (two classes for each doubling). Texts without a language form a group of their own.
+    The medians come from all different texts (by ``text_key``) that pass the base rules,
+    by language and length (two classes for each doubling). Texts without a language form
+    a group of their own.
     """
     rows = measures.withColumn("base_failed", base_failed()).withColumn("length_class", F.floor(2 * F.log2(F.greatest("n_tokens", F.lit(1)))))
     rows = rows.withColumn("tokens_per_word", F.col("n_tokens") / F.greatest("n_words", F.lit(1)))
     names = ("tokens_per_word", "chars_per_token", "token_entropy", "byte_share")
-    usual = (rows.where(~F.col("base_failed")).groupBy(F.col(lang).alias("of_lang"), F.col("length_class").alias("of_class"))
-             .agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}") for c in names)))
+    usual = usual_measures(rows.where(~F.col("base_failed")), lang, names, bands.lean)
     room = {c: F.lit(getattr(bands, c)[0]) + getattr(bands, c)[1] / F.sqrt(F.greatest("n_tokens", F.lit(1))) for c in names}
     share = {c: F.col(c) / F.col(f"usual_{c}") - 1 for c in names[:2]}
     reason = (F.when(F.col("base_failed"), "base")
@@ -202,7 +222,7 @@ def judge(measures: DataFrame, lang: str = "lang", bands: Bands = Bands()) -> Da
               .when(F.col("token_entropy") < F.col("usual_token_entropy") - room["token_entropy"], "few different tokens")
               .when(F.col("byte_share") > F.col("usual_byte_share") + room["byte_share"], "byte tokens"))
     return (rows.join(usual, F.col(lang).eqNullSafe(F.col("of_lang")) & (F.col("length_class") == F.col("of_class")), "left")
-            .withColumn("reason", reason).withColumn("kept", F.col("reason").isNull()).drop("of_lang", "of_class"))
+            .withColumn("reason", reason).withColumn("kept", F.col("reason").isNull()).drop("of_lang", "of_class", "text_key"))
 
 
 def quality_rules(docs: DataFrame, vocabularies: str | None = None, bands: Bands = Bands(), keep: list[str] | None = None) -> DataFrame:
@@ -213,5 +233,6 @@ def quality_rules(docs: DataFrame, vocabularies: str | None = None, bands: Bands
     of doc_id; lang must be one. Null, empty and blank texts have no words and fail the
     base rules. Repeated rows are judged each by itself. Further columns of ``docs`` play no part.
     """
-    measures = text_measures(docs, vocabularies or os.environ["TOKENIZER_DIR"], keep or ["doc_id", "lang"])
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    measures = text_measures(keyed, vocabularies or os.environ["TOKENIZER_DIR"], [*(keep or ["doc_id", "lang"]), "text_key"])
     return judge(stored(measures, "text-measures"), bands=bands)

@@ -27,6 +27,16 @@ def test_base_measures_match_a_plain_count(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_copies_do_not_set_what_is_usual(spark):
+    rng = random.Random(12)
+    # made-up junk: every word ends in marks
+    junk = lambda words: " ".join(word + rng.choice(["***", "$$$", "###"]) for word in prose(rng, words).split())
+    clean = [prose(rng, 300) for _ in range(40)] + [prose(rng, 100) for _ in range(20)] + [prose(rng, 1500), prose(rng, 40)]
+    texts = clean + [junk(1000)] * 2 + [junk(65)] * 60
+    kept = {r.doc_id: r.kept for r in quality_rules(documents(spark, texts)).collect()}
+    assert [i for i in range(len(texts)) if kept[i]] == list(range(len(clean)))
+
+
 def test_toxicity_learns_unlisted_words(spark):
     rng = random.Random(7)
     def text(toxic):

@@ -130,33 +130,52 @@ def typical_pairs(members: DataFrame, sets: DataFrame, trees: int, places: int =
     return stored(groups.join(typical, "leader").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(), "typical-pairs")
 
 
+def paired_blocks(members: DataFrame, block: int) -> DataFrame:
+    """Deal the documents of each node to tasks of at most two blocks, so that each pair meets once.
+
+    ``members``: node, doc_id, outside (not in the node's largest class), size and n_largest
+    of the node. Adds ``block``, the number of the task, ``left`` and ``right``: a task
+    compares what is on the left with what is on the right. Documents of the largest class
+    only meet those outside it. A small node is one task.
+    """
+    small, count = F.col("size") <= block, lambda n: F.ceil(n / block).cast("long")
+    n_outside = F.when(small, F.lit(1)).otherwise(count(F.col("size") - F.col("n_largest")))
+    n_all = n_outside + F.when(small, F.lit(0)).otherwise(count(F.col("n_largest")))
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(n, F.lit(1)))
+    own = F.when(small, F.lit(0)).when(F.col("outside"), dealt(n_outside)).otherwise(n_outside + dealt(n_all - n_outside))
+    rows = members.withColumn("n_all", n_all).withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), F.col("n_all")).otherwise(n_outside).cast("long") - 1)))
+    number = F.least("own", "other") * F.col("n_all") + F.greatest("own", "other")
+    left = (F.col("own") < F.col("other")) | ((F.col("own") == F.col("other")) & F.col("outside"))
+    return rows.select("*", number.alias("block"), left.alias("left"), (F.col("own") >= F.col("other")).alias("right")).drop("n_all", "own", "other")
+
+
 def near_in_nodes(members: DataFrame, search: Search, percent: int) -> DataFrame:
     """Who has a document of another class in its node that may be alike, by signature and set size.
 
-    ``members``: node, doc_id, class, n_shingles, signature, outside (not in the node's
-    largest class) and n_blocks. The largest class is spread over the node's blocks and
-    the documents outside it are in each block. Returns node, block, doc_id, class and outside.
+    ``members``: as for ``paired_blocks``, with class, n_shingles and signature. Returns
+    node, block, doc_id, class, left and right.
     """
-    parts = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int")))
-    rows = members.withColumn("block", F.explode(parts)).select("node", "block", "doc_id", "class", "outside", "n_shingles", "signature")
+    rows = paired_blocks(members, search.block).select("node", "block", "doc_id", "class", "left", "right", "n_shingles", "signature")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
             tokens = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, TOKENS)
             sizes, classes = table.column("n_shingles").to_numpy(), table.column("class").to_numpy()
-            found = np.zeros(len(sizes), bool)
-            for i in np.flatnonzero(table.column("outside").to_numpy()):
-                near = likely(i, classes, sizes, tokens, search, percent)
+            found, right = np.zeros(len(sizes), bool), table.column("right").to_numpy().copy()
+            for i in np.flatnonzero(table.column("left").to_numpy()):
+                right[i] = False  # later ones need not meet it again
+                near = likely(i, right, classes, sizes, tokens, search, percent)
                 found[near] = True
                 found[i] |= len(near) > 0
-            yield from table.select(["node", "block", "doc_id", "class", "outside"]).filter(pa.array(found)).to_batches()
+            yield from table.select(["node", "block", "doc_id", "class", "left", "right"]).filter(pa.array(found)).to_batches()
 
-    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "node long, block int, doc_id long, class long, outside boolean")
+    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "node long, block long, doc_id long, class long, left boolean, right boolean")
 
 
-def likely(i: int, classes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, search: Search, percent: int) -> np.ndarray:
-    """Places of the documents of other classes that may be alike with the i-th."""
-    near = np.flatnonzero((classes != classes[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+def likely(i: int, among: np.ndarray, classes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, search: Search, percent: int) -> np.ndarray:
+    """Places of the documents ``among`` which are of other classes and may be alike with the i-th."""
+    near = np.flatnonzero(among & (classes != classes[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
     return near[(tokens[near] == tokens[i]).sum(axis=1) >= search.candidate * TOKENS]
 
 
@@ -170,9 +189,10 @@ def node_links(near: DataFrame, docs: DataFrame, width: int, search: Search, per
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
             tokens, sizes = np.stack([signature(s) for s in sets]), np.array([len(s) for s in sets])
             ids, classes = table.column("doc_id").to_numpy(), table.column("class").to_numpy().copy()
-            links = []
-            for i in np.flatnonzero(table.column("outside").to_numpy()):
-                for j in likely(i, classes, sizes, tokens, search, percent):
+            links, right = [], table.column("right").to_numpy().copy()
+            for i in np.flatnonzero(table.column("left").to_numpy()):
+                right[i] = False
+                for j in likely(i, right, classes, sizes, tokens, search, percent):
                     if classes[i] != classes[j] and alike(sets[i], sets[j], percent):
                         links.append((ids[i], ids[j]))
                         classes[classes == classes[j]] = classes[i]
@@ -202,18 +222,34 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(open_part)
 
 
-def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> DataFrame:
-    """``near_in_nodes`` of all trees. ``members``: (node, doc_id) at the roots; ``documents``:
-    doc_id, class, n_shingles and signature."""
+def tree_roots(sets: DataFrame, trees: range) -> DataFrame:
+    """(node, doc_id) at the roots of some trees, where at least two documents meet."""
+    members = sets.select("doc_id", F.explode(F.array(*(F.xxhash64(F.lit(k), token(k)) for k in trees))).alias("node"))
+    shared = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    return stored(members.join(shared, "node"), "tree-roots")
+
+
+def classed(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id, class, n_shingles and signature; each level of the trees reads it."""
+    known = sets.join(components(links), F.col("doc_id") == F.col("id"), "left")
+    return stored(known.select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature"), "classed-sets")
+
+
+def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``near_in_nodes`` of all trees, and the doc_id of each document in a divided node.
+
+    ``members``: (node, doc_id) at the roots; ``documents``: doc_id, class, n_shingles and signature.
+    """
     found = []
     for depth in range(1, search.depth + 1):
         rows = members.join(documents, "doc_id")
         classes = rows.groupBy("node", "class").agg(F.count("*").alias("n"))
         nodes = classes.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("most")).where("size > most.n")
-        nodes = nodes.select("node", "size", F.col("size") - F.col("most.n") > search.node if depth < search.depth else F.lit(False), F.col("most.class").alias("largest")).toDF("node", "size", "divide", "largest")
+        nodes = nodes.select("node", "size", "most.n", F.col("size") - F.col("most.n") > search.node if depth < search.depth else F.lit(False), F.col("most.class").alias("largest")).toDF("node", "size", "n_largest", "divide", "largest")
         rows = stored(rows.join(nodes, "node"), "tree-nodes")
-        ready = (rows.where("not divide").withColumn("outside", F.col("class") != F.col("largest"))
-                 .withColumn("n_blocks", F.ceil(F.col("size") / search.block).cast("int")))
+        if depth == 1:
+            divided = rows.where("divide").select("doc_id").distinct()
+        ready = rows.where("not divide").withColumn("outside", F.col("class") != F.col("largest"))
         found.append(stored(near_in_nodes(ready, search, percent), "near-in-nodes"))
         # one more token, and for one node in four a second one, as a similarity of 0.8 needs
         first = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
@@ -222,7 +258,7 @@ def search_trees(members: DataFrame, documents: DataFrame, search: Search, perce
         if larger.isEmpty():
             break
         members = larger.select(F.xxhash64("node", "at", token(F.col("at"))).alias("node"), "doc_id")
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found), divided
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Search = Search()) -> DataFrame:
@@ -238,16 +274,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     every = stored(signatures(docs, width), "signatures")
     filled = every.where("n_shingles > 0 and doc_id is not null")
     sets = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "different-sets")
-    roots = F.array(*(F.xxhash64(F.lit(k), token(k)) for k in range(search.trees)))
-    members = sets.select("doc_id", F.explode(roots).alias("node"))
-    shared = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    members = stored(members.join(shared, "node"), "tree-roots")
+    members = tree_roots(sets, range(search.trees))
     links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
+    near, _ = search_trees(members, classed(sets, links), search, percent)
+    links = links.union(node_links(near, docs, width, search, percent))
     classes = components(links)
-    known = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature")
-    known = stored(known, "classed-sets")  # each level of the trees reads it
-    more = node_links(search_trees(members, known, search, percent), docs, width, search, percent)
-    classes = components(links.union(more))
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))
     rows = every.join(named, (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("n_shingles") > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_set", "doc_id"))

@@ -3,7 +3,7 @@
 import random
 
 from shelfmetrics.llm.components import components
-from shelfmetrics.llm.near_copies import near_copies
+from shelfmetrics.llm.near_copies import near_copies, paired_blocks
 from tests.llm.corpus import LOWER, WORD, documents, prose
 
 
@@ -49,6 +49,19 @@ def test_components_match_all_pairs(spark):
     assert all(r.kept == (r.component_id == r.doc_id) for r in rows.values())
 
 
+def test_each_pair_of_a_large_node_meets_once_in_small_tasks(spark):
+    for n_outside, n_largest in ((400, 30), (10, 400), (30, 20)):
+        size = n_outside + n_largest
+        members = spark.range(size).selectExpr("1L AS node", "id AS doc_id", f"id < {n_outside} AS outside", f"{size}L AS size", f"{n_largest}L AS n_largest")
+        tasks, met = {}, []
+        for r in paired_blocks(members, 50).collect():
+            tasks.setdefault(r.block, []).append(r)
+        for rows in tasks.values():
+            assert len(rows) < 2 * 50 * 1.5  # blocks are dealt by hash
+            met += {(min(a.doc_id, b.doc_id), max(a.doc_id, b.doc_id)) for a in rows if a.left for b in rows if b.right and a != b}
+        assert sorted(met) == [(a, b) for a in range(n_outside) for b in range(a + 1, size)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 300)] + [(5, 5)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -4,7 +4,8 @@ Each document is the set of its word shingles and has a signature of minwise tok
 tree divides the documents by one token of their signature; what is alike mostly lands in
 the same node. Nodes in which few documents are outside the largest class are compared
 exhaustively; larger ones are divided again by further tokens. Several independent trees
-make it very unlikely that a similar pair never meets. Every link is confirmed on the
+make it very unlikely that a similar pair never meets; documents from nodes that were
+divided again, where pairs are lost, are searched in further trees. Every link is confirmed on the
 full shingle sets.
 
 Two measures keep the work in proportion to the documents, however large a group of copies
@@ -39,9 +40,11 @@ class Search:
     in five). ``candidate``: share of equal tokens from which a pair is confirmed on full
     sets; four standard deviations below 0.8. ``node``: most documents outside a node's
     largest class for comparing all. ``depth``: after so many divisions nodes are compared
-    at any size, in blocks."""
+    at any size, in blocks. ``further``: how many more trees the documents of divided nodes
+    are searched in, as each division loses pairs."""
 
     trees: int = 8
+    further: int = 16
     candidate: float = 0.6
     node: int = 200
     depth: int = 6
@@ -276,8 +279,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     sets = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "different-sets")
     members = tree_roots(sets, range(search.trees))
     links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
-    near, _ = search_trees(members, classed(sets, links), search, percent)
+    near, divided = search_trees(members, classed(sets, links), search, percent)
     links = links.union(node_links(near, docs, width, search, percent))
+    if not divided.isEmpty():
+        members = tree_roots(sets.join(divided, "doc_id"), range(search.trees, search.trees + search.further))
+        near, _ = search_trees(members, classed(sets, links), search, percent)
+        links = links.union(node_links(near, docs, width, search, percent))
     classes = components(links)
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))
     rows = every.join(named, (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("n_shingles") > 0), "left")

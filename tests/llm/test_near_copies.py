@@ -3,7 +3,7 @@
 import random
 
 from shelfmetrics.llm.components import components
-from shelfmetrics.llm.near_copies import near_copies, paired_blocks
+from shelfmetrics.llm.near_copies import Search, near_copies, paired_blocks
 from tests.llm.corpus import LOWER, WORD, documents, prose
 
 
@@ -49,6 +49,16 @@ def test_components_match_all_pairs(spark):
     assert all(r.kept == (r.component_id == r.doc_id) for r in rows.values())
 
 
+def test_pairs_in_crowded_nodes_are_found(spark):
+    rng = random.Random(2)
+    passage, texts = prose(rng, 200), []  # all share it, only two at a time are copies
+    for _ in range(300):
+        own = prose(rng, 60).split()
+        texts += [" ".join([passage, *own]), " ".join([passage, *own[:34], *prose(rng, 26).split()])]
+    rows = {r.doc_id: r.component_id for r in near_copies(documents(spark, texts), search=Search(node=20)).collect()}
+    assert [i for i in rows if rows[i] != i - i % 2] == []
+
+
 def test_each_pair_of_a_large_node_meets_once_in_small_tasks(spark):
     for n_outside, n_largest in ((400, 30), (10, 400), (30, 20)):
         size = n_outside + n_largest

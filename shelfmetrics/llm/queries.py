@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm import fertility, licences, line_quality, line_runs, mixing, near_copies, page_language, templates, toxicity
+from shelfmetrics.llm import centroids, fertility, licences, line_quality, line_runs, mixing, near_copies, page_language, templates, toxicity
 from shelfmetrics.llm.tables import table
 
 
@@ -67,3 +67,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page, from text, markup and address; documents teach the languages."""
     return page_language.page_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding."""
+    return centroids.clusters(table(spark, folder, "embeddings"))

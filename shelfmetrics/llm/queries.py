@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm import centroids, fertility, licences, line_quality, line_runs, mixing, near_copies, page_language, templates, toxicity
+from shelfmetrics.llm import centroids, fertility, licences, line_quality, line_runs, mixing, near_copies, page_language, shingle_join, templates, toxicity
 from shelfmetrics.llm.tables import table
 
 
@@ -72,3 +72,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest of eight centroids for each embedding."""
     return centroids.clusters(table(spark, folder, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingle sets are at least 80% alike, with no pair missed."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))

@@ -36,8 +36,8 @@ from shelfmetrics.llm.tables import stored
 from shelfmetrics.llm.words import mixed
 
 #: Shingles that a task counts, or packs, at a time.
-TASK_SHINGLES = 1 << 22
-PACKED = 1 << 21
+TASK_SHINGLES = 1 << 20
+PACKED = 1 << 20
 #: A shingle is common if one text in so many has it.
 COMMON = 64
 #: Parts into which a set's shingles are dealt to compare their spread.

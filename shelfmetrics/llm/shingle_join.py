@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from shelfmetrics.llm.tables import stored
 from shelfmetrics.llm.words import mixed
 
 #: Shingles that a task counts, or packs, at a time.
-TASK_SHINGLES = 1 << 20
+TASK_SHINGLES = 1 << 21
 PACKED = 1 << 20
 #: A shingle is common if one text in so many has it.
 COMMON = 64
@@ -82,13 +83,13 @@ def common_shingles(docs: DataFrame, width: int, n_docs: int, least: int) -> np.
 
 
 def packed_shingles(docs: DataFrame, width: int, n_tasks: int, common: np.ndarray) -> DataFrame:
-    """All shingles with their set and its size, many to a row. ``dealt``: the task that counts them."""
+    """All shingles with their set, many to a row. ``dealt``: the task that counts them."""
 
     def packed(sets: list[np.ndarray]) -> Iterator[tuple]:
         ids = np.array([set_id(s) for s in sets], np.int64)
         different = np.unique(ids, return_index=True)[1]
         sizes = np.array([len(sets[i]) for i in different])
-        shingles, ids, sizes = np.concatenate([sets[i] for i in different]), np.repeat(ids[different], sizes), np.repeat(sizes, sizes).astype(np.uint32)
+        shingles, ids = np.concatenate([sets[i] for i in different]), np.repeat(ids[different], sizes)
         task = ((shingles >> np.uint64(32)) % np.uint64(n_tasks)).astype(np.int64)
         if len(common):
             task += n_tasks * (common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles)
@@ -97,12 +98,12 @@ def packed_shingles(docs: DataFrame, width: int, n_tasks: int, common: np.ndarra
         for k in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[k] : cuts[k + 1]]
             dealt = k if k < n_tasks else -1 - int(ids[rows[0]] & 0xFFFFFFFF) - int(k)
-            yield dealt, int(k % n_tasks), ids[rows].tobytes(), sizes[rows].tobytes(), shingles[rows].astype(np.uint32).tobytes()
+            yield dealt, int(k % n_tasks), ids[rows].tobytes(), shingles[rows].astype(np.uint32).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row_batch(sets: list[np.ndarray]) -> pa.RecordBatch:
-            kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed(sets)), kinds)], names=["dealt", "task", "ids", "sizes", "shingles"])
+            kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed(sets)), kinds)], names=["dealt", "task", "ids", "shingles"])
 
         for batch in batches:
             sets, n = [], 0
@@ -116,53 +117,55 @@ def packed_shingles(docs: DataFrame, width: int, n_tasks: int, common: np.ndarra
             if sets:
                 yield row_batch(sets)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "dealt long, task long, ids binary, sizes binary, shingles binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "dealt long, task long, ids binary, shingles binary")
 
 
 def _flat(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def prefixes(docs: DataFrame, width: int, percent: int, n_shingles: int, common: np.ndarray) -> DataFrame:
-    """The sets that may have a partner, one row each.
+def prefixes(docs: DataFrame, every: DataFrame, width: int, percent: int, n_shingles: int, common: np.ndarray) -> DataFrame:
+    """The sets that may have a partner, one row each. ``every``: the ``text_sets`` of ``docs``.
 
     set_id, n (size), shingles (those that other texts have too, sorted, as bytes), cells
     (how many of these are in each part of the hash range), prefix (those among the rarest
-    that a partner must share one of) and place (of the first of these in the set).
+    that a partner must share one of) and alone (how many shingles no other text has; they come first).
     """
     n_tasks = n_shingles // TASK_SHINGLES + 1
 
     def repeated(table: pa.Table) -> pa.Table:
-        ids, sizes, shingles = _flat(table, "ids", np.int64), _flat(table, "sizes", np.uint32), _flat(table, "shingles", np.uint32)
-        lengths = [len(x) // 4 for x in table.column("sizes").to_pylist()]
+        ids, shingles = _flat(table, "ids", np.int64), _flat(table, "shingles", np.uint32)
+        lengths = pc.binary_length(table.column("shingles")).to_numpy() // 4
         shingles = shingles.astype(np.uint64) | (np.repeat(table.column("task").to_numpy(), lengths).astype(np.uint64) << np.uint64(32))
         if table.column("dealt")[0].as_py() >= 0:
             runs = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
             once = np.zeros(len(runs), bool)
             once[np.unique(ids[runs], return_index=True)[1]] = True  # equal sets from several tasks count once
             once = np.repeat(once, np.diff(np.append(runs, len(ids))))
-            ids, sizes, shingles = ids[once], sizes[once], shingles[once]
+            ids, shingles = ids[once], shingles[once]
             _, which, n = np.unique(shingles, return_inverse=True, return_counts=True)
             frequency = np.minimum(8 * np.log2(n), MOST_FREQUENT - 1).astype(np.uint8)[which]
             often = n[which] > 1
-            ids, sizes, shingles, frequency = ids[often], sizes[often], shingles[often], frequency[often]
+            ids, shingles, frequency = ids[often], shingles[often], frequency[often]
         else:
             frequency = np.full(len(ids), MOST_FREQUENT, np.uint8)
-        own = (ids.view(np.uint64) % np.uint64(n_tasks)).astype(np.int64)
+        own = ids % n_tasks
         order = np.argsort(own, kind="stable")
         cuts = np.searchsorted(own[order], np.arange(n_tasks + 1))
-        rows = [(int(k), *(x[order[cuts[k] : cuts[k + 1]]].tobytes() for x in (ids, sizes, shingles, frequency))) for k in np.flatnonzero(np.diff(cuts))]
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 4))], names=["own", "ids", "sizes", "shingles", "frequencies"])
+        rows = [(int(k), *(x[order[cuts[k] : cuts[k + 1]]].tobytes() for x in (ids, shingles, frequency))) for k in np.flatnonzero(np.diff(cuts))]
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], names=["own", "ids", "shingles", "frequencies"])
 
-    def chosen(table: pa.Table) -> pa.Table:
-        ids, sizes, shingles, frequency = (_flat(table, *c) for c in (("ids", np.int64), ("sizes", np.uint32), ("shingles", np.uint64), ("frequencies", np.uint8)))
+    def chosen(table: pa.Table, sizes: pa.Table) -> pa.Table:
+        ids, shingles, frequency = (_flat(table, *c) for c in (("ids", np.int64), ("shingles", np.uint64), ("frequencies", np.uint8)))
         order = np.lexsort((shingles, frequency, ids))
-        ids, sizes, shingles = ids[order], sizes[order].astype(np.int64), shingles[order]
-        new = np.append(True, (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1]))
-        ids, sizes, shingles = ids[new], sizes[new], shingles[new]
-        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        n_repeated, n = np.diff(np.append(first, len(ids))), sizes[first]
+        ids, shingles = ids[order], shingles[order]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1]))[: len(ids)]
+        ids, shingles = ids[new], shingles[new]
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+        sizes = sizes.sort_by("set_id")
+        n = sizes.column("n").to_numpy()[np.searchsorted(sizes.column("set_id").to_numpy(), ids[first])]
+        n_repeated = np.diff(np.append(first, len(ids)))
         in_prefix = n + percent * -n // 100 + 1  # size less the least overlap, and one
         taken = in_prefix - (n - n_repeated)
         has = taken > 0
@@ -176,14 +179,24 @@ def prefixes(docs: DataFrame, width: int, percent: int, n_shingles: int, common:
         return pa.table({
             "set_id": pa.array(np.unique(ids)), "n": pa.array(n[has]), "shingles": pa.Array.from_buffers(pa.binary(), count, [None, offsets.buffers()[1], pa.py_buffer(by_value)]),
             "cells": pa.ListArray.from_arrays(ends(np.full(count, CELLS)), pa.array(cells)),
-            "prefix": pa.ListArray.from_arrays(ends(np.minimum(taken, n_repeated)[has]), pa.array(shingles[early].view(np.int64))), "place": pa.array((n - n_repeated)[has])})
+            "prefix": pa.ListArray.from_arrays(ends(np.minimum(taken, n_repeated)[has]), pa.array(shingles[early].view(np.int64))), "alone": pa.array((n - n_repeated)[has])})
 
-    counted = packed_shingles(docs, width, n_tasks, common).groupBy("dealt").applyInArrow(repeated, "own long, ids binary, sizes binary, shingles binary, frequencies binary")
-    return stored(counted.groupBy("own").applyInArrow(chosen, "set_id long, n long, shingles binary, cells array<int>, prefix array<long>, place long"), "shingle-prefixes")
+    counted = packed_shingles(docs, width, n_tasks, common).groupBy("dealt").applyInArrow(repeated, "own long, ids binary, shingles binary, frequencies binary")
+    sizes = every.where("n_shingles > 0 and doc_id is not null").select(F.pmod("set_id", F.lit(n_tasks)).cast("long").alias("own"), "set_id", F.col("n_shingles").alias("n")).distinct()
+    return stored(counted.groupBy("own").cogroup(sizes.groupBy("own")).applyInArrow(chosen, "set_id long, n long, shingles binary, cells array<int>, prefix array<long>, alone long"), "shingle-prefixes")
 
 
-def sizes_fit(x: Column, y: Column, percent: int) -> Column:
-    return F.least(x, y) * 100 >= F.greatest(x, y) * percent
+def sizes_fit(n: tuple[Column, Column], alone: tuple[Column, Column], percent: int) -> Column:
+    """Whether two sets can be alike by their sizes and by how many shingles each has ``alone``, in no other text."""
+    shared = n[0] - alone[0], n[1] - alone[1]
+    differ = alone[0] + alone[1] + F.abs(shared[0] - shared[1])
+    return (F.least(*n) * 100 >= F.greatest(*n) * percent) & (differ * (100 + percent) <= (n[0] + n[1]) * (100 - percent))
+
+
+def spread_fits(n: tuple[Column, Column], alone: tuple[Column, Column], cells: tuple[Column, Column], percent: int) -> Column:
+    """Whether two sets can be alike by how their shingles spread over the parts of the hash range."""
+    apart = F.aggregate(F.zip_with(*cells, lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    return (apart + alone[0] + alone[1]) * (100 + percent) <= (n[0] + n[1]) * (100 - percent)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,10 +214,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs
 
-    spread = with_sets(pairs, "n", "cells", "place")
-    apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda total, x: total + x)
-    both = F.col("n_a") + F.col("n_b")
-    likely = stored(spread.where((apart + F.col("place_a") + F.col("place_b")) * (100 + percent) <= both * (100 - percent)).select("a", "b", both.alias("both")), "likely-pairs")
+    spread = with_sets(pairs, "n", "cells", "alone")
+    n, alone, cells = ((F.col(f"{c}_a"), F.col(f"{c}_b")) for c in ("n", "alone", "cells"))
+    likely = stored(spread.where(spread_fits(n, alone, cells, percent)).select("a", "b", (n[0] + n[1]).alias("both")), "likely-pairs")
     needed = stored(sets.join(likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct(), "set_id", "left_semi").select("set_id", "shingles"), "compared-sets")
     x, y = (needed.select(F.col("set_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     return stored(likely.join(x, "a").join(y, "b").select("a", "b", "both", "of_a", "of_b").mapInArrow(compare, "a long, b long"), "shingle-links")
@@ -223,26 +235,27 @@ def few_partners(postings: DataFrame, partners: int, percent: int) -> DataFrame:
 
     In every list the same few documents are on offer, drawn by hash, so lists of any length cost one row a member.
     """
-    drawn = [F.min(F.struct(F.xxhash64("set_id", F.lit(partners + k)), "set_id", "group", "n")) for k in range(partners)]
+    drawn = [F.min(F.struct(F.xxhash64("set_id", F.lit(partners + k)), "set_id", "group", "n", "alone")) for k in range(partners)]
     lists = postings.groupBy("shingle").agg(F.array_distinct(F.array(*drawn)).alias("offered"), F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    offers = postings.join(lists.select("shingle", "offered"), "shingle").select("set_id", "group", "n", F.explode("offered").alias("other"))
-    offers = offers.where((F.col("group") != F.col("other.group")) & sizes_fit(F.col("n"), F.col("other.n"), percent))
+    offers = postings.join(lists.select("shingle", "offered"), "shingle").select("set_id", "group", "n", "alone", F.explode("offered").alias("other"))
+    offers = offers.where((F.col("group") != F.col("other.group")) & sizes_fit((F.col("n"), F.col("other.n")), (F.col("alone"), F.col("other.alone")), percent))
     shared = offers.groupBy(F.col("set_id").alias("a"), F.col("other.set_id").alias("b")).agg(F.count("*").alias("shared"))
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
     return shared.withColumn("best", best).where(F.col("best") <= partners).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def all_partners(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups that share a shingle early enough in both prefixes to be alike."""
+def all_partners(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that share a shingle early enough in both prefixes, and are spread enough alike."""
     groups = postings.groupBy("shingle", "group").agg(F.count("*").alias("members"))
     lists = groups.groupBy("shingle").agg(F.max(F.struct("members", "group")).alias("largest"), F.sum("members").alias("all")).where("all > largest.members")
-    rows = stored(postings.join(lists.select("shingle", F.col("largest.group").alias("largest")), "shingle"), "open-lists")
-    x = rows.where("group <> largest").select("shingle", *(F.col(c).alias(f"{c}_x") for c in ("set_id", "group", "n", "place")))
-    y = rows.select("shingle", "largest", *(F.col(c).alias(f"{c}_y") for c in ("set_id", "group", "n", "place")))
-    rest = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
-    enough = rest * (100 + percent) >= (F.col("n_x") + F.col("n_y")) * percent
+    rows = postings.join(lists.select("shingle", F.col("largest.group").alias("largest")), "shingle")
+    rows = stored(rows.join(sets.select("set_id", "cells"), "set_id"), "open-lists")
+    x = rows.where("group <> largest").select("shingle", *(F.col(c).alias(f"{c}_x") for c in ("set_id", "group", "n", "alone", "place", "cells")))
+    y = rows.select("shingle", "largest", *(F.col(c).alias(f"{c}_y") for c in ("set_id", "group", "n", "alone", "place", "cells")))
+    n, alone, place, cells = ((F.col(f"{c}_x"), F.col(f"{c}_y")) for c in ("n", "alone", "place", "cells"))
+    enough = F.least(n[0] - place[0], n[1] - place[1]) * (100 + percent) >= (n[0] + n[1]) * percent
     once = (F.col("group_y") == F.col("largest")) | (F.col("set_id_x") < F.col("set_id_y"))
-    pairs = x.join(y, "shingle").where((F.col("group_x") != F.col("group_y")) & once & sizes_fit(F.col("n_x"), F.col("n_y"), percent) & enough)
+    pairs = x.join(y, "shingle").where((F.col("group_x") != F.col("group_y")) & once & sizes_fit(n, alone, percent) & enough & spread_fits(n, alone, cells, percent))
     return pairs.select(F.least("set_id_x", "set_id_y").alias("a"), F.greatest("set_id_x", "set_id_y").alias("b")).distinct()
 
 
@@ -260,8 +273,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, common
     every = text_sets(docs, width)
     size = every.agg(F.count("*").alias("n"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n_shingles")).first()
     texts = docs.where("doc_id is not null")
-    sets = prefixes(texts, width, percent, size.n_shingles, common_shingles(texts, width, size.n, common_in))
-    postings = stored(sets.select("set_id", "n", F.col("place").alias("unique"), F.posexplode("prefix").alias("at", "shingle")).select("set_id", "n", "shingle", (F.col("unique") + F.col("at")).alias("place")), "prefix-postings")
+    sets = prefixes(texts, every, width, percent, size.n_shingles, common_shingles(texts, width, size.n, common_in))
+    postings = stored(sets.select("set_id", "n", "alone", F.posexplode("prefix").alias("at", "shingle")).withColumn("place", F.col("alone") + F.col("at")).drop("at"), "prefix-postings")
     links, open_postings = None, grouped(postings, None)
     for k in range(ROUNDS):
         found = confirmed(few_partners(open_postings, 2**k, percent), sets, percent)
@@ -269,7 +282,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, common
             break
         links = found if links is None else links.union(found)
         open_postings = grouped(postings, links)
-    found = confirmed(all_partners(open_postings, percent), sets, percent)
+    found = confirmed(all_partners(open_postings, sets, percent), sets, percent)
     classes = components(found if links is None else links.union(found)).select(F.col("id").alias("set_id"), "component")
     filled = every.where("n_shingles > 0 and doc_id is not null")
     named = filled.groupBy("set_id").agg(F.min("doc_id").alias("smallest")).join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

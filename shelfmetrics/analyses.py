@@ -18,7 +18,7 @@ from shelfmetrics.plans import feed
 from shelfmetrics.plans import inventory as inv
 from shelfmetrics.plans import quality as qa
 from shelfmetrics.plans import sales as sal
-from shelfmetrics.plans import measures, models, reports, star
+from shelfmetrics.plans import measures, models, replenishment, reports, star
 from shelfmetrics.plans import trends as trd
 from shelfmetrics.session import job_folder
 from shelfmetrics.sources import storage
@@ -289,6 +289,24 @@ def reorder_flags(spark: SparkSession, folder: str) -> DataFrame:
     return inv.reorder_flags(_t(spark, folder).inventory_daily)
 
 
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.stock_transfer_plan(_t(spark, folder).inventory_daily)
+
+
+def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replenishment.supplier_delivery_performance(_stock(t), t.products)
+
+
+def revenue_restatements_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.revenue_restatements_by_month(_t(spark, folder).sale_records)
+
+
+def time_measures_by_calendar_attribute(spark: SparkSession, folder: str, start: str = "2025-01-15", end: str = "2025-05-15") -> DataFrame:
+    """Revenue of a period by weekday, weekend and date, beside the prior month and year."""
+    return measures.revenue_by_calendar_attribute(_sales(_t(spark, folder)), start, end)
+
+
 def days_of_supply_latest(spark: SparkSession, folder: str) -> DataFrame:
     return inv.days_of_supply_latest(_stock(_t(spark, folder)))
 

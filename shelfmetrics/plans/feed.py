@@ -6,10 +6,10 @@ is about the versions, and current sales where it is about what was sold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.columns import utc_date
+from shelfmetrics.functions.columns import month_label, utc_date
 from shelfmetrics.operators.versions import earliest_per_key
 
 DEC = "decimal(38,2)"
@@ -62,3 +62,29 @@ def sold_qty_reconciliation(sales: DataFrame, inventory: DataFrame) -> DataFrame
         F.coalesce(F.col("sales_quantity"), F.lit(0)).cast("long").alias("sales_quantity"))
     diff = F.col("sales_quantity") - F.col("sold_qty")
     return both.withColumn("difference", diff).where(F.col("difference") != 0)
+
+
+def revenue_restatements_by_month(sale_records: DataFrame) -> DataFrame:
+    """Each month's revenue as it was known at the end of every later month, and how it changed.
+
+    A version of a sale is a change of revenue at its arrival: its own revenue, less that of
+    the version it replaces. Changes are summed by sale month and arrival month once; a
+    running sum over that small table gives every state, so no month is computed again.
+    Months end at midnight UTC.
+    """
+    versions = sale_records.select("sale_id", "ingested_at", "date", "revenue").dropDuplicates(["sale_id", "ingested_at"])
+    of_sale = Window.partitionBy("sale_id").orderBy("ingested_at")
+    arrived = F.trunc(utc_date(F.col("ingested_at")), "month")
+    month = lambda d: F.trunc(d, "month")
+    old = F.lag(F.struct("date", "revenue")).over(of_sale)
+    changes = versions.select(arrived.alias("as_of"), month("date").alias("month"), "revenue", old.alias("old"))
+    signed = F.array(F.struct("month", F.col("revenue").alias("change")), F.struct(month(F.col("old.date")).alias("month"), (-F.col("old.revenue")).alias("change")))
+    changes = changes.select("as_of", F.inline(signed)).where("month is not null").groupBy("month", "as_of").agg(F.sum("change").alias("change"))
+    latest = changes.withColumn("last", F.max("as_of").over(Window.partitionBy()))  # a row for each pair of months
+    later = latest.groupBy("month").agg(F.max("last").alias("last")).where("month <= last").select("month", F.explode(F.sequence("month", "last", F.expr("interval 1 month"))).alias("as_of"))
+    # what arrived before its own month counts from that month's end
+    states = later.withColumn("change", F.lit(0)).unionByName(changes.withColumn("as_of", F.greatest("as_of", "month"))).groupBy("month", "as_of").agg(F.sum("change").alias("change"))
+    by_month = Window.partitionBy("month").orderBy("as_of")
+    known = states.join(later, ["month", "as_of"], "left_semi").withColumn("known", F.sum("change").over(by_month.rowsBetween(Window.unboundedPreceding, 0)))
+    return known.select(month_label(F.col("month")).alias("sales_month"), month_label(F.col("as_of")).alias("as_of_month"), F.col("known").cast(DEC).alias("known_revenue"),
+                        F.when(F.lag("as_of").over(by_month).isNotNull(), F.col("change")).cast(DEC).alias("restated"))

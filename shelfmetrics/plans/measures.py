@@ -9,9 +9,11 @@ them never rolls a ratio or distinct count up from a finer level. Empty aggregat
 are null, as a dashboard shows them blank: blank counts as 0 in sums and differences
 (two blanks stay blank) and a division by blank or zero is blank.
 
-Time measures replace the date filter and keep the others: the prior month of a
-selected month is found even when it is filtered out, but only selected periods are
-returned. By year or quarter, or without a date in the grain, they add up the months.
+Time measures replace the date filter and keep the others. Every group has a set of
+selected days, whatever date attributes it is made by. Its prior month or year is that set
+moved back: each day to the same day number or the last day of a shorter month, and a month
+selected whole to the whole other month. A day reached twice counts once. The running total
+takes in all selected days up to the group's last one.
 """
 
 from __future__ import annotations
@@ -22,10 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.calendar import calendar_columns
-from shelfmetrics.functions.columns import month_label
+from shelfmetrics.operators.calendar import data_date_bounds, explode_days
+from shelfmetrics.session import job_folder
 
-#: Date attributes that a month has.
-OF_MONTH = ["year", "quarter", "month", "month_name"]
 DATE_ATTRS = ["date_key", "date", "year", "quarter", "month", "month_name", "year_month", "day_of_week", "is_weekend"]
 
 SALES_MEASURES = ["total_revenue", "total_units_sold", "avg_order_value", "total_cogs", "gross_margin",
@@ -74,7 +75,7 @@ def _with_attrs(cells: DataFrame, star: dict[str, DataFrame], cols: list[str], n
     """
     d, s, p = _attrs(star, cols)
     out = cells
-    d = [c for c in d if c != "date"]
+    d = [c for c in d if c not in cells.columns]
     if d:
         parts = dict(zip(DATE_ATTRS, calendar_columns(F.col("date"))))
         out = out.select("*", *[parts[c] for c in d])
@@ -112,6 +113,19 @@ def _join_grain(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     return joined.select(*keys, *rest)
 
 
+def _sales_by_group(star: dict[str, DataFrame], by: list[str], cols: list[str], filters: dict[str, list]) -> DataFrame:
+    sales = _filtered(_with_attrs(_sales_cells(star), star, cols, True), filters)
+    # Per group and day first, then per group: the day count is a plain count of the
+    # day rows, with no distinct aggregate.
+    per_day = sales.groupBy(*dict.fromkeys(by + ["date"])).agg(
+        F.sum("rev").alias("rev"), F.sum("q").alias("q"), F.sum("n").alias("n"),
+        F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
+    return per_day.groupBy(*by).agg(
+        F.sum("rev").alias("total_revenue"), F.sum("q").alias("total_units_sold"),
+        F.sum("n").alias("_sales"), F.sum("cogs").alias("total_cogs"),
+        F.count("*").alias("_sale_days"))
+
+
 def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str],
                       filters: dict[str, list] | None = None) -> DataFrame:
     """Compute ``names`` grouped by ``by`` under IN-list ``filters`` on any attributes."""
@@ -120,28 +134,12 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
     if unknown:
         raise ValueError(f"unknown measures {sorted(unknown)}")
     time_needed = bool(set(names) & set(TIME_MEASURES))
-    date_grain = next((c for c in ("year_month", "date") if c in by), None)
-    if time_needed and date_grain is None:
-        return _by_longer_periods(star, names, by, filters)
-    # the other attributes of a month or day follow from it and must not divide the time measures
-    implied = [c for c in by if time_needed and c != date_grain and c in (DATE_ATTRS if date_grain == "date" else OF_MONTH)]
-    if implied:
-        first = F.col("date") if date_grain == "date" else F.to_date(F.concat("year_month", F.lit("-01")))
-        parts = dict(zip(DATE_ATTRS, calendar_columns(first)))
-        found = evaluate_measures(star, names, [c for c in by if c not in implied], filters)
-        return found.select("*", *[parts[c] for c in implied]).select(*by, *names)
     cols = list(dict.fromkeys(by + list(filters)))
 
-    sales = _filtered(_with_attrs(_sales_cells(star), star, cols, True), filters)
-    # Per group and day first, then per group: the day count is a plain count of the
-    # day rows, with no distinct aggregate.
-    per_day = sales.groupBy(*dict.fromkeys(by + ["date"])).agg(
-        F.sum("rev").alias("rev"), F.sum("q").alias("q"), F.sum("n").alias("n"),
-        F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
-    s_agg = per_day.groupBy(*by).agg(
-        F.sum("rev").alias("total_revenue"), F.sum("q").alias("total_units_sold"),
-        F.sum("n").alias("_sales"), F.sum("cogs").alias("total_cogs"),
-        F.count("*").alias("_sale_days"))
+    if time_needed:
+        s_agg, daily, selected = _sales_with_prior_periods(star, by, filters)
+    else:
+        s_agg = _sales_by_group(star, by, cols, filters)
 
     stock = _filtered(_with_attrs(star["fact_inventory"], star, cols, True), filters)
     def sole(c: str) -> Column:
@@ -154,13 +152,9 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
         F.avg(F.col("closing_stock") * F.col("unit_cost")).alias("avg_inventory_value"),
         sole("closing_stock").alias("_sole_closing"), sole("reorder_point").alias("_sole_reorder"))
 
-    if time_needed and not any(c in DATE_ATTRS for c in filters):
-        calendar = F.broadcast(star["dim_date"].select(date_grain).distinct())
-        grid = _join_grain(_with_own_shifts(s_agg, by, date_grain).join(calendar, date_grain, "left_semi"), i_agg, by)
-    else:
-        grid = _join_grain(s_agg, i_agg, by)
-        if time_needed:
-            grid = _join_grain(grid, _shifted_revenue(star, by, filters, date_grain), by)
+    grid = _join_grain(s_agg, i_agg, by)
+    if time_needed:
+        grid = _with_running_total(grid, daily, selected, by)
 
     rev, cogs = F.col("total_revenue"), F.col("total_cogs")
     margin = _blank_diff(rev, cogs)
@@ -184,102 +178,98 @@ def evaluate_measures(star: dict[str, DataFrame], names: list[str], by: list[str
                                          _blank_sum(F.col("total_units_sold"), F.col("avg_closing_stock"))),
     }
     if time_needed:
-        others = [c for c in by if c != date_grain]
-        running = F.sum(F.coalesce(rev, F.lit(0))).over(
-            Window.partitionBy(*others).orderBy(date_grain).rowsBetween(Window.unboundedPreceding, 0))
         exprs.update({
             "revenue_prior_month": F.col("_prior_month").cast("double"),
             "revenue_mom_pct": _divide(_blank_diff(rev, F.col("_prior_month")), F.col("_prior_month")),
             "revenue_prior_year": F.col("_prior_year").cast("double"),
             "revenue_yoy_pct": _divide(_blank_diff(rev, F.col("_prior_year")), F.col("_prior_year")),
-            "running_total_revenue": running.cast("double"),
+            "running_total_revenue": F.col("_running").cast("double"),
         })
     return grid.select(*by, *[exprs[n].alias(n) for n in names])
 
 
-def _by_longer_periods(star: dict[str, DataFrame], names: list[str], by: list[str], filters: dict[str, list]) -> DataFrame:
-    """Time measures by year, quarter or in total: prior revenue is summed over the months of
-    a period, and the running total is that of its last month."""
-    if any(c in DATE_ATTRS and c not in OF_MONTH for c in by):
-        raise ValueError("time measures need a period that months make up, or year_month or date, in the grain")
-    plain = list(dict.fromkeys([n for n in names if n not in TIME_MEASURES] + ["total_revenue"]))
-    whole = evaluate_measures(star, plain, by, filters)
-    monthly = evaluate_measures(star, ["revenue_prior_month", "revenue_prior_year", "running_total_revenue"], [*by, "year_month"], filters)
-    summed = monthly.groupBy(*by).agg(F.sum("revenue_prior_month").alias("revenue_prior_month"), F.sum("revenue_prior_year").alias("revenue_prior_year"),
-                                      F.max_by("running_total_revenue", "year_month").alias("running_total_revenue"))
-    grid, revenue = _join_grain(whole, summed, by), F.col("total_revenue")
-    growth = {f"revenue_{short}_pct": _divide(_blank_diff(revenue, F.col(prior)), F.col(prior))
-              for short, prior in (("mom", "revenue_prior_month"), ("yoy", "revenue_prior_year"))}
-    return grid.select(*by, *[growth.get(n, F.col(n)).alias(n) for n in names])
-
-
-def _forward_keys(grain: str, months: int) -> Column:
-    """The grain values whose period ``months`` earlier is this row's period."""
-    if grain == "year_month":
-        first = F.to_date(F.concat(F.col(grain), F.lit("-01")))
-        return F.array(month_label(F.add_months(first, months)))
-    return _forward_days(F.col(grain), months)
-
-
-def _with_own_shifts(grouped: DataFrame, by: list[str], grain: str) -> DataFrame:
-    """Sales groups with the revenue of the previous month and of a year earlier.
-
-    With no date filter the lookup side is the same grouped revenue, so each group row
-    is spread to its own key and to the keys one month and one year later, and a
-    single aggregation gathers the three: the sales are read and de-duplicated once.
-    Groups reached only by a shift carry blank sales measures.
-    """
-    others = [c for c in by if c != grain]
-    values = [c for c in grouped.columns if c not in by]
+def _selected_days(daily: DataFrame, by: list[str], filters: dict[str, list]) -> DataFrame:
+    """``_day`` and the date attributes in ``by`` of each day that the date filters keep, in all months with sales."""
+    bounds = data_date_bounds(daily, column="_day").where("start is not null")
+    days = bounds.select(explode_days(F.trunc("start", "month"), F.last_day("end"), "_day"))
+    attributes = days.select("_day", *calendar_columns(F.col("_day")))
+    return _filtered(attributes, {c: v for c, v in filters.items() if c in DATE_ATTRS}).select("_day", *[c for c in by if c in DATE_ATTRS])
 
-    def tagged(keys: Column, tag: int) -> Column:
-        return F.transform(keys, lambda k: F.struct(k.alias("k"), F.lit(tag).alias("t")))
 
-    spread = F.concat(F.array(F.struct(F.col(grain).alias("k"), F.lit(0).alias("t"))),
-                      tagged(_forward_keys(grain, 1), 1), tagged(_forward_keys(grain, 12), 12))
-    rows = grouped.select(*others, *values, F.explode(spread).alias("_s"))
-    tag = F.col("_s.t")
-    return rows.groupBy(F.col("_s.k").alias(grain), *others).agg(
-        *[F.max(F.when(tag == 0, F.col(c))).alias(c) for c in values],
-        F.sum(F.when(tag == 1, F.col("total_revenue"))).alias("_prior_month"),
-        F.sum(F.when(tag == 12, F.col("total_revenue"))).alias("_prior_year"),
-    ).select(*by, *values, "_prior_month", "_prior_year")
+def _moved_back(selected: DataFrame, months: int) -> DataFrame:
+    """The days of each group ``months`` earlier, each once."""
+    keys = [c for c in selected.columns if c != "_day"]
+    by_month = selected.groupBy(*keys, F.trunc("_day", "month").alias("_month")).agg(F.collect_set("_day").alias("_days"))
+    target = F.add_months("_month", -months)
+    whole = F.size("_days") == F.dayofmonth(F.last_day("_month"))
+    days = F.when(whole, F.sequence(target, F.last_day(target))).otherwise(F.transform("_days", lambda d: F.add_months(d, -months)))
+    return by_month.select(*keys, F.explode(days).alias("_day")).distinct()
 
 
-def _shifted_revenue(star: dict[str, DataFrame], by: list[str], filters: dict[str, list], grain: str) -> DataFrame:
-    """Revenue of the previous month and of the same period a year earlier, per group.
+def _sales_with_prior_periods(star: dict[str, DataFrame], by: list[str], filters: dict[str, list]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sales by group with the revenue of the prior month and year; the sales by day; the selected days.
 
-    The lookup side keeps every non-date filter and drops the date filters, then is
-    shifted forward so it lands on the group it serves.
+    Sales are reduced to days once and written, as their date range, the groups and the
+    running total all come from that small table. The days that a group counts, its own and
+    the moved ones, are bounded by the calendar and meet the sales in one join.
     """
+    others = [c for c in by if c not in DATE_ATTRS]
     kept = {c: v for c, v in filters.items() if c not in DATE_ATTRS}
-    others = [c for c in by if c != grain]
-    cols = list(dict.fromkeys(others + list(kept)))
-    cells = _filtered(_with_attrs(_sales_cells(star), star, cols, False), kept)
-    if grain == "year_month":
-        base = cells.groupBy(F.trunc("date", "month").alias("_m"), *others).agg(F.sum("rev").alias("r"))
-        month = base.select(F.date_format(F.add_months("_m", 1), "yyyy-MM").alias(grain), *others,
-                            F.col("r").alias("_prior_month"))
-        year = base.select(F.date_format(F.add_months("_m", 12), "yyyy-MM").alias(grain), *others,
-                           F.col("r").alias("_prior_year"))
-    else:
-        base = cells.groupBy("date", *others).agg(F.sum("rev").alias("r"))
-        # A day maps to the same day one month (or year) earlier; month ends clamp.
-        month = base.select(F.explode(_forward_days(F.col("date"), 1)).alias(grain), *others,
-                            F.col("r").alias("_prior_month")).groupBy(grain, *others).agg(
-                                F.sum("_prior_month").alias("_prior_month"))
-        year = base.select(F.explode(_forward_days(F.col("date"), 12)).alias(grain), *others,
-                           F.col("r").alias("_prior_year")).groupBy(grain, *others).agg(
-                               F.sum("_prior_year").alias("_prior_year"))
-    selected = _filtered(star["dim_date"], {c: v for c, v in filters.items() if c in DATE_ATTRS})
-    calendar = F.broadcast(selected.select(grain).distinct())
-    return _join_grain(month, year, by).join(calendar, grain, "left_semi")
-
-
-def _forward_days(d: Column, months: int) -> Column:
-    """Days whose shift back by ``months`` lands on ``d``: ``d + months``, plus the later days
-    of a shorter target month that clamp onto a month end."""
-    target = F.add_months(d, months)
-    tail = F.when((d == F.last_day(d)) & (F.dayofmonth(target) < F.dayofmonth(F.last_day(target))),
-                  F.sequence(F.date_add(target, 1), F.last_day(target)))
-    return F.concat(F.array(target), F.coalesce(tail, F.array().cast("array<date>")))
+    cells = _filtered(_with_attrs(_sales_cells(star), star, list(dict.fromkeys(others + list(kept))), True), kept)
+    daily = cells.groupBy(F.col("date").alias("_day"), *others).agg(
+        F.sum("rev").alias("rev"), F.sum("q").alias("q"), F.sum("n").alias("n"), F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
+    path = job_folder(daily.sparkSession, "daily-measures")
+    daily.write.parquet(path)
+    daily = daily.sparkSession.read.schema(daily.schema).parquet(path)
+    selected = _selected_days(daily, by, filters)
+    moves = selected.withColumn("_back", F.lit(0))
+    for months in (1, 12):
+        moves = moves.unionByName(_moved_back(selected, months).withColumn("_back", F.lit(months)))
+    of = lambda months, c: F.sum(F.when(F.col("_back") == months, F.col(c)))
+    found = daily.join(F.broadcast(moves), "_day").groupBy(*by).agg(
+        of(0, "rev").alias("total_revenue"), of(0, "q").alias("total_units_sold"), of(0, "n").alias("_sales"), of(0, "cogs").alias("total_cogs"),
+        F.count_distinct(F.when(F.col("_back") == 0, F.col("_day"))).alias("_sale_days"), of(1, "rev").alias("_prior_month"), of(12, "rev").alias("_prior_year"))
+    if by and not others:  # a period without sales is there too
+        found = _join_grain(found, selected.select(*by).distinct(), by)
+    return found, daily, selected
+
+
+def _with_running_total(grid: DataFrame, daily: DataFrame, selected: DataFrame, by: list[str]) -> DataFrame:
+    """``grid`` with ``_running``, the revenue on all selected days up to each group's last day.
+
+    The days' revenue and the groups go through one window together, ordered by day.
+    """
+    dates, others = [c for c in by if c in DATE_ATTRS], [c for c in by if c not in DATE_ATTRS]
+    if not dates:
+        return grid.withColumn("_running", F.col("total_revenue"))
+    last = selected.groupBy(*dates).agg(F.max("_day").alias("_last"))
+    groups = grid.join(F.broadcast(last), dates).withColumn("_group", F.lit(True))
+    days = daily.join(F.broadcast(selected.select("_day")), "_day", "left_semi").select(*others, F.col("_day").alias("_last"), F.col("rev").alias("_added"), F.lit(False).alias("_group"))
+    upto = Window.partitionBy(*others).orderBy("_last", "_group").rowsBetween(Window.unboundedPreceding, 0)
+    return groups.unionByName(days, allowMissingColumns=True).withColumn("_running", F.sum("_added").over(upto)).where("_group")
+
+
+def revenue_by_calendar_attribute(sales: DataFrame, start: str, end: str) -> DataFrame:
+    """Revenue of the days from ``start`` to ``end`` by weekday, weekend and single date, beside the prior month and year.
+
+    ``sales``: one row per sale. Each attribute's values have a row even without sales. The
+    prior periods are the same days moved back, which need not be selected themselves.
+    """
+    daily = sales.groupBy(F.col("date").alias("_day")).agg(F.sum("revenue").alias("rev"))
+    days = sales.sparkSession.range(1).select(explode_days(F.lit(start).cast("date"), F.lit(end).cast("date"), "_day"))
+    parts = dict(zip(DATE_ATTRS, calendar_columns(F.col("_day"))))
+    values = [F.struct(F.lit(c).alias("attribute"), parts[c].cast("string").alias("value")) for c in ("day_of_week", "is_weekend", "date_key")]
+    selected = days.select("_day", F.inline(F.array(*values)))
+    by = ["attribute", "value"]
+    moves = selected.withColumn("_back", F.lit(0))
+    for months in (1, 12):
+        moves = moves.unionByName(_moved_back(selected, months).withColumn("_back", F.lit(months)))
+    of = lambda months: F.sum(F.when(F.col("_back") == months, F.col("rev")))
+    found = moves.join(daily, "_day", "left").groupBy(*by).agg(
+        of(0).alias("total"), of(1).alias("month"), of(12).alias("year"), F.max(F.when(F.col("_back") == 0, F.col("_day"))).alias("_day"))
+    # one row a selected day, so the window is bounded by the calendar
+    running = days.join(daily, "_day", "left").select("_day", F.sum("rev").over(Window.orderBy("_day")).alias("running"))
+    growth = lambda prior: _divide(F.coalesce("total", F.lit(0)) - F.col(prior), F.col(prior))
+    return found.join(running, "_day").select(
+        *by, F.col("total").cast("double").alias("total_revenue"), F.col("month").cast("double").alias("revenue_prior_month"), growth("month").alias("revenue_mom_pct"),
+        F.col("year").cast("double").alias("revenue_prior_year"), growth("year").alias("revenue_yoy_pct"), F.col("running").cast("double").alias("running_total_revenue"))

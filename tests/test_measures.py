@@ -92,3 +92,24 @@ def test_time_measures_by_quarter_by_year_and_in_total(spark):
     quarters = {tuple(r)[:2]: tuple(r)[2:] for r in measures.evaluate_measures(model, TIME, ["year", "quarter"]).collect()}
     assert [v for k, v in quarters.items() if k[0] == 2024 and v[0] == 70.0] == [(70.0, 37.0, 5.0, 82.0)]
     assert measures.evaluate_measures(model, TIME, []).first().running_total_revenue == 162.0
+
+
+def test_part_of_a_month_is_compared_with_the_same_part(spark):
+    days = [(D(2024, 1, 5), 10), (D(2024, 1, 20), 100), (D(2024, 1, 31), 1000), (D(2024, 2, 5), 7), (D(2024, 2, 29), 3)]
+    model = _model(spark, [(i, day, "S1", "P1", 1, revenue) for i, (day, revenue) in enumerate(days)])
+    part = {"date": [D(2024, 2, d) for d in range(1, 11)]}
+    whole = {"date": [D(2024, 2, d) for d in range(1, 30)]}
+    for by in ([], ["year_month"], ["year", "quarter"], ["year_month", "store_id"]):
+        assert tuple(measures.evaluate_measures(model, TIME[:2], by, part).first())[len(by):] == (7.0, 10.0)
+        assert tuple(measures.evaluate_measures(model, TIME[:2], by, whole).first())[len(by):] == (10.0, 1110.0)
+
+
+def test_time_measures_by_weekday_weekend_and_date_key(spark):
+    # 2024-03-31 is a Sunday, 30 March a Saturday; both go back to 29 February, which counts once
+    days = [(D(2023, 3, 31), 5), (D(2024, 2, 29), 10), (D(2024, 3, 30), 20), (D(2024, 3, 31), 40), (D(2024, 4, 1), 80)]
+    model = _model(spark, [(i, day, "S1", "P1", 1, revenue) for i, (day, revenue) in enumerate(days)])
+    chosen = {"date": [D(2024, 3, 30), D(2024, 3, 31), D(2024, 4, 1)]}
+    by = lambda c: {r[0]: tuple(r)[1:] for r in measures.evaluate_measures(model, TIME, [c], chosen).collect()}
+    assert by("is_weekend") == {True: (60.0, 10.0, 5.0, 60.0), False: (80.0, None, None, 140.0)}
+    assert by("day_of_week") == {"Saturday": (20.0, 10.0, None, 20.0), "Sunday": (40.0, 10.0, 5.0, 60.0), "Monday": (80.0, None, None, 140.0)}
+    assert by("date_key")[20240331] == (40.0, 10.0, 5.0, 60.0)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, NumericType, StringType, StructField, StructType
 
 from shelfmetrics.functions.columns import month_label
 from shelfmetrics.sources.tables import KEYS, SALE_COLUMNS, SCHEMAS
@@ -222,6 +222,67 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return rows.select(*[_typed(rows[f"`{named[f.name]}`"], f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
 
 
+RAW_LINE = "_raw_line"
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headed CSV files into ``schema``, its columns bound by name; fields may span lines.
+
+    Adds ``_raw_line``, the text of a line that doesn't fit, else null. A column that the
+    header lacks is an error, and so is a file whose header differs from the others'. Unknown
+    columns are left out. A file is read by one task, so large feeds should come in many files.
+    """
+    header = spark.read.options(**CSV).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    declared = {f.name: f.dataType for f in schema.fields}
+    in_file = StructType([StructField(c, declared.get(c, StringType())) for c in header] + [StructField(RAW_LINE, StringType())])
+    rows = spark.read.schema(in_file).options(**CSV, emptyValue=EMPTY, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=RAW_LINE).csv(path)
+    value = lambda c: F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if declared[c] == StringType() else F.col(c)
+    return rows.select(*[value(f.name) for f in schema.fields], RAW_LINE)
+
+
+def load_csv_tables(spark: SparkSession, files: dict[str, str], out: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load raw tables from headed CSV files into typed tables below ``out``.
+
+    ``files``: the path of each table's files. Returns the stored tables, every fitting row as
+    often as it was delivered, and the quarantine: table_name, raw_line and reason of each line
+    with too few or too many fields, or a value that isn't of its column's type. Each table is
+    written once, split by whether a line fits.
+    """
+    tables, refused = {}, []
+    for name, path in files.items():
+        schema = SCHEMAS[name]
+        read_csv_lines(spark, path, schema).withColumn("fits", F.col(RAW_LINE).isNull()).write.partitionBy("fits").parquet(f"{out}/{name}")
+        stored = spark.read.schema(StructType([*schema.fields, StructField(RAW_LINE, StringType()), StructField("fits", BooleanType())])).parquet(f"{out}/{name}")
+        tables[name] = stored.where("fits").select(*schema.fieldNames())
+        refused.append(stored.where("not fits").select(F.lit(name).alias("table_name"), F.col(RAW_LINE).alias("raw_line"), F.lit("a field is missing, left over or not of its column's type").alias("reason")))
+    return tables, _union(refused)
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column, to compare a load with what was sent.
+
+    table_name, column_name, row_count, filled (non-null values), distinct_values and
+    control_total: the sum of a number column or the summed length of a text column, null for
+    dates and where nothing is filled. Values are counted once per task before they are
+    shuffled, so a value that fills a third of a table costs one row a task.
+    """
+    totals = []
+    for name, df in tables.items():
+        def measured(f: StructField) -> Column:
+            amount = F.length(f.name) if f.dataType == StringType() else F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None)
+            return F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"), amount.cast("double").alias("amount"))
+
+        values = df.select(F.inline(F.array(*map(measured, df.schema.fields)))).groupBy("column_name", "value", "amount").agg(F.count("*").alias("n"))
+        found = values.groupBy("column_name").agg(F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+                                                  F.count("value").alias("distinct_values"), F.sum(F.col("amount") * F.col("n")).alias("control_total"))
+        columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        totals.append(columns.join(found, "column_name", "left").na.fill(0, ["row_count", "filled", "distinct_values"]).select(F.lit(name).alias("table_name"), *found.columns))
+    return _union(totals)
+
+
 def export_csv(results: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write each named result as headed CSV files and return the tables read back from them.
 

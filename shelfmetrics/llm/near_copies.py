@@ -4,8 +4,8 @@ Each document is the set of its word shingles and has a signature of minwise tok
 tree divides the documents by one token of their signature; what is alike mostly lands in
 the same node. Nodes in which few documents are outside the largest class are compared
 exhaustively; larger ones are divided again by further tokens. Several independent trees
-make it very unlikely that a similar pair never meets; documents from nodes that were
-divided again, where pairs are lost, are searched in further trees. Every link is confirmed on the
+make it very unlikely that a similar pair never meets; documents whose nodes are still large once
+their links are known, so that pairs may be lost, are searched in further trees. Every link is confirmed on the
 full shingle sets.
 
 Two measures keep the work in proportion to the documents, however large a group of copies
@@ -40,8 +40,8 @@ class Search:
     in five). ``candidate``: share of equal tokens from which a pair is confirmed on full
     sets; four standard deviations below 0.8. ``node``: most documents outside a node's
     largest class for comparing all. ``depth``: after so many divisions nodes are compared
-    at any size, in blocks. ``further``: how many more trees the documents of divided nodes
-    are searched in, as each division loses pairs."""
+    at any size, in blocks. ``further``: how many more trees the documents of nodes that
+    stay large are searched in, as each division loses pairs."""
 
     trees: int = 8
     further: int = 16
@@ -238,8 +238,16 @@ def classed(sets: DataFrame, links: DataFrame) -> DataFrame:
     return stored(known.select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature"), "classed-sets")
 
 
-def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``near_in_nodes`` of all trees, and the doc_id of each document in a divided node.
+def still_crowded(members: DataFrame, documents: DataFrame, search: Search) -> DataFrame:
+    """doc_id of the documents in root nodes that have too many documents outside their largest class."""
+    rows = members.join(documents.select("doc_id", "class"), "doc_id")
+    classes = rows.groupBy("node", "class").agg(F.count("*").alias("n"))
+    crowded = classes.groupBy("node").agg((F.sum("n") - F.max("n")).alias("outside")).where(F.col("outside") > search.node)
+    return stored(members.join(crowded.select("node"), "node").select("doc_id").distinct(), "crowded-documents")
+
+
+def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> DataFrame:
+    """``near_in_nodes`` of all trees.
 
     ``members``: (node, doc_id) at the roots; ``documents``: doc_id, class, n_shingles and signature.
     """
@@ -250,8 +258,6 @@ def search_trees(members: DataFrame, documents: DataFrame, search: Search, perce
         nodes = classes.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("most")).where("size > most.n")
         nodes = nodes.select("node", "size", "most.n", F.col("size") - F.col("most.n") > search.node if depth < search.depth else F.lit(False), F.col("most.class").alias("largest")).toDF("node", "size", "n_largest", "divide", "largest")
         rows = stored(rows.join(nodes, "node"), "tree-nodes")
-        if depth == 1:
-            divided = rows.where("divide").select("doc_id").distinct()
         ready = rows.where("not divide").withColumn("outside", F.col("class") != F.col("largest"))
         found.append(stored(near_in_nodes(ready, search, percent), "near-in-nodes"))
         # one more token, and for one node in four a second one, as a similarity of 0.8 needs
@@ -261,7 +267,7 @@ def search_trees(members: DataFrame, documents: DataFrame, search: Search, perce
         if larger.isEmpty():
             break
         members = larger.select(F.xxhash64("node", "at", token(F.col("at"))).alias("node"), "doc_id")
-    return reduce(DataFrame.union, found), divided
+    return reduce(DataFrame.union, found)
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Search = Search()) -> DataFrame:
@@ -279,11 +285,13 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     sets = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "different-sets")
     members = tree_roots(sets, range(search.trees))
     links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
-    near, divided = search_trees(members, classed(sets, links), search, percent)
+    near = search_trees(members, classed(sets, links), search, percent)
     links = links.union(node_links(near, docs, width, search, percent))
-    if not divided.isEmpty():
-        members = tree_roots(sets.join(divided, "doc_id"), range(search.trees, search.trees + search.further))
-        near, _ = search_trees(members, classed(sets, links), search, percent)
+    documents = classed(sets, links)
+    crowded = still_crowded(members, documents, search)
+    if not crowded.isEmpty():
+        members = tree_roots(sets.join(crowded, "doc_id"), range(search.trees, search.trees + search.further))
+        near = search_trees(members, documents, search, percent)
         links = links.union(node_links(near, docs, width, search, percent))
     classes = components(links)
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))

@@ -3,7 +3,7 @@
 import random
 
 from shelfmetrics.llm.components import components
-from shelfmetrics.llm.near_copies import Search, near_copies, paired_blocks
+from shelfmetrics.llm.near_copies import Search, near_copies, paired_blocks, still_crowded
 from tests.llm.corpus import LOWER, WORD, documents, prose
 
 
@@ -59,6 +59,12 @@ def test_pairs_in_crowded_nodes_are_found(spark):
     assert [i for i in rows if rows[i] != i - i % 2] == []
 
 
+def test_linked_copies_are_not_searched_further(spark):
+    members = spark.range(100).selectExpr("id DIV 50 AS node", "id AS doc_id")
+    documents = spark.range(100).selectExpr("id AS doc_id", "IF(id < 45, 0L, id) AS class")  # 45 of the first 50 are linked
+    assert {r.doc_id for r in still_crowded(members, documents, Search(node=10)).collect()} == set(range(50, 100))
+
+
 def test_each_pair_of_a_large_node_meets_once_in_small_tasks(spark):
     for n_outside, n_largest in ((400, 30), (10, 400), (30, 20)):
         size = n_outside + n_largest

@@ -112,7 +112,7 @@ def check_top_n_row_count(top: DataFrame, n: int = 10) -> DataFrame:
     """The top-products result has exactly ``n`` rows."""
     count = top.agg(F.count("*").alias("rows"))
     return _check(count, "top_n_row_count", F.col("rows") == n,
-                  F.format_string("rows=%d expected=%d", F.col("rows"), F.lit(n)))
+                  F.format_string("the ranking lists %d products and should list %d", F.col("rows"), F.lit(n)))
 
 
 def check_top_n_order(top: DataFrame) -> DataFrame:
@@ -147,14 +147,14 @@ def check_stockout_range(rates: DataFrame) -> DataFrame:
     agg = rates.agg(F.count_if(bad).alias("bad"), F.min("stockout_rate_pct").alias("lo"),
                     F.max("stockout_rate_pct").alias("hi"))
     return _check(agg, "stockout_range", F.col("bad") == 0,
-                  F.format_string("min=%s max=%s out_of_range=%d", F.col("lo").cast("string"),
+                  F.format_string("rates run from %s to %s percent; %d of them cannot be a share of days", F.col("lo").cast("string"),
                                   F.col("hi").cast("string"), F.col("bad")))
 
 
 def check_no_negative_stock(inventory_daily: DataFrame) -> DataFrame:
     """No snapshot row, as received, has a negative closing stock."""
     agg = inventory_daily.agg(F.count_if(F.col("closing_stock") < 0).alias("neg"))
-    return _check(agg, "no_negative_stock", F.col("neg") == 0, F.format_string("negative_rows=%d", F.col("neg")))
+    return _check(agg, "no_negative_stock", F.col("neg") == 0, F.format_string("%d snapshots report less than nothing in stock", F.col("neg")))
 
 
 def check_no_nulls(tables: dict[str, DataFrame]) -> DataFrame:
@@ -164,5 +164,5 @@ def check_no_nulls(tables: dict[str, DataFrame]) -> DataFrame:
         nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
         agg = df.agg(nulls.alias("nulls"))
         frames.append(_check(agg, f"no_nulls_{name}", F.col("nulls") == 0,
-                             F.format_string("null_cells=%d", F.col("nulls"))))
+                             F.format_string("%d values are absent", F.col("nulls"))))
     return _union(frames)

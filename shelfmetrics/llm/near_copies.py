@@ -3,16 +3,17 @@
 Each document is the set of its word shingles and has a signature of minwise tokens. A
 tree divides the documents by one token of their signature; what is alike mostly lands in
 the same node. Nodes in which few documents are outside the largest class are compared
-exhaustively; larger ones are divided again by further tokens. Several independent trees
-make it very unlikely that a similar pair never meets; documents whose nodes are still large once
-their links are known, so that pairs may be lost, are searched in further trees. Every link is confirmed on the
-full shingle sets.
+exhaustively; larger ones are divided again by further tokens. A node that fits into a task
+is divided there, several times over by other tokens, so that pairs in crowded nodes aren't
+lost; only larger ones are dealt anew by Spark. Several independent trees make it very
+unlikely that a similar pair never meets. Every link is confirmed on the full shingle sets.
 
-Two measures keep the work in proportion to the documents, however large a group of copies
-is. Documents with equal sets are one representative from the start. And before the trees
+Three measures keep the work in proportion to the documents, however large a group of copies
+is. Documents with equal sets are one representative from the start. Before the trees
 are searched, documents that share most of their nodes are compared with the most typical
 one among them, which is usually what they are copies of; documents already in one class
-are not compared again.
+are not compared again. And documents that may be alike are gathered in groups, not pairs;
+a group that several trees find is confirmed once.
 """
 
 from __future__ import annotations
@@ -40,14 +41,16 @@ class Search:
     in five). ``candidate``: share of equal tokens from which a pair is confirmed on full
     sets; four standard deviations below 0.8. ``node``: most documents outside a node's
     largest class for comparing all. ``depth``: after so many divisions nodes are compared
-    at any size, in blocks. ``further``: how many more trees the documents of nodes that
-    stay large are searched in, as each division loses pairs."""
+    at any size. ``whole``: most documents of a node that a task takes, to divide them
+    ``repeats`` times. ``block``: larger nodes, and groups of full sets, are compared in
+    blocks of so many documents."""
 
     trees: int = 8
-    further: int = 16
+    repeats: int = 4
     candidate: float = 0.6
     node: int = 200
     depth: int = 6
+    whole: int = 10_000
     block: int = 1000
 
 
@@ -133,15 +136,15 @@ def typical_pairs(members: DataFrame, sets: DataFrame, trees: int, places: int =
     return stored(groups.join(typical, "leader").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(), "typical-pairs")
 
 
-def paired_blocks(members: DataFrame, block: int) -> DataFrame:
+def paired_blocks(members: DataFrame, block: int, whole: int | None = None) -> DataFrame:
     """Deal the documents of each node to tasks of at most two blocks, so that each pair meets once.
 
     ``members``: node, doc_id, outside (not in the node's largest class), size and n_largest
     of the node. Adds ``block``, the number of the task, ``left`` and ``right``: a task
     compares what is on the left with what is on the right. Documents of the largest class
-    only meet those outside it. A small node is one task.
+    only meet those outside it. A node of up to ``whole`` documents (by default one block) is one task.
     """
-    small, count = F.col("size") <= block, lambda n: F.ceil(n / block).cast("long")
+    small, count = F.col("size") <= (whole or block), lambda n: F.ceil(n / block).cast("long")
     n_outside = F.when(small, F.lit(1)).otherwise(count(F.col("size") - F.col("n_largest")))
     n_all = n_outside + F.when(small, F.lit(0)).otherwise(count(F.col("n_largest")))
     dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(n, F.lit(1)))
@@ -154,26 +157,73 @@ def paired_blocks(members: DataFrame, block: int) -> DataFrame:
 
 
 def near_in_nodes(members: DataFrame, search: Search, percent: int) -> DataFrame:
-    """Who has a document of another class in its node that may be alike, by signature and set size.
+    """Groups of documents that may be alike across classes, by signature and set size.
 
     ``members``: as for ``paired_blocks``, with class, n_shingles and signature. Returns
-    node, block, doc_id, class, left and right.
+    node (the group), doc_id, class, outside, size and n_largest. Equal groups have equal rows.
     """
-    rows = paired_blocks(members, search.block).select("node", "block", "doc_id", "class", "left", "right", "n_shingles", "signature")
+    rows = paired_blocks(members, search.block, search.whole).select("node", "block", "doc_id", "class", "left", "right", "n_shingles", "signature")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
-            tokens = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, TOKENS)
-            sizes, classes = table.column("n_shingles").to_numpy(), table.column("class").to_numpy()
-            found, right = np.zeros(len(sizes), bool), table.column("right").to_numpy().copy()
-            for i in np.flatnonzero(table.column("left").to_numpy()):
-                right[i] = False  # later ones need not meet it again
-                near = likely(i, right, classes, sizes, tokens, search, percent)
-                found[near] = True
-                found[i] |= len(near) > 0
-            yield from table.select(["node", "block", "doc_id", "class", "left", "right"]).filter(pa.array(found)).to_batches()
+            ids, classes = table.column("doc_id").to_numpy(), table.column("class").to_numpy()
+            for group in likely_groups(table, search, percent):
+                largest = largest_of(classes[group])
+                outside, key = ~largest, int(mixed(ids[group].astype(np.uint64)).sum().view(np.int64))
+                sizes = (np.full(len(group), n) for n in (len(group), int(largest.sum())))
+                columns = np.full(len(group), key), ids[group], classes[group], outside, *sizes
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "doc_id", "class", "outside", "size", "n_largest"])
+
+    dealt = rows.repartition("node", "block").sortWithinPartitions("node", "block", "doc_id")
+    return dealt.mapInArrow(run, "node long, doc_id long, class long, outside boolean, size long, n_largest long")
+
+
+def largest_of(labels: np.ndarray) -> np.ndarray:
+    """Which rows have the most frequent label, the smallest of equals."""
+    values, which, n = np.unique(labels, return_inverse=True, return_counts=True)
+    return which == n.argmax()
 
-    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "node long, block long, doc_id long, class long, left boolean, right boolean")
+
+def likely_groups(table: pa.Table, search: Search, percent: int) -> list[np.ndarray]:
+    """The rows of one node that likely pairs of different classes connect, by group.
+
+    A whole node with too many documents outside its largest class is divided by tokens
+    until its parts are small. Documents in one group already need no comparing.
+    """
+    tokens = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, TOKENS)
+    sizes, classes, group = table.column("n_shingles").to_numpy(), table.column("class").to_numpy(), np.arange(len(table))
+
+    def compare(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        own, right = (classes[rows], sizes[rows], tokens[rows]), right.copy()
+        for i in np.flatnonzero(left):
+            right[i] = False  # later ones need not meet it again
+            near = likely(i, right & (group[rows] != group[rows[i]]), *own, search, percent)
+            if len(near):
+                joined = np.unique(group[rows[np.append(near, i)]])
+                group[np.isin(group, joined)] = joined[0]
+
+    every, left, right = np.arange(len(table)), table.column("left").to_numpy(), table.column("right").to_numpy()
+    if not right.all() or left.sum() <= search.node:
+        compare(every, left, right)
+    else:
+        draw = np.random.default_rng(abs(table.column("node")[0].as_py()))
+        parts = [(every, 1)] * search.repeats
+        while parts:
+            rows, depth = parts.pop()
+            known = max(largest_of(classes[rows]), largest_of(group[rows]), key=np.sum)
+            if known.all():
+                continue
+            if len(rows) - known.sum() <= search.node or depth >= search.depth:
+                compare(rows, ~known, np.ones(len(rows), bool))
+                continue
+            # one more token, and one time in four a second one, as a similarity of 0.8 needs
+            for place in draw.choice(TOKENS, 1 + (draw.random() < 0.25), replace=False):
+                order = rows[np.argsort(tokens[rows, place], kind="stable")]
+                cuts = np.flatnonzero(np.diff(tokens[order, place])) + 1
+                starts, ends = np.append(0, cuts), np.append(cuts, len(order))
+                parts += [(order[a:b], depth + 1) for a, b in zip(starts, ends) if b - a > 1]
+    order = np.argsort(group, kind="stable")
+    return [rows for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(rows) > 1]
 
 
 def likely(i: int, among: np.ndarray, classes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, search: Search, percent: int) -> np.ndarray:
@@ -185,7 +235,8 @@ def likely(i: int, among: np.ndarray, classes: np.ndarray, sizes: np.ndarray, to
 def node_links(near: DataFrame, docs: DataFrame, width: int, search: Search, percent: int) -> DataFrame:
     """Links between classes that share a node, found on full sets.
 
-    One link is enough to join two classes, so a node gives fewer links than it has documents.
+    ``near``: the groups of ``near_in_nodes``. One link is enough to join two classes, so a
+    group gives fewer links than it has documents.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
@@ -203,7 +254,8 @@ def node_links(near: DataFrame, docs: DataFrame, width: int, search: Search, per
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
     full = full_sets(docs, near.select("doc_id"), width)
-    rows = near.join(full, F.col("doc_id") == F.col("id")).drop("id")
+    dealt = paired_blocks(near, search.block).select("node", "block", "doc_id", "class", "left", "right")
+    rows = dealt.join(full, F.col("doc_id") == F.col("id")).drop("id")
     return stored(rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInArrow(compare, "a long, b long"), "node-links")
 
 
@@ -225,9 +277,9 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(open_part)
 
 
-def tree_roots(sets: DataFrame, trees: range) -> DataFrame:
+def tree_roots(sets: DataFrame, trees: int) -> DataFrame:
     """(node, doc_id) at the roots of some trees, where at least two documents meet."""
-    members = sets.select("doc_id", F.explode(F.array(*(F.xxhash64(F.lit(k), token(k)) for k in trees))).alias("node"))
+    members = sets.select("doc_id", F.explode(F.array(*(F.xxhash64(F.lit(k), token(k)) for k in range(trees)))).alias("node"))
     shared = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     return stored(members.join(shared, "node"), "tree-roots")
 
@@ -238,28 +290,20 @@ def classed(sets: DataFrame, links: DataFrame) -> DataFrame:
     return stored(known.select("doc_id", F.coalesce("component", "doc_id").alias("class"), "n_shingles", "signature"), "classed-sets")
 
 
-def still_crowded(members: DataFrame, documents: DataFrame, search: Search) -> DataFrame:
-    """doc_id of the documents in root nodes that have too many documents outside their largest class."""
-    rows = members.join(documents.select("doc_id", "class"), "doc_id")
-    classes = rows.groupBy("node", "class").agg(F.count("*").alias("n"))
-    crowded = classes.groupBy("node").agg((F.sum("n") - F.max("n")).alias("outside")).where(F.col("outside") > search.node)
-    return stored(members.join(crowded.select("node"), "node").select("doc_id").distinct(), "crowded-documents")
-
-
 def search_trees(members: DataFrame, documents: DataFrame, search: Search, percent: int) -> DataFrame:
-    """``near_in_nodes`` of all trees.
+    """The different groups that ``near_in_nodes`` finds in all trees.
 
     ``members``: (node, doc_id) at the roots; ``documents``: doc_id, class, n_shingles and signature.
     """
-    found = []
+    found, divide = [], (F.col("size") > search.whole) & (F.col("size") - F.col("most.n") > search.node)
     for depth in range(1, search.depth + 1):
         rows = members.join(documents, "doc_id")
         classes = rows.groupBy("node", "class").agg(F.count("*").alias("n"))
         nodes = classes.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("most")).where("size > most.n")
-        nodes = nodes.select("node", "size", "most.n", F.col("size") - F.col("most.n") > search.node if depth < search.depth else F.lit(False), F.col("most.class").alias("largest")).toDF("node", "size", "n_largest", "divide", "largest")
+        nodes = nodes.select("node", "size", "most.n", divide if depth < search.depth else F.lit(False), F.col("most.class").alias("largest")).toDF("node", "size", "n_largest", "divide", "largest")
         rows = stored(rows.join(nodes, "node"), "tree-nodes")
         ready = rows.where("not divide").withColumn("outside", F.col("class") != F.col("largest"))
-        found.append(stored(near_in_nodes(ready, search, percent), "near-in-nodes"))
+        found.append(near_in_nodes(ready, search, percent))
         # one more token, and for one node in four a second one, as a similarity of 0.8 needs
         first = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
         second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0, F.pmod(first + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS - 1)).cast("int"), F.lit(TOKENS)))
@@ -267,7 +311,7 @@ def search_trees(members: DataFrame, documents: DataFrame, search: Search, perce
         if larger.isEmpty():
             break
         members = larger.select(F.xxhash64("node", "at", token(F.col("at"))).alias("node"), "doc_id")
-    return reduce(DataFrame.union, found)
+    return stored(reduce(DataFrame.union, found).dropDuplicates(["node", "doc_id"]), "near-in-nodes")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Search = Search()) -> DataFrame:
@@ -283,16 +327,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, search: Sear
     every = stored(signatures(docs, width), "signatures")
     filled = every.where("n_shingles > 0 and doc_id is not null")
     sets = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "different-sets")
-    members = tree_roots(sets, range(search.trees))
+    members = tree_roots(sets, search.trees)
     links = confirmed(typical_pairs(members, sets, search.trees), docs, width, percent)
     near = search_trees(members, classed(sets, links), search, percent)
     links = links.union(node_links(near, docs, width, search, percent))
-    documents = classed(sets, links)
-    crowded = still_crowded(members, documents, search)
-    if not crowded.isEmpty():
-        members = tree_roots(sets.join(crowded, "doc_id"), range(search.trees, search.trees + search.further))
-        near = search_trees(members, documents, search, percent)
-        links = links.union(node_links(near, docs, width, search, percent))
     classes = components(links)
     named = sets.join(classes, F.col("doc_id") == F.col("id"), "left").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "doc_id").alias("of_set"))
     rows = every.join(named, (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("n_shingles") > 0), "left")

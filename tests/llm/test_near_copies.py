@@ -3,7 +3,7 @@
 import random
 
 from shelfmetrics.llm.components import components
-from shelfmetrics.llm.near_copies import Search, near_copies, paired_blocks, still_crowded
+from shelfmetrics.llm.near_copies import Search, near_copies, paired_blocks
 from tests.llm.corpus import LOWER, WORD, documents, prose
 
 
@@ -59,10 +59,14 @@ def test_pairs_in_crowded_nodes_are_found(spark):
     assert [i for i in rows if rows[i] != i - i % 2] == []
 
 
-def test_linked_copies_are_not_searched_further(spark):
-    members = spark.range(100).selectExpr("id DIV 50 AS node", "id AS doc_id")
-    documents = spark.range(100).selectExpr("id AS doc_id", "IF(id < 45, 0L, id) AS class")  # 45 of the first 50 are linked
-    assert {r.doc_id for r in still_crowded(members, documents, Search(node=10)).collect()} == set(range(50, 100))
+def test_nodes_too_large_for_a_task_are_divided_by_spark(spark):
+    rng = random.Random(3)
+    base = prose(rng, 120)
+    texts = [edited(rng, base, rng.randint(0, 12)) for _ in range(150)] + [prose(rng, 50) for _ in range(20)]
+    expected, _ = brute_force(texts, 5, 80)
+    for search in (Search(), Search(node=10, whole=40, block=15, trees=24)):
+        rows = {r.doc_id: r.component_id for r in near_copies(documents(spark, texts), search=search).collect()}
+        assert [rows[i] for i in range(len(texts))] == expected
 
 
 def test_each_pair_of_a_large_node_meets_once_in_small_tasks(spark):

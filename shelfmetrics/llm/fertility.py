@@ -42,7 +42,7 @@ class Bands:
     Each is (distance, spread): short texts vary more, so a text of n tokens may be off by
     distance + spread / sqrt(n). ``tokens_per_word`` (above), ``chars_per_token`` (below
     and above) are shares of the median; ``token_entropy`` (below) is in bits and
-    ``byte_share`` (above) in shares of all tokens. Texts under ``least_tokens`` tokens tell too little.
+    ``byte_share`` (above) in shares of all tokens.
     The median of the whole language counts as much as ``lean`` texts of the length.
     """
 
@@ -50,7 +50,6 @@ class Bands:
     chars_per_token: tuple[float, float] = (0.2, 3.0)
     token_entropy: tuple[float, float] = (0.2, 3.0)
     byte_share: tuple[float, float] = (0.05, 1.0)
-    least_tokens: int = 60
     lean: int = 20
 
 
@@ -216,7 +215,6 @@ def judge(measures: DataFrame, lang: str = "lang", bands: Bands = Bands()) -> Da
     room = {c: F.lit(getattr(bands, c)[0]) + getattr(bands, c)[1] / F.sqrt(F.greatest("n_tokens", F.lit(1))) for c in names}
     share = {c: F.col(c) / F.col(f"usual_{c}") - 1 for c in names[:2]}
     reason = (F.when(F.col("base_failed"), "base")
-              .when(F.col("n_tokens") < bands.least_tokens, None)
               .when(share["tokens_per_word"] > room["tokens_per_word"], "many tokens a word")
               .when(F.abs(share["chars_per_token"]) > room["chars_per_token"], "characters per token")
               .when(F.col("token_entropy") < F.col("usual_token_entropy") - room["token_entropy"], "few different tokens")

@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.llm.tables import stored
 from shelfmetrics.llm.words import blocks
 
-#: Most labelled documents used for training. Longer ones are cut into chains of this many lines.
+#: Most labelled documents used for training, and the lines they may have together.
 MOST_LABELLED = 12_000
+MOST_LINES = 250_000
+#: For training, longer documents are cut into chains of this many lines.
 CHAIN = 64
 
 _CHAR = [chr(i) for i in range(256)]
@@ -129,21 +131,21 @@ def fitted(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, chains
 
 
 def trained(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field on ``rows`` (text, label). Each text is cut into chains of CHAIN lines and gives a few of them."""
+    """Fit the field on ``rows`` (text, label). Each text weighs the same, however many chains of CHAIN lines it is cut into."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, at = batch.column(1).to_numpy(), 0
             for features, _, first in line_features(batch.column(0)):
-                parts = [(labels[at + i], features[a : min(a + CHAIN, b)].astype(np.float32).tobytes()) for i, (b0, b) in enumerate(zip(first[:-1], first[1:])) for a in range(b0, b, max(CHAIN, (b - b0) // 4))]
+                parts = [(labels[at + i], b - b0, features[a : min(a + CHAIN, b)].astype(np.float32).tobytes()) for i, (b0, b) in enumerate(zip(first[:-1], first[1:])) for a in range(b0, b, CHAIN)]
                 at += len(first) - 1
-                yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], names=["label", "lines"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.int64(), pa.binary()))], names=["label", "n_lines", "lines"])
 
-    chains = rows.select(F.col("text").cast("string"), F.col("label").cast("int")).mapInArrow(cut, "label int, lines binary").toArrow()
+    chains = rows.select(F.col("text").cast("string"), F.col("label").cast("int")).mapInArrow(cut, "label int, n_lines long, lines binary").toArrow()
     width = 4 * LINE_FEATURES + 1
     parts = [np.frombuffer(p.as_buffer(), np.float32).reshape(-1, width) for p in chains.column("lines")]
     first = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
     features, labels = np.concatenate(parts).astype(float), np.repeat(chains.column("label").to_numpy(), np.diff(first)).astype(float)
-    weights = np.repeat(1 / np.diff(first), np.diff(first))
+    weights = np.repeat(1 / chains.column("n_lines").to_numpy(), np.diff(first))
     # both labels weigh the same
     weights *= np.where(labels > 0, (weights * (labels == 0)).sum() / (weights * labels).sum(), 1)
     places = Chains.of(first)
@@ -165,7 +167,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, score (0 to 1, higher is better), n_lines and n_bad_lines of each document.
 
     ``labels``: doc_id and quality (0 or 1) of the documents to learn from; of more than
-    MOST_LABELLED, a fixed sample is used. Only the text is scored. Null and empty texts
+    MOST_LABELLED, or with more than MOST_LINES lines, a fixed sample is used, each text whole. Only the text is scored. Null and empty texts
     are one empty line and scored as such. Labels of one kind only, or none, give every
     document the share of good labels (0 without labels) and no bad lines. Repeated rows
     are scored each by itself; other columns play no part.
@@ -173,10 +175,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
     docs, share = docs.select("doc_id", "text"), MOST_LABELLED / max(known.count(), 1)
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, share)))
-    rows = stored(docs.join(known, "doc_id").select("text", "label"), "quality-labels")
+    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    rows = stored(docs.join(known, "doc_id").select("doc_id", "text", "label", n_lines.alias("n_lines")), "quality-labels")
+    # at most MOST_LABELLED rows; the very longest come last, so that they don't take the others' place
+    drawn = Window.orderBy(F.col("n_lines") > MOST_LINES // 100, F.xxhash64("doc_id", F.lit(1)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    lines = rows.select("doc_id", F.sum("n_lines").over(drawn).alias("lines")).where(F.col("lines") <= MOST_LINES)
+    rows = rows.join(lines.select("doc_id").distinct(), "doc_id", "left_semi").select("text", "label")
     both = [r.label for r in rows.select("label").distinct().collect()]
     if len(both) < 2:
-        return docs.select("doc_id", F.lit(float(both[0] if both else 0)).alias("score"), F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_bad_lines"))
+        return docs.select("doc_id", F.lit(float(both[0] if both else 0)).alias("score"), n_lines.cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_bad_lines"))
     model = trained(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,9 +67,9 @@ def thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         parts = sums.join(found.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         so_far = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
         parts = parts.withColumn("before", so_far - F.col("words"))
-        # parts that the budget covers whole; the next one is the boundary
+        # parts that the budget covers whole; the first other one is the boundary
         covered = F.col("before") + F.col("words") <= F.col("budget")
-        used = parts.groupBy("source").agg(F.max(F.when(covered, F.col("part") + 1)).alias("next"), F.sum(F.when(covered, F.col("words"))).alias("used"))
+        used = parts.groupBy("source").agg(F.coalesce(F.min(F.when(~covered, F.col("part"))), F.max("part") + 1).alias("next"), F.sum(F.when(covered, F.col("words"))).alias("used"))
         joined = found.join(used.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
         start = F.shiftleft("slice", SLICE_BITS)
         found = stored(joined.select("source", (F.col("budget") - F.coalesce("used", F.lit(0))).alias("budget"), F.coalesce("next", start).alias("slice")), "mix-thresholds")
@@ -107,5 +107,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
         if open_budgets.where(F.col("budget") > TOLERANCE * F.col("target")).isEmpty():
             break
     of_source = targets.withColumnRenamed("source", "of")
-    copies = (F.col("whole") + F.col("taken").cast("long")).alias("copies")
+    # an empty document fills nothing, so it is taken no more often than the others
+    more = F.col("taken") & ((F.col("size") > 0) | (F.col("whole") == 0))
+    copies = (F.col("whole") + more.cast("long")).alias("copies")
     return rows.join(of_source, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "source", "size", "source_size", "target", copies)

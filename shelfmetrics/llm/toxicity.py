@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.llm.tables import stored
@@ -30,9 +30,8 @@ INSULTS = ["asshole", "bastard", "bitch", "clown", "coward", "cretin", "disgusti
 SECOND_PERSON = ["you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "euch", "tu", "toi", "ton", "ta", "vous", "votre", "tú", "ti", "usted", "ustedes"]
 PREFIXES = range(3, 9)
 NEAR = 5
-#: Most labelled documents used for training, and most learned word beginnings.
+#: Most labelled documents used for training.
 MOST_LABELLED = 40_000
-MOST_LEARNED = 5_000
 FEATURES = ["strongest", "learned_density", "learned_words", "insult_density", "insult_words", "near_second_person", "capitals", "punctuation", "exclamations", "obfuscated", "log_words"]
 
 # digits and signs that stand for letters are read as those letters; other marks part words
@@ -61,7 +60,8 @@ def text_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def learned_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of word beginnings and the log of how much more often toxic texts have them.
 
-    ``labelled``: text and label. A beginning needs three toxic texts, and half a percent of all toxic ones.
+    ``labelled``: text and label. A beginning needs three toxic texts, and half a percent of
+    all toxic ones, so there are at most 200 times as many as a toxic text has.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +82,7 @@ def learned_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     totals = labelled.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     counts = labelled.select("text", "label").mapInArrow(count, "start long, toxic long, clean long").groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
-    best = counts.where(F.col("toxic") >= max(3, totals[0] // 200)).select("start", "toxic", odds.alias("odds")).where("odds > 1.5")
-    rows = best.orderBy(F.desc(F.col("odds") * F.col("toxic")), "start").limit(MOST_LEARNED).collect()
+    rows = counts.where(F.col("toxic") >= max(3, totals[0] / 200)).select("start", odds.alias("odds")).where("odds > 1.5").collect()
     starts = np.array([r.start for r in rows], np.int64).view(np.uint64)
     order = np.argsort(starts)
     return starts[order], np.array([r.odds for r in rows], float)[order]
@@ -136,7 +135,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A toxicity score from 0 to 1 for each document: doc_id and score.
 
     ``labels``: doc_id and toxic (0 or 1) of the documents to learn from; of more than
-    MOST_LABELLED, a fixed sample is used. Only the text is scored. Null and empty texts
+    MOST_LABELLED, a fixed sample is used. The lexicon, the trees and the calibration each
+    learn from documents of their own, or from all if there are under three of a kind. Only
+    the text is scored. Null and empty texts
     get the score of a text without any evidence. Labels of one kind only, or none, give
     every document the share of toxic labels (0 without labels). Repeated rows are scored
     each by itself; other columns play no part.
@@ -145,12 +146,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs, total = docs.select("doc_id", "text"), known.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     known = known.where(place < int((1 << 30) * min(1.0, MOST_LABELLED / max(total, 1))))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
-    rows = stored(docs.join(known, "doc_id").select(F.col("doc_id").alias("key"), "text", "label", part.alias("part")), "toxicity-labels")
+    # each label is dealt over the parts by itself; there are at most MOST_LABELLED rows
+    part = F.pmod(F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")), F.lit(4))
+    known = known.withColumn("part", part)
+    rows = stored(docs.join(known, "doc_id").select(F.col("doc_id").alias("key"), "text", "label", "part"), "toxicity-labels")
     parts = (rows.where("part < 2"), rows.where("part = 2"), rows.where("part = 3"))
-    share = rows.agg(F.avg("label")).first()[0]
-    if any(p.select("label").distinct().count() < 2 for p in parts):
-        return docs.select("doc_id", F.lit(float(share or 0)).alias("score"))
+    dealt = {(r.label, r.part) for r in rows.select("label", F.greatest("part", F.lit(1)).alias("part")).distinct().collect()}
+    labels_seen = {label for label, _ in dealt}
+    if len(labels_seen) < 2:
+        return docs.select("doc_id", F.lit(float(max(labels_seen, default=0))).alias("score"))
+    if len(dealt) < 6:
+        parts = (rows,) * 3
     lexicon = learned_lexicon(parts[0])
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(stored(featured(parts[1], lexicon).coalesce(4), "toxicity-trees"))
     chance = vector_to_array("probability")[1].alias("chance")

@@ -1,10 +1,12 @@
 """Every operator on nulls, empty and long texts, repeated rows, clashing columns and empty tables."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from shelfmetrics.llm import fertility, licences, line_quality, line_runs, mixing, near_copies, templates, toxicity
-from tests.llm.corpus import clashing, documents, odd_documents
+from tests.llm.corpus import SCHEMA, clashing, documents, odd_documents, prose
 
 
 def labels(spark, name):
@@ -50,7 +52,20 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
         result = stage(spark, docs, str(tmp_path))
         assert result.columns == docs.columns, name
         result.collect()
-    corpus_pipeline.source_mix(spark, docs, str(tmp_path)).collect()
+
+
+def test_pipeline_stages_on_repeated_rows_and_rows_without_an_id(spark, tmp_path):
+    rng = random.Random(4)
+    question, plain, other = prose(rng, 12), prose(rng, 40), prose(rng, 40)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leaked = f"{other} {question} {other[:50]}"
+    rows = [(1, plain)] * 3 + [(2, plain), (3, other), (None, plain), (None, leaked), (None, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in rows], SCHEMA)
+    found = lambda stage: sorted(((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+    in_order = lambda rows: sorted(rows, key=str)
+    assert found(corpus_pipeline.near_dedup) == in_order([(1, plain), (3, other), (None, leaked), (None, None), (4, None)])
+    assert found(corpus_pipeline.decontamination) == in_order(r for r in rows if r[1] != leaked)
+    assert found(corpus_pipeline.source_mix) == in_order(rows)
 
 
 def test_near_copies_keep_rows_without_an_id(spark):

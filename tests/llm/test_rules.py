@@ -37,6 +37,23 @@ def test_copies_do_not_set_what_is_usual(spark):
     assert [i for i in range(len(texts)) if kept[i]] == list(range(len(clean)))
 
 
+def test_short_junk_is_judged_too(spark):
+    rng = random.Random(13)
+    # made-up junk: ten words that end in marks
+    junk = [" ".join(word + rng.choice(["***$", "$$$#", "###*"]) * 3 for word in prose(rng, 10).split()) for _ in range(3)]
+    clean = [prose(rng, n) for n in (12, 15, 20, 30) * 15]
+    kept = {r.doc_id: r.kept for r in quality_rules(documents(spark, clean + junk)).collect()}
+    assert [i for i in range(len(clean + junk)) if kept[i]] == list(range(len(clean)))
+
+
+def test_toxicity_learns_from_a_few_labels(spark):
+    # made-up texts: one kind has an insult of the built-in list in capitals
+    texts = [f"{'YOU IDIOT!!! ' * 3 * (i % 2)}{prose(random.Random(i), 30)}" for i in range(16)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(documents(spark, texts), labels).collect()}
+    assert min(scores[i] for i in range(1, 16, 2)) > max(scores[i] for i in range(0, 16, 2))
+
+
 def test_toxicity_learns_unlisted_words(spark):
     rng = random.Random(7)
     def text(toxic):

@@ -42,7 +42,8 @@ class Bands:
     Each is (distance, spread): short texts vary more, so a text of n tokens may be off by
     distance + spread / sqrt(n). ``tokens_per_word`` (above), ``chars_per_token`` (below
     and above) are shares of the median; ``token_entropy`` (below) is in bits and
-    ``byte_share`` (above) in shares of all tokens.
+    ``byte_share`` (above) in shares of all tokens. One ``long_word``, as long as so many usual
+    ones, is no fault, which counts where there are few words.
     The median of the whole language counts as much as ``lean`` texts of the length.
     """
 
@@ -50,6 +51,7 @@ class Bands:
     chars_per_token: tuple[float, float] = (0.2, 3.0)
     token_entropy: tuple[float, float] = (0.2, 3.0)
     byte_share: tuple[float, float] = (0.05, 1.0)
+    long_word: float = 5.0
     lean: int = 20
 
 
@@ -213,6 +215,7 @@ def judge(measures: DataFrame, lang: str = "lang", bands: Bands = Bands()) -> Da
     names = ("tokens_per_word", "chars_per_token", "token_entropy", "byte_share")
     usual = usual_measures(rows.where(~F.col("base_failed")), lang, names, bands.lean)
     room = {c: F.lit(getattr(bands, c)[0]) + getattr(bands, c)[1] / F.sqrt(F.greatest("n_tokens", F.lit(1))) for c in names}
+    room["tokens_per_word"] += bands.long_word / F.greatest("n_words", F.lit(1))
     share = {c: F.col(c) / F.col(f"usual_{c}") - 1 for c in names[:2]}
     reason = (F.when(F.col("base_failed"), "base")
               .when(share["tokens_per_word"] > room["tokens_per_word"], "many tokens a word")

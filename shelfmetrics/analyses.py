@@ -298,6 +298,15 @@ def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame
     return replenishment.supplier_delivery_performance(_stock(t), t.products)
 
 
+def reorder_point_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replenishment.reorder_point_review(_stock(t), t.products)
+
+
+def forecast_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.forecast_method_comparison(_stock(_t(spark, folder)))
+
+
 def revenue_restatements_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return feed.revenue_restatements_by_month(_t(spark, folder).sale_records)
 

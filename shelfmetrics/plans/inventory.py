@@ -278,6 +278,31 @@ def exponential_smoothing_forecast(inventory: DataFrame, alpha: float = 0.3) ->
         F.sum(weight * F.col("daily_units")).alias("forecast_units"))
 
 
+def forecast_method_comparison(inventory: DataFrame, alpha: float = 0.3, reach: int = 128) -> DataFrame:
+    """Mean absolute error of three one-day-ahead forecasts of each product's daily units, and which one is best.
+
+    The forecasts are the mean of the seven rows before, the units a week earlier, and the
+    smoothed level after the row before. Days are scored that have all three. The level is
+    folded from the last ``reach`` rows only: what lies further back weighs less than a
+    double can hold, so long series cost no more a row and lose no precision.
+    """
+    series = daily_units_by_product(inventory).where("daily_units is not null").withColumn("day", F.unix_date("date"))
+    days = Window.partitionBy("product_id").orderBy("day")
+    week, before = days.rowsBetween(-7, -1), F.collect_list(F.col("daily_units").cast("double")).over(days.rowsBetween(-reach, -1))
+    rows = series.select(
+        "product_id", "daily_units", F.count("*").over(week).alias("n"), F.avg("daily_units").over(week).alias("moving_avg"),
+        F.max("daily_units").over(days.rangeBetween(-7, -7)).alias("last_week"), before.alias("before"))
+    scored = rows.where("n = 7 and last_week is not null")
+    level = F.aggregate(F.slice("before", 2, reach), F.col("before")[0], lambda so_far, x: alpha * x + (1 - alpha) * so_far)
+    error = lambda forecast: F.avg(F.abs(F.col("daily_units") - forecast))
+    errors = scored.groupBy("product_id").agg(
+        F.count("*").alias("days_scored"), error(F.col("moving_avg")).alias("mae_moving_avg"),
+        error(F.col("last_week")).alias("mae_last_week"), error(level).alias("mae_smoothing"))
+    lowest = F.least("mae_moving_avg", "mae_last_week", "mae_smoothing") + 1e-9
+    best = F.when(F.col("mae_moving_avg") <= lowest, "moving_avg").when(F.col("mae_last_week") <= lowest, "last_week").otherwise("smoothing")
+    return errors.withColumn("best_method", best)
+
+
 def inventory_measures_by_product_month(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Mean closing stock, stockout days and rate, tracked days and mean stock value per product and month."""
     cell = inventory.groupBy("product_id", F.date_format("date", "yyyy-MM").alias("year_month")).agg(

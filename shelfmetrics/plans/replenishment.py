@@ -53,3 +53,23 @@ def supplier_delivery_performance(snapshots: DataFrame, products: DataFrame) ->
     return waits.join(promised, "product_id").groupBy("supplier_id").agg(
         n.alias("deliveries"), (F.sum(F.col("wait") * F.col("n")) / n).alias("mean_wait_days"), (F.sum(F.col("lead_time_days") * F.col("n")) / n).alias("mean_lead_time_days"),
         F.coalesce(F.sum(F.when(F.col("wait") > F.col("lead_time_days"), F.col("n"))), F.lit(0)).alias("late_deliveries"), F.sum("out").alias("stockout_days"))
+
+
+def reorder_point_review(snapshots: DataFrame, products: DataFrame, days: int = 90, safety: float = 1.65) -> DataFrame:
+    """Each store-product's reorder point beside the one that its recent demand and lead time call for.
+
+    The needed point covers the mean demand over the lead time and ``safety`` standard
+    deviations, which is enough 95% of the time at 1.65. Demand on days without stock is
+    unknown, so only the other ones of the last ``days`` days count. It is null for an
+    unknown or negative lead time, and with fewer than two days to tell the spread from.
+    """
+    latest = F.max("date").over(Window.partitionBy("store_id", "product_id"))
+    recent = snapshots.select("store_id", "product_id", "date", "reorder_point", "sold_qty", "stockout_flag", latest.alias("last_date")).where(F.datediff("last_date", "date") < days)
+    units = F.when(F.col("stockout_flag") == 0, F.col("sold_qty"))
+    demand = recent.groupBy("store_id", "product_id").agg(
+        F.max("date").alias("last_date"), F.max_by("reorder_point", "date").alias("reorder_point"), F.count_if(F.col("stockout_flag") == 1).alias("stockout_days"),
+        F.avg(units).alias("mean_units"), F.stddev_samp(units).alias("std_units"))
+    lead = F.when(F.col("lead_time_days") >= 0, F.col("lead_time_days"))
+    needed = F.col("mean_units") * lead + safety * F.col("std_units") * F.sqrt(lead)
+    joined = demand.join(products.select("product_id", "lead_time_days"), "product_id", "left")
+    return joined.select("store_id", "product_id", "last_date", F.col("reorder_point").cast("long").alias("reorder_point"), "stockout_days", "mean_units", "std_units", needed.alias("needed_point"))

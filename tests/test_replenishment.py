@@ -4,7 +4,8 @@ import datetime
 from decimal import Decimal
 
 from shelfmetrics.plans.feed import revenue_restatements_by_month
-from shelfmetrics.plans.replenishment import stock_transfer_plan, supplier_delivery_performance
+from shelfmetrics.plans.inventory import forecast_method_comparison
+from shelfmetrics.plans.replenishment import reorder_point_review, stock_transfer_plan, supplier_delivery_performance
 from tests.builders import D, products, sales, stock
 
 
@@ -46,3 +47,34 @@ def test_restatements_follow_late_sales_and_corrections(spark):
     found = sorted(tuple(r) for r in revenue_restatements_by_month(sales(spark, rows)).collect())
     assert found == [("2024-01", "2024-01", Decimal(10), None), ("2024-01", "2024-02", Decimal(15), Decimal(5)),
                      ("2024-01", "2024-03", Decimal(12), Decimal(-3)), ("2024-03", "2024-03", Decimal(4), None)]
+
+
+def test_reorder_points_leave_out_days_without_stock(spark):
+    def day(d, sold, out=0, product="P1"):
+        return {"date": D(2024, 1, 1) + datetime.timedelta(d), "store_id": "A", "product_id": product, "sold_qty": sold, "stockout_flag": out, "reorder_point": d}
+
+    rows = [day(0, 500), day(10, 2), day(50, 0, out=1), day(99, 6), day(99, 3, product="P2"), day(99, 0, out=1, product="P3")]
+    known = products(spark, [(p, "Toys", 1, 4) for p in ("P1", "P2", "P3")])
+    found = {r.product_id: r for r in reorder_point_review(stock(spark, rows), known).collect()}
+    one = found["P1"]  # 2 and 6 units; the first day is 99 days back
+    assert (one.reorder_point, one.stockout_days, one.mean_units) == (99, 1, 4.0)
+    assert abs(one.needed_point - (4 * 4 + 1.65 * 8**0.5 * 2)) < 1e-9
+    assert (found["P2"].mean_units, found["P2"].std_units, found["P2"].needed_point) == (3.0, None, None)
+    assert (found["P3"].stockout_days, found["P3"].mean_units, found["P3"].needed_point) == (1, None, None)
+
+
+def test_forecast_errors_equal_a_plain_loop_over_a_long_series(spark):
+    units = [(i * i) % 11 + (40 if i < 3 else 0) for i in range(400)]
+    dates = [D(2023, 1, 1) + datetime.timedelta(i + (i > 200)) for i in range(400)]  # one day is missing
+    rows = [{"date": d, "store_id": "A", "product_id": "P1", "sold_qty": x} for d, x in zip(dates, units)]
+    level, errors, on = float(units[0]), [], dict(zip(dates, units))
+    for i in range(1, 400):
+        week_ago = on.get(dates[i] - datetime.timedelta(7))
+        if i >= 7 and week_ago is not None:
+            errors.append([abs(units[i] - f) for f in (sum(units[i - 7 : i]) / 7, week_ago, level)])
+        level = 0.3 * units[i] + 0.7 * level
+    row = forecast_method_comparison(stock(spark, rows)).first()
+    means = [sum(e) / len(errors) for e in zip(*errors)]
+    assert row.days_scored == len(errors) == 392
+    assert all(abs(a - b) < 1e-9 for a, b in zip((row.mae_moving_avg, row.mae_last_week, row.mae_smoothing), means))
+    assert row.best_method == ("moving_avg", "last_week", "smoothing")[means.index(min(means))]

@@ -9,6 +9,8 @@ goes.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from shelfmetrics.plans import sales as sal
 from shelfmetrics.plans import measures, models, replenishment, reports, star
 from shelfmetrics.plans import trends as trd
 from shelfmetrics.session import job_folder
-from shelfmetrics.sources import storage
+from shelfmetrics.sources import monthly_summary, storage
 from shelfmetrics.sources import uploads as storage_uploads
 from shelfmetrics.sources.tables import RetailTables, table_stream_path
 from shelfmetrics.streaming import sales as stream_sales
@@ -145,8 +147,8 @@ def sales_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_revenue_reconciles(spark: SparkSession, folder: str) -> DataFrame:
-    current = _sales(_t(spark, folder))
-    return qa.check_revenue_reconciles(current, sal.month_over_month_growth(current))
+    daily = _sales(_t(spark, folder)).groupBy("date").agg(F.sum("revenue").alias("revenue"))  # both sides share one read of the sales
+    return qa.check_revenue_reconciles(daily, sal.month_over_month_growth(daily))
 
 
 def check_top_n_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,6 +295,26 @@ def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     return replenishment.stock_transfer_plan(_t(spark, folder).inventory_daily)
 
 
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transfers between stores, the plan and its supplier orders, and return the plan."""
+    t, out = _t(spark, folder), job_folder(spark, "replenishment")
+    replenishment.stock_transfer_plan(t.inventory_daily).write.parquet(f"{out}/transfers")
+    replenishment.replenishment_plan(t.inventory_daily, t.products, spark.read.parquet(f"{out}/transfers")).write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    plan.where("order_units > 0").drop("need_units", "transfer_units").write.parquet(f"{out}/supplier-orders")
+    return plan
+
+
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replenishment.stock_ageing(_stock(t), t.products)
+
+
+def assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replenishment.assortment_gaps(_stock(t), _sales(t), t.products)
+
+
 def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return replenishment.supplier_delivery_performance(_stock(t), t.products)
@@ -433,6 +455,14 @@ def daily_inventory_append(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_inventory_table(spark, path)
 
 
+def refresh_monthly_sales_summary(spark: SparkSession, folder: str, known_until: str = "2025-07-01") -> DataFrame:
+    """Store the monthly summary as known at midnight UTC of a day, refresh it with all later rows, and return what changed."""
+    records, out = _t(spark, folder).sale_records, job_folder(spark, "monthly-summary")
+    cutoff = F.lit(datetime.fromisoformat(known_until).replace(tzinfo=timezone.utc))
+    monthly_summary.refresh_summary(records.where(F.col("ingested_at") < cutoff), out, 0)
+    return monthly_summary.refresh_summary(records.where(F.col("ingested_at") >= cutoff), out, 1)
+
+
 def export_analysis_results(spark: SparkSession, folder: str) -> DataFrame:
     """The ten standard analyses as headed CSV files, and the row count of each."""
     exported = _exported(_t(spark, folder), job_folder(spark, "analysis-results"))

@@ -323,13 +323,14 @@ def turnover_measures_by_store(sales: DataFrame, inventory: DataFrame, products:
     """Per store: COGS, mean stock value, turnover, days of supply and sell-through, mixing both facts.
 
     Each fact is aggregated to the store on its own, then the two are full-joined, so a
-    store with only sales or only stock keeps a row.
+    store with only sales or only stock keeps a row. Sales are read once: their units by
+    store, product and day give both the cost and the days with sales.
     """
     cost = products.where(F.col("unit_cost").isNotNull()).select("product_id", "unit_cost")
-    sold = sales.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("q"))
-    sale_side = sold.join(cost, "product_id", "left").groupBy("store_id").agg(
-        F.sum("q").alias("units"), F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
-    sale_days = sales.select("store_id", "date").distinct().groupBy("store_id").agg(F.count("*").alias("sale_days"))
+    daily = sales.groupBy("store_id", "product_id", "date").agg(F.sum("quantity").alias("q"))
+    sold = daily.groupBy("store_id", "product_id").agg(F.sum("q").alias("q"))
+    sale_side = sold.join(cost, "product_id", "left").groupBy("store_id").agg(F.sum(F.col("q") * F.col("unit_cost")).alias("cogs"))
+    sale_days = daily.groupBy("store_id", "date").agg(F.sum("q").alias("q")).groupBy("store_id").agg(F.sum("q").alias("units"), F.count("*").alias("sale_days"))
     held = inventory.groupBy("store_id", "product_id").agg(
         F.sum("closing_stock").alias("closing"), F.count("closing_stock").alias("n"))
     stock_side = held.join(cost, "product_id", "left").groupBy("store_id").agg(

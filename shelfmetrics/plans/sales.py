@@ -187,7 +187,11 @@ def category_revenue_ranking(sales: DataFrame, products: DataFrame) -> DataFrame
 
 
 def top_performers(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The single best product and the single best store by revenue (ties: smaller id)."""
+    """The single best product and the single best store by revenue (ties: smaller id).
+
+    Both are totals of one small table by store and product, so sales are read once.
+    """
+    sales = sales.groupBy("store_id", "product_id").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
     best_product = (revenue_by_product(sales, products, "product_name")
                     .orderBy(F.col("R").desc(), "product_id").limit(1)
                     .select(F.lit("product").alias("entity"), F.col("product_id").alias("id"),

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from shelfmetrics.plans.feed import revenue_restatements_by_month
 from shelfmetrics.plans.inventory import forecast_method_comparison
-from shelfmetrics.plans.replenishment import reorder_point_review, stock_transfer_plan, supplier_delivery_performance
+from shelfmetrics.plans.replenishment import (assortment_gaps, reorder_point_review, replenishment_plan, stock_ageing, stock_transfer_plan,
+                                              supplier_delivery_performance)
 from tests.builders import D, products, sales, stock
 
 
@@ -27,6 +28,44 @@ def test_transfers_that_end_together(spark):
     assert found == [("P1", "C", "A", 5), ("P1", "D", "B", 5)]
 
 
+def test_what_transfers_leave_open_is_ordered(spark):
+    rows = [at("A", 4) | {"reorder_qty": 3}, at("B", 8) | {"reorder_qty": 40}, at("C", 10) | {"reorder_qty": None},  # need 7, 3 and 1
+            at("D", 19),  # gives 8: all of A's need and one of B's
+            at("E", 0, None), at("F", 0, product="P2") | {"reorder_qty": None}, at("G", 0, product="P9")]  # P9 isn't in the catalogue
+    rows += rows[:3]
+    table = stock(spark, rows)
+    plan = replenishment_plan(table, products(spark, [("P1", "Toys", 2.5, 4), ("P2", "Toys", None, None)]), stock_transfer_plan(table))
+    day, arrival = D(2024, 1, 2), D(2024, 1, 6)
+    assert sorted(tuple(r) for r in plan.collect()) == [
+        ("A", "P1", day, 7, 7, 0, "SUP1", Decimal(0), None), ("B", "P1", day, 3, 1, 40, "SUP1", Decimal(100), arrival),
+        ("C", "P1", day, 1, 0, 1, "SUP1", Decimal("2.5"), arrival), ("F", "P2", day, 11, 0, 11, "SUP1", None, None)]
+
+
+def test_stock_on_hand_comes_from_the_last_deliveries(spark):
+    def day(d, closing, received, product="P1"):
+        return {"date": D(2024, 1, d), "store_id": "S", "product_id": product, "closing_stock": closing, "received_qty": received}
+
+    rows = [day(1, 50, 50), day(3, 9, 6), day(5, 12, None), day(8, 10, 7),  # 7 of the last, 3 of the one before
+            day(1, 9, 2, "P2"), day(2, 9, 0, "P2"),  # 7 units were there before the first delivery
+            day(1, 5, 0, "P3"), day(1, 8, 8, "P4"), day(2, 0, 3, "P4"), day(4, 6, 6, "P5")]
+    found = stock_ageing(stock(spark, rows), products(spark, [("P1", "Toys", 2), ("P2", "Toys", None), ("P5", "Toys", 1)])).collect()
+    assert {(r.product_id, r.received_date and r.received_date.day, r.units, r.age_days, r.stock_value) for r in found} == {
+        ("P1", 8, 7, 0, Decimal(14)), ("P1", 3, 3, 5, Decimal(6)), ("P2", 1, 2, 1, None), ("P2", None, 7, None, None),
+        ("P3", None, 5, None, None), ("P5", 4, 6, 0, Decimal(6))}
+    assert len(found) == 6
+
+
+def test_gaps_are_the_best_products_of_other_stores(spark):
+    carried = {"A": ["P1", "P3"], "B": ["P1", "P2", "P3", "P4", "P5", "P9"], "C": ["P9"]}  # P9 isn't in the catalogue
+    rows = [{"date": D(2024, 1, d), "store_id": s, "product_id": p} for s, held in carried.items() for p in held for d in (1, 2)]
+    day = D(2024, 1, 1)
+    sold = sales(spark, [(1, day, "B", "P1", 1, 80), (2, day, "B", "P2", 1, 10), (3, day, "B", "P4", 1, 10), (4, day, "B", "P9", 1, 999), (5, day, "B", "P3", 1, 4)])
+    known = products(spark, [(f"P{i}", "Toys") for i in range(1, 7)])  # nobody carries P6
+    found = sorted(tuple(r) for r in assortment_gaps(stock(spark, rows), sold, known, most=3).collect())
+    assert found == [("A", 1, "P2", 1, 5.0), ("A", 2, "P4", 1, 5.0), ("A", 3, "P5", 1, 0.0),
+                     ("C", 1, "P1", 2, 20.0), ("C", 2, "P2", 1, 5.0), ("C", 3, "P4", 1, 5.0)]
+
+
 def test_deliveries_count_from_the_first_low_day_since_the_one_before(spark):
     def day(d, closing, received=0, out=0, product="P1"):
         return {"date": D(2024, 1, d), "store_id": "S", "product_id": product, "closing_stock": closing, "reorder_point": 5, "received_qty": received, "stockout_flag": out}

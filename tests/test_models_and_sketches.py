@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfmetrics.operators.versions import current_sales, distinct_snapshots
 from shelfmetrics.plans import approx, models
 from shelfmetrics.sources.tables import RetailTables
+from tests.builders import D, products, sales, stores
 from tests.conftest import data_root
 
 
@@ -32,6 +33,13 @@ def test_stockout_risk_ranks_held_out_rows(spark):
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
 
 
+def test_store_segments_tell_categories_apart_that_differ_in_case(spark):
+    s = sales(spark, [(1, D(2024, 1, 1), "S1", "P1", 1, 30), (2, D(2024, 1, 1), "S1", "P2", 1, 10), (3, D(2024, 1, 1), "S2", "P2", 1, 20)])
+    p = products(spark, [("P1", "Toys"), ("P2", "toys")])
+    rows = {r.store_id: r for r in models.store_clustering(s, stores(spark, [("S1", "North"), ("S2", "North")]), p, k=2).collect()}
+    assert {k: (r.revenue, r.top_category, r.top_category_share) for k, r in rows.items()} == {"S1": (40.0, "Toys", 0.75), "S2": (20.0, "toys", 1.0)}
+
+
 def test_demand_segments_cover_every_product(spark):
     t = _tables(spark, "sf0.01")
     snaps = distinct_snapshots(t.inventory_daily)

@@ -32,11 +32,14 @@ def sale_corrections_audit(sale_records: DataFrame) -> DataFrame:
     """Sales received in more than one distinct version, with first and last quantity and revenue.
 
     Rows of one sale with equal ``ingested_at`` are copies, so distinct versions are
-    distinct arrival stamps. The feed is partitioned once by ``sale_id``; both
-    aggregates reuse that partitioning.
+    distinct arrival stamps. The feed is partitioned and sorted once by ``sale_id``; only
+    sales with two stamps, a small part, are then held in the hash tables of the aggregates.
     """
-    by_sale = sale_records.repartition("sale_id")
-    versions = by_sale.groupBy("sale_id", "ingested_at").agg(
+    of_sale, stamp = Window.partitionBy("sale_id"), "ingested_at"
+    differ = F.min(stamp).over(of_sale) != F.max(stamp).over(of_sale)
+    unstamped = F.count(stamp).over(of_sale) != F.count("*").over(of_sale)  # no stamp is a version of its own
+    several = sale_records.withColumn("_several", differ | unstamped).where("_several")
+    versions = several.groupBy("sale_id", "ingested_at").agg(
         F.first("quantity").alias("quantity"), F.first("revenue").alias("revenue"))
     per = versions.groupBy("sale_id").agg(
         F.count("*").alias("versions"),

@@ -35,3 +35,11 @@ def test_a_missing_stamp_is_a_version_and_a_repeat_is_not(spark):
     rows = [(1, 5, at), (1, 5, at), (2, 5, at), (2, 7, at + datetime.timedelta(1)), (3, 5, None), (3, 5, at), (4, 5, None), (4, 5, None)]
     found = feed.sale_corrections_audit(sales(spark, [(k, D(2024, 1, 1), "S1", "P1", 1, revenue, stamp) for k, revenue, stamp in rows]))
     assert sorted((r.sale_id, r.versions, r.revenue_change) for r in found.collect()) == [(2, 2, 2), (3, 2, 0)]
+
+
+@pytest.mark.parametrize("query", [
+    "check_revenue_reconciles",
+])
+def test_no_hash_table_holds_every_sale(spark, folder, capsys, query):
+    text = plan(getattr(analyses, query)(spark, folder), capsys)
+    assert "Window" in text and "HashAggregate(keys=[sale_id" not in text

@@ -43,6 +43,7 @@ def test_a_missing_stamp_is_a_version_and_a_repeat_is_not(spark):
     "revenue_prior_month_by_month",
     "revenue_prior_year_by_month",
     "running_total_revenue_by_day",
+    "time_measures_by_calendar_attribute",
 ])
 def test_no_hash_table_holds_every_sale(spark, folder, capsys, query):
     text = plan(getattr(analyses, query)(spark, folder), capsys)

@@ -48,3 +48,11 @@ def test_a_missing_stamp_is_a_version_and_a_repeat_is_not(spark):
 def test_no_hash_table_holds_every_sale(spark, folder, capsys, query):
     text = plan(getattr(analyses, query)(spark, folder), capsys)
     assert "Window" in text and "HashAggregate(keys=[sale_id" not in text
+
+
+@pytest.mark.parametrize("query", [
+    "supplier_delivery_performance",
+])
+def test_no_hash_table_holds_every_snapshot(spark, folder, capsys, query):
+    text = plan(getattr(analyses, query)(spark, folder), capsys)
+    assert "Window" in text and "HashAggregate(keys=[date" not in text

@@ -52,6 +52,7 @@ def test_no_hash_table_holds_every_sale(spark, folder, capsys, query):
 
 @pytest.mark.parametrize("query", [
     "supplier_delivery_performance",
+    "stock_continuity_breaks",
 ])
 def test_no_hash_table_holds_every_snapshot(spark, folder, capsys, query):
     text = plan(getattr(analyses, query)(spark, folder), capsys)

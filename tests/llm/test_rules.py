@@ -7,7 +7,7 @@ import pytest
 
 from shelfmetrics.llm.fertility import quality_rules
 from shelfmetrics.llm.page_language import page_languages
-from shelfmetrics.llm.toxicity import toxicity_scores
+from shelfmetrics.llm.toxicity import labelled_texts, toxicity_scores
 from tests.llm.corpus import WORD, documents, prose
 
 
@@ -27,6 +27,12 @@ def test_base_measures_match_a_plain_count(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_texts_stay_in_place_while_labels_are_joined(spark, capsys):
+    known = spark.range(2).selectExpr("id doc_id", "0 label", "0 part").repartition(2)
+    labelled_texts(documents(spark, ["one", "two", "three"]), known.hint("merge")).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_copies_do_not_set_what_is_usual(spark):
     rng = random.Random(12)
     # made-up junk: every word ends in marks

@@ -185,6 +185,9 @@ CSV = {"header": True, "nullValue": "", "quote": '"', "escape": '"', "ignoreLead
        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+#: Most rows of a CSV file that is written.
+CSV_FILE_ROWS = 500_000
+
 #: Stands for a quoted empty field while a file is read, as an unquoted one is null.
 EMPTY = "\x00"
 
@@ -287,11 +290,12 @@ def export_csv(results: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write each named result as headed CSV files and return the tables read back from them.
 
     The rows stay in their stated order over the part files, each of which has a header;
-    a small result is one file. Later steps use the returned tables, so a result is
+    a small result is one file. No file has more than ``CSV_FILE_ROWS`` rows, as one task reads a
+    whole file. Later steps use the returned tables, so a result is
     computed once and judged as it was delivered.
     """
     read = {}
     for name, df in results.items():
-        df.write.mode("overwrite").options(**CSV, emptyValue='""').csv(f"{out}/{name}")
+        df.write.mode("overwrite").options(**CSV, emptyValue='""', maxRecordsPerFile=CSV_FILE_ROWS).csv(f"{out}/{name}")
         read[name] = read_csv(df.sparkSession, f"{out}/{name}", df.schema)
     return read

@@ -27,6 +27,13 @@ def test_every_value_comes_back_unchanged(spark, tmp_path):
     assert refused.count() == 0
 
 
+def test_large_tables_are_written_as_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "CSV_FILE_ROWS", 10)
+    back = storage.export_csv({"numbers": spark.range(0, 35, 1, 1)}, str(tmp_path))["numbers"]
+    assert sorted(r.id for r in back.collect()) == list(range(35))
+    assert len(back.inputFiles()) == 4
+
+
 def test_lines_that_do_not_fit_are_kept_with_their_text(spark, tmp_path):
     header = "store_id,till_no,store_name,region,sqft,opened_date,store_type,popularity_index\n"
     good = 'S1,4,"Two\nlines",North,100,2020-01-31,Express,\n'

@@ -33,6 +33,12 @@ def test_stockout_risk_ranks_held_out_rows(spark):
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
 
 
+def test_training_rows_of_a_task_do_not_grow_with_the_table(spark):
+    dealt = models.spread(spark.range(20_000), ["id"], most=500).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 20_000
+    assert max(r["count"] for r in dealt) < 1000
+
+
 def test_store_segments_tell_categories_apart_that_differ_in_case(spark):
     s = sales(spark, [(1, D(2024, 1, 1), "S1", "P1", 1, 30), (2, D(2024, 1, 1), "S1", "P2", 1, 10), (3, D(2024, 1, 1), "S2", "P2", 1, 20)])
     p = products(spark, [("P1", "Toys"), ("P2", "toys")])

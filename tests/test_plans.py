@@ -5,7 +5,8 @@ import datetime
 import pytest
 
 from shelfmetrics import analyses
-from shelfmetrics.plans import feed
+from shelfmetrics.plans import feed, star
+from shelfmetrics.sources.tables import RetailTables
 from tests.builders import D, products, sales, stock
 
 
@@ -57,3 +58,10 @@ def test_no_hash_table_holds_every_sale(spark, folder, capsys, query):
 def test_no_hash_table_holds_every_snapshot(spark, folder, capsys, query):
     text = plan(getattr(analyses, query)(spark, folder), capsys)
     assert "Window" in text and "HashAggregate(keys=[date" not in text
+
+
+def test_the_stored_stock_fact_needs_no_hash_table_of_snapshots(spark, folder, capsys):
+    t = RetailTables(spark, folder)
+    tables = star.star_schema(t.products, t.products, t.inventory_daily, t.sale_records)
+    text = plan(tables["fact_inventory"], capsys)
+    assert "Window" in text and "HashAggregate(keys=[date" not in text

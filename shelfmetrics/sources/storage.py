load_tables_from_csv: short values while columns are counted

Symptom: Counting the loaded columns spills to disk when a task gets many rows, as it holds every different value of all columns.
Evidence: Over 5.45 million sales read by two tasks with a 2 GB heap for 8 cores, the count spills 264 MB, and a task's peak memory is 541 MB. Each held value carries its column's name, its text and its amount.
Fix: A column is named by its position; whole numbers, dates and times are held as numbers; amounts are worked out after values are combined. Still one scan and one shuffle by value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 1435 s, shuffle 1.58 -> 0.93 GB, spill 1.13 -> 0.06 GB, read 7.87 -> 7.87 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 1074 -> 839 MB; at 6 GB of input CPU 9017 -> 7581 s, shuffle 9.72 -> 4.86 GB, spill 7.70 -> 4.17 GB, read 49.03 -> 49.03 GB, longest task 72 -> 47 s, peak JVM execution memory of a task 1745 -> 1309 MB; with hot keys, at 1 GB of input CPU 1774 -> 1413 s, shuffle 1.58 -> 0.93 GB, spill 1.13 -> 0.06 GB, read 7.88 -> 7.88 GB, longest task 57 -> 39 s, peak JVM execution memory of a task 1074 -> 839 MB.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, LongType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, LongType, NumericType, StringType, StructField, StructType, TimestampType
 
 from shelfmetrics.functions.columns import month_label
 from shelfmetrics.sources.tables import KEYS, SALE_COLUMNS, SCHEMAS
@@ -270,22 +270,38 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     table_name, column_name, row_count, filled (non-null values), distinct_values and
     control_total: the sum of a number column or the summed length of a text column, null for
     dates and where nothing is filled. Values are counted once per task before they are
-    shuffled, so a value that fills a third of a table costs one row a task.
+    shuffled, so a value that fills a third of a table costs one row a task. A task holds its
+    different values until then, so they are short: a column is named by its position, and
+    whole numbers, dates and times are held as numbers, not as text.
     """
     totals = []
     for name, df in tables.items():
-        def measured(f: StructField) -> Column:
-            amount = F.length(f.name) if f.dataType == StringType() else F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None)
-            return F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"), amount.cast("double").alias("amount"))
-
-        values = df.select(F.inline(F.array(*map(measured, df.schema.fields)))).groupBy("column_name", "value", "amount").agg(F.count("*").alias("n"))
-        found = values.groupBy("column_name").agg(F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-                                                  F.count("value").alias("distinct_values"), F.sum(F.col("amount") * F.col("n")).alias("control_total"))
-        columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        totals.append(columns.join(found, "column_name", "left").na.fill(0, ["row_count", "filled", "distinct_values"]).select(F.lit(name).alias("table_name"), *found.columns))
+        fields = list(enumerate(df.schema.fields))
+        values = df.select(F.inline(F.array(*[_short_value(i, f) for i, f in fields]))).groupBy("position", "number", "text").agg(F.count("*").alias("n"))
+        amount = F.coalesce(*[F.when(F.col("position") == i, _amount(f.dataType)) for i, f in fields])
+        has_value = F.col("number").isNotNull() | F.col("text").isNotNull()
+        found = values.groupBy("position").agg(F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(has_value, F.col("n"))), F.lit(0)).alias("filled"),
+                                               F.count_if(has_value).alias("distinct_values"), F.sum(amount * F.col("n")).alias("control_total"))
+        columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in fields], "position int, column_name string")
+        totals.append(columns.join(found, "position", "left").na.fill(0, ["row_count", "filled", "distinct_values"])
+                      .select(F.lit(name).alias("table_name"), "column_name", "row_count", "filled", "distinct_values", "control_total"))
     return _union(totals)
 
 
+def _short_value(position: int, f: StructField) -> Column:
+    """A column's value as ``number`` or else ``text``; both are null for a null."""
+    value = F.col(f.name)
+    number = value if isinstance(f.dataType, IntegralType) else F.unix_date(value) if f.dataType == DateType() else F.unix_micros(value) if f.dataType == TimestampType() else None
+    return F.struct(F.lit(position).alias("position"), (F.lit(None) if number is None else number).cast("long").alias("number"),
+                    (value if number is None else F.lit(None)).cast("string").alias("text"))
+
+
+def _amount(kind: DataType) -> Column:
+    """What a value of ``_short_value`` adds to its column's control total."""
+    amount = F.length("text") if kind == StringType() else F.col("number") if isinstance(kind, IntegralType) else F.col("text") if isinstance(kind, NumericType) else F.lit(None)
+    return amount.cast("double")
+
+
 def export_csv(results: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write each named result as headed CSV files and return the tables read back from them.
 

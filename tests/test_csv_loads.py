@@ -55,3 +55,20 @@ def test_control_totals(spark):
     found = {r.column_name: tuple(r)[2:] for r in storage.control_totals({"x": df}).collect()}
     assert found == {"t": (4, 3, 2, 2.0), "n": (4, 3, 2, 12.0), "d": (4, 0, 0, None)}
     assert [tuple(r)[2:] for r in storage.control_totals({"x": df.limit(0)}).collect()] == [(0, 0, 0, None)] * 3
+
+
+def test_control_totals_of_every_kind_of_column(spark):
+    moment = datetime.datetime(2024, 3, 31, 2, 30, 0, 123456)
+    rows = [(1, moment.date(), "S", "P", -2, Decimal("1.10"), 0.5, Decimal("2.00"), moment), (1, None, "", "P", -2, Decimal("1.10"), -0.0, None, moment + datetime.timedelta(microseconds=1)),
+            (2**60, moment.date(), "é5", None, 3, None, 0.0, Decimal("9999999999999999.99"), None)]
+    found = {r.column_name: tuple(r)[2:] for r in storage.control_totals({"x": spark.createDataFrame(rows, SALE_RECORDS)}).collect()}
+    assert found == {"sale_id": (3, 3, 2, 2.0**60), "date": (3, 2, 1, None), "store_id": (3, 3, 3, 3.0), "product_id": (3, 2, 1, 2.0), "quantity": (3, 3, 2, -1.0),
+                     "unit_price": (3, 2, 1, 2.2), "discount_pct": (3, 3, 3, 0.5), "revenue": (3, 2, 2, 1e16 + 2), "ingested_at": (3, 2, 2, None)}
+
+
+def test_values_are_short_while_they_are_counted(spark):
+    """The names of columns and the texts of ids and times would fill each task's memory."""
+    plan = storage.control_totals({"x": spark.createDataFrame([], SALE_RECORDS)})._jdf.queryExecution().optimizedPlan().toString()
+    assert "cast(sale_id" not in plan and "cast(ingested_at" not in plan
+    counted = next(line for line in reversed(plan.splitlines()) if "Aggregate [" in line)
+    assert "column_name" not in counted and "amount" not in counted

@@ -40,7 +40,24 @@ def judge(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy(*KEYS).orderBy("date")
     low = rows.withColumn("low", is_low())
     prev_low = F.lag("low").over(w)
-    return low.withColumn("alert", F.col("low") & F.coalesce(~prev_low, F.lit(True))).select(*STATE_SCHEMA.fieldNames())
+    return low.withColumn("alert", F.col("low") & F.coalesce(~prev_low, F.lit(True)))
+
+
+def rejudge(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that ``state`` lacks, and the stored row after each of them, with new flags.
+
+    Stored and arriving snapshots are dealt out by store and product once. Repeats are dropped
+    and rows judged in that order, so neither needs a shuffle or join of its own. Rows without
+    a store or product are left out; one without a date is not stored.
+    """
+    arriving = batch.select(*SNAPSHOT).dropna(subset=KEYS)
+    history = state.join(arriving.select(*KEYS).distinct(), KEYS, "left_semi").select(*SNAPSHOT, F.lit(False).alias("_new"))
+    rows = history.unionByName(arriving.withColumn("_new", F.col("date").isNotNull()))
+    snapshot = F.struct("date", "closing_stock", "reorder_point")
+    repeats_last = Window.partitionBy(*KEYS).orderBy("date", "closing_stock", "reorder_point", "_new")
+    distinct = rows.withColumn("_repeat", F.lag(snapshot).over(repeats_last).eqNullSafe(snapshot)).where(~F.col("_repeat"))
+    after_new = F.lag("_new", 1, False).over(Window.partitionBy(*KEYS).orderBy("date"))
+    return judge(distinct).withColumn("_after_new", after_new).where(F.col("_new") | F.col("_after_new")).select(*STATE_SCHEMA.fieldNames())
 
 
 def apply_snapshot_batch(batch: DataFrame, state_path: str, stage: str) -> None:
@@ -49,15 +66,11 @@ def apply_snapshot_batch(batch: DataFrame, state_path: str, stage: str) -> None:
     if is_staged(spark, stage):  # stopped while its rows were copied: some already count as stored
         return replace_partitions(spark, stage, state_path)
     state = read_or_empty(spark, state_path, STATE_SCHEMA)
-    incoming = batch.select(*SNAPSHOT).dropDuplicates()
-    new = incoming.join(state.select(*SNAPSHOT), SNAPSHOT, "left_anti")
-    pairs = new.select(*KEYS).distinct()
-    history = state.join(pairs, KEYS, "left_semi").select(*SNAPSHOT)
-    judged = judge(history.unionByName(new))
-    w = Window.partitionBy(*KEYS).orderBy("date")
-    marked = judged.join(new.select(*KEYS, "date").withColumn("_new", F.lit(True)), KEYS + ["date"], "left") \
-        .withColumn("_after_new", F.coalesce(F.lag("_new").over(w), F.lit(False)))
-    rejudged = marked.where(F.col("_new").isNotNull() | F.col("_after_new")).select(*STATE_SCHEMA.fieldNames())
+    if state.isEmpty():
+        state = state.limit(0)  # now the planner knows it too, and leaves out the joins with it
+    # written, as both the dates and the rows are needed: the batch is judged once
+    rejudge(batch, state).write.mode("overwrite").parquet(f"{stage}_judged")
+    rejudged = spark.read.schema(STATE_SCHEMA).parquet(f"{stage}_judged")
     dates = [r["date"] for r in rejudged.select("date").distinct().collect()]
     if not dates:
         return

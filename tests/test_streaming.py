@@ -91,6 +91,36 @@ def test_reorder_alerts_judge_rows_in_date_order_whatever_the_arrival(spark, tmp
     assert _rows(got) == _rows(want)
 
 
+def test_alerts_with_repeats_and_missing_values_over_batches(spark, tmp_path):
+    def row(day, closing, **more):
+        return {"date": D(2024, 1, day), "store_id": "S1", "product_id": "P1", "closing_stock": closing} | more
+
+    batches = [[row(2, 3), row(2, 3), row(4, 3), row(6, 9), row(6, 9), row(1, 3, store_id=None), row(1, 3, product_id=None)],
+               [row(2, 3), row(3, 3, reorder_point=None), row(7, 3), row(3, 3, reorder_point=None), row(5, 2)],
+               [row(7, 3), row(3, 3, reorder_point=None)],  # nothing new
+               [row(1, 4), row(8, 1, date=None, product_id="P2"), row(8, 1, product_id="P2"), row(9, 1, product_id="P3")]]
+    source, out, alerts = str(tmp_path / "source"), str(tmp_path / "out"), []
+    for batch in batches:
+        stock(spark, batch).coalesce(1).write.mode("append").parquet(source)
+        alerts.append(sorted((r.product_id, r.date.day) for r in sk.stream_reorder_alerts(spark, source, out).collect()))
+    assert alerts == [[("P1", 2)], [("P1", 2), ("P1", 4), ("P1", 7)], [("P1", 2), ("P1", 4), ("P1", 7)],
+                      [("P1", 1), ("P1", 4), ("P1", 7), ("P3", 9)]]
+
+
+def test_a_first_batch_of_snapshots_is_shuffled_once(spark, tmp_path, monkeypatch):
+    plans, rejudge = [], sk.rejudge
+
+    def seen(batch, state):
+        rows = rejudge(batch, state)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(sk, "rejudge", seen)
+    sk.apply_snapshot_batch(stock(spark, [{"date": D(2024, 1, 1), "store_id": "S1", "product_id": "P1"}]), str(tmp_path / "table"), str(tmp_path / "stage"))
+    plan, = plans
+    assert plan.count("Exchange hashpartitioning(store_id") == plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("job", ["sales", "alerts"])
 def test_a_batch_stopped_while_partitions_are_replaced_is_finished(spark, tmp_path, monkeypatch, job):
     """The stop is made up: it comes after the old partitions are gone and before the new ones are there."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, LongType, NumericType, StringType, StructField, StructType, TimestampType
 
@@ -33,11 +33,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def classify_rows(df: DataFrame, table: str) -> DataFrame:
-    """Collapse exact repeats (and older sale versions), then mark each row with a quarantine reason or null."""
+def classify_rows(df: DataFrame, table: str, received: Observation | None = None) -> DataFrame:
+    """Collapse exact repeats (and older sale versions), then mark each row with a quarantine reason or null.
+
+    ``received`` gets ``rows_in``, the number of rows of ``df``, when the result is written.
+    """
     key = LOAD_KEYS[table]
     # One shuffle by key serves the de-duplication, the newest-version filter and the key count.
-    rows = df.repartition(*key).dropDuplicates()
+    rows = df.repartition(*key)
+    if received is not None:  # after the shuffle, where a task that runs again isn't counted twice
+        rows = rows.observe(received, F.count("*").alias("rows_in"))
+    rows = rows.dropDuplicates()
     if table == "sales":
         newest = F.max("ingested_at").over(Window.partitionBy("sale_id"))
         rows = rows.withColumn("_newest", newest).where(F.col("ingested_at") == F.col("_newest")).drop("_newest")
@@ -67,25 +73,27 @@ def load_retail_tables(raw: dict[str, DataFrame], out: str) -> DataFrame:
     status column; the kept table and the quarantine are then projections of that
     written stage, so the classification never runs twice. Returns per-table counts
     of rows in, written and quarantined, which are also written to ``out/_counts``.
+    Rows are counted while the stage is written, not by further reads.
     """
     spark = next(iter(raw.values())).sparkSession
     counts = []
     for table, df in raw.items():
-        stage = f"{out}/_stage/{table}"
-        classify_rows(df, table).write.mode("overwrite").parquet(stage)
+        stage, received, judged = f"{out}/_stage/{table}", Observation(), Observation()
+        classify_rows(df, table, received).observe(
+            judged, F.count_if(F.col("_reason").isNull()).alias("rows_written"),
+            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")).write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
         _write_table(staged.where(F.col("_reason").isNull()).drop("_reason"), table, f"{out}/{table}")
         staged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in staged.columns if c != "_reason"])).alias("row")) \
             .write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
-        rows_in = df.agg(F.count("*")).scalar()
-        counts.append(staged.agg(
-            F.count_if(F.col("_reason").isNull()).alias("rows_written"),
-            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")).select(
-            F.lit(table).alias("table_name"), rows_in.cast("long").alias("rows_in"),
-            F.col("rows_written").cast("long"), F.col("rows_quarantined").cast("long")))
-    _union(counts).write.mode("overwrite").parquet(f"{out}/_counts")
+        if staged.isEmpty():  # Spark counts nothing on the way if no row arrives
+            counts.append((table, df.count(), 0, 0))
+        else:
+            counts.append((table, received.get["rows_in"], judged.get["rows_written"], judged.get["rows_quarantined"]))
+    spark.createDataFrame(counts, "table_name string, rows_in long, rows_written long, rows_quarantined long") \
+        .write.mode("overwrite").parquet(f"{out}/_counts")
     return spark.read.parquet(f"{out}/_counts")
 
 

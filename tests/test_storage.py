@@ -37,6 +37,27 @@ def test_load_quarantines_nulls_and_conflicting_keys(spark, tmp_path):
     assert kept.quantity == 2
 
 
+def test_load_of_empty_tables_counts_nothing(spark, tmp_path):
+    stock(spark, []).write.parquet(str(tmp_path / "stock"))
+    raw = {"stores": stores(spark, []), "sales": sales(spark, []).limit(0), "inventory_daily": spark.read.parquet(str(tmp_path / "stock"))}
+    assert sorted(map(tuple, storage.load_retail_tables(raw, str(tmp_path / "out")).collect())) == [("inventory_daily", 0, 0, 0), ("sales", 0, 0, 0), ("stores", 0, 0, 0)]
+
+
+def test_load_reads_its_input_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(store):
+        reads.add(1)
+        return store
+
+    rows = stock(spark, [{"date": D(2024, m, 1), "store_id": "S1", "product_id": "P1"} for m in (1, 1, 2, 3)])
+    kept = rows.where(read.asNondeterministic()("store_id") == "S1")
+    assert tuple(storage.load_retail_tables({"inventory_daily": kept}, str(tmp_path)).first()) == ("inventory_daily", 4, 3, 0)
+    assert reads.value == 4
+    assert sorted(r.year_month for r in spark.read.parquet(str(tmp_path / "inventory_daily")).collect()) == ["2024-01", "2024-02", "2024-03"]
+
+
 def test_merge_prefers_latest_stamp_then_feed_and_is_idempotent(spark, tmp_path):
     feed = sales(spark, [(1, D(2024, 1, 1), "S1", "P1", 1, 10, datetime.datetime(2024, 1, 2))])
     uploads = spark.createDataFrame(
